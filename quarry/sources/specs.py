@@ -177,3 +177,35 @@ def load_specs(specs: DataFrame) -> dict[str, TableSpec]:
     for r in sorted(rows, key=lambda r: (r.table_name, r.position)):
         by_table.setdefault(r.table_name, []).append((r.column_name, r.data_type, r.width))
     return {t: TableSpec(t, tuple(c)) for t, c in by_table.items()}
+
+
+@dataclass(frozen=True)
+class FieldLayout:
+    """One fixed-width field: name as written, normalised name, width, spec type."""
+
+    raw_name: str
+    name: str
+    width: int
+    type_key: str
+
+
+def load_layout(specs: DataFrame, table: str) -> list[FieldLayout]:
+    """Fixed-width layout of ``table``'s spec: its column lines in order.
+
+    Only the widths and names are needed to cut lines, so the layout is read
+    even when the spec has other problems; a non-positive width is an error.
+    """
+    rows = (
+        spec_lines(specs)
+        .where((F.col("table_name") == table) & (F.col("line_no") > 1))
+        .select("line_no", "name", "column_name", "width_n", "type_key")
+        .collect()
+    )
+    out = []
+    for r in sorted(rows, key=lambda r: r.line_no):
+        if r.width_n is None or r.width_n <= 0:
+            raise ValueError(f"spec {table}: line {r.line_no} has no positive width")
+        out.append(FieldLayout(r.name, r.column_name, r.width_n, r.type_key))
+    if not out:
+        raise ValueError(f"no spec columns for {table}")
+    return out
