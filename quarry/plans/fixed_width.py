@@ -66,3 +66,42 @@ def fixed_width_load(spark: SparkSession, root: str, day: str = "2024-01-01") ->
     wh.ensure_table(spec, "keep")
     wh.overwrite_partition(todays.select(*spec.names), TABLE, d, spec, on_overflow="error")
     return wh.scan(TABLE, d)
+
+
+# -- Reference SQL (DuckDB, tables as views) ----------------------------------
+
+_WS = "[\\t\\n\\x{0b}\\f\\r\\x{1c}-\\x{1f}\\x{85}\\p{Z}]"
+_CUT = f"""
+WITH l AS (
+  SELECT path, line_no, line, regexp_replace(line, '{_WS}+$', '') AS b FROM fixed_width_lines),
+s AS (
+  SELECT path, line_no, line,
+         regexp_replace(substring(b, 1, 24), '^{_WS}+|{_WS}+$', '', 'g') AS s_tag,
+         regexp_replace(substring(b, 25, 1), '^{_WS}+|{_WS}+$', '', 'g') AS s_active,
+         regexp_replace(substring(b, 26, 8), '^{_WS}+|{_WS}+$', '', 'g') AS s_questions,
+         regexp_replace(substring(b, 34, 7), '^{_WS}+|{_WS}+$', '', 'g') AS s_watchers
+  FROM l),
+t AS (
+  SELECT path, line_no, line, replace(s_tag, ',', '') AS tag,
+         CASE WHEN regexp_full_match(s_active, '[+-]?[0-9]+') THEN TRY_CAST(s_active AS INTEGER) > 0 END AS active,
+         CASE WHEN regexp_full_match(s_questions, '[+-]?[0-9]+') THEN TRY_CAST(s_questions AS INTEGER) END AS questions,
+         CASE WHEN regexp_full_match(s_watchers, '[+-]?[0-9]+') THEN TRY_CAST(s_watchers AS INTEGER) END AS watchers,
+         TRY_CAST(regexp_extract(path, '(^|/)tag_counts_([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})\\.txt(/|$)', 2) AS DATE) AS ds
+  FROM s)"""
+
+FIXED_WIDTH_PARSE_SQL = _CUT + """
+SELECT path, line_no, tag, active, questions, watchers, ds FROM t
+"""
+
+FIXED_WIDTH_REJECTS_SQL = _CUT + """
+SELECT path, line_no, line,
+       list_filter([CASE WHEN active IS NULL THEN 'active' END, CASE WHEN questions IS NULL THEN 'questions' END,
+                    CASE WHEN watchers IS NULL THEN 'watchers' END], lambda x: x IS NOT NULL) AS bad_fields
+FROM t WHERE active IS NULL OR questions IS NULL OR watchers IS NULL
+"""
+
+TAG_COUNT_TOTALS_SQL = _CUT + """
+SELECT ds, tag, COUNT(*) AS num_lines, SUM(CAST(questions AS BIGINT)) AS questions_total,
+       SUM(CAST(watchers AS BIGINT)) AS watchers_total, COUNT(*) FILTER (WHERE active) AS active_lines
+FROM t WHERE ds IS NOT NULL AND tag <> '' GROUP BY ds, tag
+"""

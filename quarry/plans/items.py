@@ -218,3 +218,95 @@ def question_id_extract(spark: SparkSession, root: str) -> DataFrame:
 
     ev = read_table(spark, root, "item_events")
     return ev.select("event_id", "link", extract_id("link").alias("link_id"))
+
+
+# -- Reference SQL (DuckDB, tables as views; session time zone UTC) -----------
+
+_VALID_DAY = "CASE WHEN regexp_full_match(ds, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(ds AS DATE) END"
+
+HOST_DAILY_ITEM_COUNTS_SQL = f"""
+WITH ev AS (SELECT DISTINCT event_id, host, ds, id FROM item_events),
+v AS (SELECT *, {_VALID_DAY} AS d FROM ev)
+SELECT host, d AS ds, COUNT(*) AS num_items, COUNT(DISTINCT id) AS num_distinct_ids
+FROM v WHERE d IS NOT NULL GROUP BY host, d
+"""
+
+TOP_HOSTS_BY_ITEMS_SQL = """
+WITH c AS (SELECT host, COUNT(DISTINCT event_id) AS num_items FROM item_events GROUP BY host)
+SELECT CAST(row_number() OVER (ORDER BY num_items DESC, host ASC) AS INTEGER) AS rank, host, num_items
+FROM c ORDER BY rank LIMIT 10
+"""
+
+UNTITLED_ITEM_COUNTS_SQL = f"""
+WITH ev AS (SELECT DISTINCT event_id, host, ds, text FROM item_events),
+v AS (SELECT *, {_VALID_DAY} AS d FROM ev)
+SELECT host, d AS ds, COUNT(*) AS num_items,
+       COUNT(*) FILTER (WHERE text IS NULL OR regexp_full_match(text, '[\\t\\n\\x{{0b}}\\f\\r\\x{{1c}}-\\x{{1f}}\\x{{85}}\\p{{Z}}]*')) AS num_untitled
+FROM v WHERE d IS NOT NULL GROUP BY host, d
+"""
+
+DAILY_ROW_COUNTS_SQL = f"""
+SELECT d AS ds, COUNT(*) AS num_rows FROM (SELECT {_VALID_DAY} AS d FROM item_events) WHERE d IS NOT NULL GROUP BY d
+"""
+
+DAY_ROW_COUNT_SQL = """
+SELECT DATE '2024-01-01' AS ds, COUNT(*) AS num_rows FROM item_events WHERE ds = '2024-01-01'
+"""
+
+DUPLICATE_RATE_PER_DAY_SQL = f"""
+WITH v AS (SELECT id, {_VALID_DAY} AS d FROM item_events)
+SELECT d AS ds, COUNT(*) AS num_rows, COUNT(id) AS num_with_id, COUNT(DISTINCT id) AS num_distinct_ids,
+       CASE WHEN COUNT(id) > 0 THEN 1 - COUNT(DISTINCT id) / COUNT(id) END AS repeat_share
+FROM v WHERE d IS NOT NULL GROUP BY d
+"""
+
+LATE_ITEM_REPORT_SQL = f"""
+WITH ev AS (SELECT DISTINCT event_id, ds, emitted_at FROM item_events),
+v AS (SELECT {_VALID_DAY} AS d, CAST(emitted_at AS DATE) AS e FROM ev)
+SELECT d AS ds, COUNT(*) AS num_items, COUNT(*) FILTER (WHERE e - d >= 1) AS num_late,
+       CAST(MAX(e - d) AS INTEGER) AS max_lag_days
+FROM v WHERE d IS NOT NULL GROUP BY d
+"""
+
+_RECORDS = f"""
+rec AS (
+  SELECT event_id, CAST(id AS INTEGER) AS qid, text, link, emitted_at, d AS day
+  FROM (SELECT *, {_VALID_DAY} AS d FROM item_events)
+  WHERE d IS NOT NULL AND id BETWEEN -2147483648 AND 2147483647
+)"""
+
+LATEST_PER_QUESTION_SQL = f"""
+WITH {_RECORDS},
+r AS (SELECT *, row_number() OVER (PARTITION BY qid ORDER BY day DESC, emitted_at DESC, event_id DESC) AS rn FROM rec)
+SELECT qid AS id, text, link, day AS ds FROM r WHERE rn = 1
+"""
+
+DAILY_NEW_QUESTIONS_SQL = f"""
+WITH {_RECORDS},
+p AS (SELECT DISTINCT qid, day FROM rec),
+f AS (SELECT qid, MIN(day) AS first_day FROM p GROUP BY qid)
+SELECT p.day AS ds, COUNT(*) AS num_ids, COUNT(*) FILTER (WHERE p.day = f.first_day) AS num_new,
+       COUNT(*) FILTER (WHERE p.day > f.first_day) AS num_seen_before
+FROM p JOIN f USING (qid) GROUP BY p.day
+"""
+
+QUESTION_FIRST_LAST_SEEN_SQL = f"""
+WITH {_RECORDS}
+SELECT qid AS id, MIN(day) AS first_ds, MAX(day) AS last_ds, COUNT(DISTINCT day) AS num_days,
+       COUNT(DISTINCT event_id) AS num_records
+FROM rec GROUP BY qid
+"""
+
+QUESTION_VERSIONS_SQL = f"""
+WITH {_RECORDS},
+r AS (SELECT DISTINCT event_id, qid, text, day FROM rec WHERE text IS NOT NULL)
+SELECT qid AS id, COUNT(DISTINCT text) AS num_titles, COUNT(*) AS num_records, MIN(day) AS first_ds, MAX(day) AS last_ds
+FROM r GROUP BY qid HAVING COUNT(DISTINCT text) >= 2
+"""
+
+QUESTION_ID_EXTRACT_SQL = """
+SELECT event_id, link,
+       CASE WHEN regexp_extract(link, '^/questions/([0-9]+)/', 1) <> ''
+            THEN TRY_CAST(regexp_extract(link, '^/questions/([0-9]+)/', 1) AS INTEGER) END AS link_id
+FROM item_events
+"""

@@ -71,3 +71,38 @@ def landing_warehouse_reconcile(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when((F.col("l") > 0) & (F.col("w") == 0), 1)).alias("only_in_landing"),
         F.count(F.when((F.col("w") > 0) & (F.col("l") == 0), 1)).alias("only_in_warehouse"),
     )
+
+
+# -- Reference SQL (DuckDB, tables as views) ----------------------------------
+
+_FIELDS = """
+SELECT path, line_no, line, string_split(line, chr(1)) AS f,
+       regexp_extract(path, '(^|/)ds=([^/]*)(/|$)', 2) AS ds_label
+FROM warehouse_lines"""
+
+HIVE_TEXT_READ_SQL = f"""
+WITH w AS ({_FIELDS})
+SELECT path, line_no,
+       NULLIF(f[1], '\\N') AS text, NULLIF(f[2], '\\N') AS link,
+       CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS INTEGER) END AS id,
+       ds_label,
+       CASE WHEN regexp_full_match(ds_label, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(ds_label AS DATE) END AS ds
+FROM w
+"""
+
+WAREHOUSE_DAMAGED_LINES_SQL = f"""
+WITH w AS ({_FIELDS}),
+p AS (
+  SELECT path, line_no, CAST(len(f) AS INTEGER) AS num_fields,
+         list_filter([CASE WHEN len(f) <> 3 THEN 'field_count' END,
+                      CASE WHEN contains(line, chr(13)) THEN 'carriage_return' END,
+                      CASE WHEN NOT coalesce(regexp_full_match(ds_label, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                                AND TRY_CAST(ds_label AS DATE) IS NOT NULL, false) THEN 'bad_partition' END],
+                     lambda x: x IS NOT NULL) AS problems
+  FROM w)
+SELECT * FROM p WHERE len(problems) > 0
+"""
+
+LEGACY_PARTITION_COUNTS_SQL = """
+SELECT regexp_extract(path, '(^|/)ds=([^/]*)(/|$)', 2) AS ds, COUNT(*) AS num_rows FROM warehouse_lines GROUP BY 1
+"""
