@@ -79,10 +79,13 @@ def decide(urls: DataFrame, rules: DataFrame, robots: DataFrame, agent: str = "*
     r = r.where(F.when(F.col("own"), F.col("agent") == agent).otherwise(F.col("agent") == "*"))
     r = r.select("host", "rule", "path", rule_regex(F.col("path")).alias("rx"), F.length("path").alias("plen"))
     u = urls.withColumn("_pq", path_and_query(F.col("absolute_url")))
-    m = u.join(r, "host", "left").where(F.col("rx").isNull() | F.expr("_pq rlike rx"))
+    m = u.join(r, "host", "left")
+    hit = F.col("rx").isNotNull() & F.expr("_pq rlike rx")
     key = [c for c in urls.columns]
     best = m.groupBy(*key).agg(
-        F.max_by(F.col("rule") == "allow", F.struct(F.col("plen"), F.col("rule") == "allow")).alias("rule_allows")
+        F.max_by(F.col("rule") == "allow", F.when(hit, F.struct(F.col("plen"), F.col("rule") == "allow"))).alias(
+            "rule_allows"
+        )
     )
     status = robots.select("host", F.col("http_status").alias("robots_status"))
     out = best.join(status, "host", "left")
