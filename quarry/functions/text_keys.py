@@ -7,25 +7,13 @@ space to one space, trim.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from quarry.functions import workers
 
-def title_key_value(text: str | None) -> str | None:
-    import re
-    import unicodedata
-
-    if text is None:
-        return None
-    key = re.sub(r"\s+", " ", unicodedata.normalize("NFKC", text).casefold()).strip()
-    return key
-
-
-@pandas_udf(T.StringType())
-def _title_key(s: pd.Series) -> pd.Series:
-    return s.map(title_key_value, na_action="ignore")
+_title_key = pandas_udf(workers.title_keys, T.StringType())
 
 
 def title_key(c: Column) -> Column:

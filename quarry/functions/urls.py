@@ -7,12 +7,13 @@ pandas UDF around ``urllib.parse.urljoin``.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from quarry.functions import workers
+
 # scheme "://" authority, taken from the start of an absolute URL
 _AUTHORITY = r"^([A-Za-z][A-Za-z0-9+.\-]*)://([^/?#]*)"
 
@@ -39,24 +40,7 @@ def url_host(c) -> Column:
     return F.when(host != "", F.lower(host))
 
 
-def _resolve_series(base: pd.Series, ref: pd.Series) -> pd.Series:
-    from urllib.parse import urljoin
-
-    out = []
-    for b, r in zip(base, ref):
-        if r is None or b is None:
-            out.append(None)
-            continue
-        try:
-            out.append(urljoin(b, r))
-        except ValueError:
-            out.append(None)
-    return pd.Series(out, dtype=object)
-
-
-@pandas_udf(T.StringType())
-def _resolve_udf(base: pd.Series, ref: pd.Series) -> pd.Series:
-    return _resolve_series(base, ref)
+_resolve_udf = pandas_udf(workers.resolve_references, T.StringType())
 
 
 def resolve_url(base, ref) -> Column:

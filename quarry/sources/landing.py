@@ -13,12 +13,12 @@ extracted JVM-side with ``from_json`` into a string map.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from quarry.functions import workers
 from quarry.functions.values import parse_date
 
 # <table>_<dddd-dd-dd>.json: the table is word characters (underscores allowed).
@@ -78,21 +78,7 @@ def match_specs(files: DataFrame, specs: DataFrame) -> DataFrame:
     return joined.drop("_want")
 
 
-def _classify(line: str | None) -> str | None:
-    import json
-
-    if line is None or not line.strip():
-        return "blank"
-    try:
-        obj = json.loads(line)
-    except (ValueError, RecursionError):
-        return "invalid"
-    return None if isinstance(obj, dict) else "not_object"
-
-
-@pandas_udf(T.StringType())
-def _classify_udf(lines: pd.Series) -> pd.Series:
-    return lines.map(_classify, na_action=None)
+_classify_udf = pandas_udf(workers.json_line_problems, T.StringType())
 
 
 def line_problem(line: Column) -> Column:
