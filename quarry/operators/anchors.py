@@ -78,6 +78,41 @@ def extract_anchors(
     return src.mapInPandas(run, schema)
 
 
+def count_anchors(
+    pages: DataFrame,
+    *,
+    keep: Sequence[str] = ("page_id",),
+    html_col: str = "html",
+    equal: dict[str, str] | None = None,
+    present: Sequence[str] = (),
+) -> DataFrame:
+    """One row per page (NULL html included) with ``num_anchors``, the number
+    of anchors matching ``equal``/``present`` (0 when none).
+
+    Pages are walked where they are read; only the count leaves the worker.
+    """
+    keep = list(keep)
+    equal = dict(equal or {})
+    present = tuple(present)
+    src = pages.select(*keep, html_col)
+    schema = T.StructType([src.schema[k] for k in keep] + [T.StructField("num_anchors", T.LongType())])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            counts = []
+            for html in pdf[html_col]:
+                if html is None:
+                    counts.append(0)
+                    continue
+                anchors, _ = walk_anchors(html)
+                counts.append(sum(1 for attrs, _ in anchors if matches(attrs, equal, present)))
+            out = pdf[keep].copy()
+            out["num_anchors"] = pd.Series(counts, dtype="int64", index=pdf.index)
+            yield out
+
+    return src.mapInPandas(run, schema)
+
+
 def first_value(candidates: Column) -> Column:
     """First candidate that is neither NULL nor the empty string, else NULL.
 

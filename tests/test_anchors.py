@@ -73,3 +73,13 @@ def test_extract_id_pattern(spark):
 
 def test_no_match_gives_no_rows(spark):
     assert extract_anchors(_pages(spark, ["<p>nothing</p>", None]), equal={"class": "s-link"}).count() == 0
+
+
+def test_stated_counts_on_shared_pages(spark, sf001):
+    from quarry.plans.pages import generic_link_extract, host_anchor_counts
+
+    assert generic_link_extract(spark, sf001).count() == 1413
+    hosts = host_anchor_counts(spark, sf001).collect()
+    assert len(hosts) == 58
+    assert sum(r.num_anchors for r in hosts) == 1413
+    assert sum(r.num_pages for r in hosts) == 250
