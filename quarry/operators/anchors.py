@@ -32,6 +32,16 @@ ANCHOR_FIELDS = [
 ]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it arrives in fewer
+    partitions (a few large files), so the Python stage after it runs in
+    parallel.  Inputs already split wider are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def extract_anchors(
     pages: DataFrame,
     *,
@@ -55,7 +65,7 @@ def extract_anchors(
     keep = list(keep)
     equal = dict(equal or {})
     present = tuple(present)
-    src = pages.where(F.col(html_col).isNotNull()).select(*keep, html_col)
+    src = spread(pages.where(F.col(html_col).isNotNull()).select(*keep, html_col))
     schema = T.StructType([src.schema[k] for k in keep] + ANCHOR_FIELDS)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -94,7 +104,7 @@ def count_anchors(
     keep = list(keep)
     equal = dict(equal or {})
     present = tuple(present)
-    src = pages.select(*keep, html_col)
+    src = spread(pages.select(*keep, html_col))
     schema = T.StructType([src.schema[k] for k in keep] + [T.StructField("num_anchors", T.LongType())])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

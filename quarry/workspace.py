@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,3 +33,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A new, unique folder path for one run of one job."""
     return f"{checkpoint_root(spark)}/quarry/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a Parquet table in a fresh folder under the
+    checkpoint directory and read it back.
+
+    One job computes and writes it; the result has a short lineage and
+    survives executor loss, because it is read from the shared folder.
+    """
+    path = new_workspace(df.sparkSession, "stage")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -34,7 +34,7 @@ def test_walk_loops_gaps_and_unlinked(spark):
     stored = {"p1", "p2", "p3", "p4", "q1", "q2"}
     seeds = [(1, "p1"), (2, "q1"), (3, "zz"), (4, "p4")]
     st, ed, sd = _graph(spark, edges, stored, seeds)
-    reach = follow_pages(st, ed, sd, max_rounds_per_check=2)
+    reach = follow_pages(st, ed, sd, first_levels=1)
     assert {tuple(r) for r in reach.collect()} == _walk_brute(edges, stored, seeds)
     s = {r.crawl_id: (r.pages_reached, r.max_hop, r.end_reason, r.to_hop) for r in walk_summary(reach, ed, st, sd).collect()}
     assert s == {1: (3, 2, "revisit", 0), 2: (2, 1, "missing_page", None), 3: (0, None, "seed_missing", None), 4: (1, 0, "no_next", None)}
@@ -57,7 +57,7 @@ def test_random_functional_graphs_match_brute_force(spark):
     edges = {u: rnd.choice(nodes) for u in nodes if rnd.random() < 0.9}
     seeds = [(i, rnd.choice(nodes)) for i in range(15)]
     st, ed, sd = _graph(spark, edges, stored, seeds)
-    reach = follow_pages(st, ed, sd, max_rounds_per_check=3)
+    reach = follow_pages(st, ed, sd, first_levels=2)
     assert {tuple(r) for r in reach.collect()} == _walk_brute(edges, stored, seeds)
 
 
