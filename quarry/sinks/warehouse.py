@@ -180,13 +180,19 @@ class Warehouse:
         return rejected
 
     def overwrite_days(
-        self, df: DataFrame, table: str, days: list[str | dt.date], staged_input: bool = False
+        self,
+        df: DataFrame,
+        table: str,
+        days: list[str | dt.date],
+        staged_input: bool = False,
+        present: set[dt.date] | None = None,
     ) -> None:
         """Replace partitions ``days`` of ``table`` with the rows of ``df``
         (which carries ``ds``) in one write.  Days of the list without rows are
         emptied; days outside the list are untouched.  Rows must already be
         validated (see :meth:`overwrite_partition`); ``staged_input`` says
-        ``df`` is already fixed on storage, so it is not staged again."""
+        ``df`` is already fixed on storage, so it is not staged again;
+        ``present`` (the days that have rows), when known, saves a pass."""
         ds = [check_day(d) for d in days]
         if not ds:
             return
@@ -194,7 +200,8 @@ class Warehouse:
         rows = df.where(F.col(PARTITION_COLUMN).isin(ds)).select(*cols, PARTITION_COLUMN)
         loc = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}").where("col_name = 'Location'").first()[1]
         staged = rows if staged_input else self.stage(rows, f"{table}-days")
-        present = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
+        if present is None:
+            present = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
         (
             staged.repartition(PARTITION_COLUMN)
             .write.mode("overwrite")

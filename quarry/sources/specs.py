@@ -170,6 +170,42 @@ class TableSpec:
         return T.StructType([T.StructField(c, T._parse_datatype_string(self.spark_type(c))) for c in self.names])
 
 
+@dataclass(frozen=True)
+class SpecCatalog:
+    """What the spec files say, collected in one job: every spec table name,
+    the names whose spec has problems, and the valid specs."""
+
+    tables: frozenset[str]
+    invalid: frozenset[str]
+    valid: dict[str, TableSpec]
+
+
+def spec_catalog(specs: DataFrame) -> SpecCatalog:
+    """Spec names, invalid specs and valid column lists from one collect."""
+    names = spec_lines(specs).select("table_name").distinct().select(
+        F.lit("table").alias("kind"), "table_name", F.lit(None).cast("int").alias("position"),
+        F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("data_type"),
+        F.lit(None).cast("int").alias("width"),
+    )
+    bad = spec_problems(specs).select("table_name").distinct().select(
+        F.lit("invalid").alias("kind"), "table_name", F.lit(None).cast("int").alias("position"),
+        F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("data_type"),
+        F.lit(None).cast("int").alias("width"),
+    )
+    cols = spec_columns(specs).where(F.col("column_name") != PARTITION_COLUMN).select(
+        F.lit("column").alias("kind"), "table_name", "position", "column_name", "data_type", "width"
+    )
+    rows = names.unionByName(bad).unionByName(cols).collect()
+    by_table: dict[str, list] = {}
+    for r in sorted((r for r in rows if r.kind == "column"), key=lambda r: (r.table_name, r.position)):
+        by_table.setdefault(r.table_name, []).append((r.column_name, r.data_type, r.width))
+    return SpecCatalog(
+        frozenset(r.table_name for r in rows if r.kind == "table"),
+        frozenset(r.table_name for r in rows if r.kind == "invalid"),
+        {t: TableSpec(t, tuple(c)) for t, c in by_table.items()},
+    )
+
+
 def load_specs(specs: DataFrame) -> dict[str, TableSpec]:
     """Validated specs by table name (driver-side metadata, a few rows per table)."""
     rows = spec_columns(specs).where(F.col("column_name") != PARTITION_COLUMN).collect()
