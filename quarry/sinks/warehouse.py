@@ -137,6 +137,10 @@ class Warehouse:
             src=src,
         )
 
+    def append_view(self, view: str, table: str, day: str | dt.date) -> None:
+        """Append a whole staged view to partition ``day``, matching columns by name."""
+        self.append_partition(self.spark.table(view), table, day)
+
     def stage(self, df: DataFrame, label: str) -> DataFrame:
         """Write ``df`` to a new staging folder and read it back (cuts lineage;
         the rows are fixed before any table is touched)."""

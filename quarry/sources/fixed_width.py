@@ -7,7 +7,7 @@ whole-stage-codegen stage.  Offsets count characters (code points).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.values import INT_MAX, INT_MIN, parse_date, parse_int32, parse_int64, rstrip_ws, strip_ws
@@ -84,3 +84,10 @@ def infer_types(lines: DataFrame, layout: list[FieldLayout], line_col: str = "li
         )
         rows.append(F.struct(F.lit(f.raw_name).alias("column_name"), F.lit(i + 1).alias("position"), t.alias("inferred_type"), F.col(f"m{i}").alias("num_missing")))
     return agg.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+def read_fixed_width_files(spark: SparkSession, paths: str | list[str], layout: list[FieldLayout]) -> DataFrame:
+    """Fixed-width text files cut and typed by ``layout``, one row per line,
+    with the file ``path``."""
+    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    return read_fixed_width(lines, layout)

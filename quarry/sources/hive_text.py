@@ -8,7 +8,7 @@ rows.  The partition value is the ``ds=`` directory segment of the path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.values import parse_date, parse_int32
@@ -40,3 +40,18 @@ def read_hive_text(lines: DataFrame, names: list[str], types: dict[str, str] | N
         cols.append(v.alias(n))
     label = partition_label(F.col("path"))
     return lines.select("*", *cols, label.alias("ds_label"), parse_date(label).alias("ds"))
+
+
+def read_hive_text_files(spark: SparkSession, root: str, names: list[str], types: dict[str, str] | None = None) -> DataFrame:
+    """Read a Hive text warehouse folder (``<root>/ds=<value>/part-*``) without
+    a metastore: one row per physical line, split and typed as
+    :func:`read_hive_text` does, with the partition from the directory name.
+    Lines are split on ``\n`` only, so an embedded ``\r`` stays in its field.
+    """
+    lines = (
+        spark.read.option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
+        .text(root)
+        .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    )
+    return read_hive_text(lines, names, types)

@@ -31,6 +31,37 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     return df.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
 
 
+def discover_paths(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+    """Landing files under ``root`` (part files of ``<table>_<date>.json``
+    folders, or single files of that name) with table and date.
+
+    Only file paths are listed (the ``binaryFile`` source with its content
+    column pruned); nothing is read.
+    """
+    listing = (
+        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select("path")
+    )
+    return discover_files(listing, day)
+
+
+def read_json_lines(
+    spark: SparkSession, paths: str | list[str], spec=None, view: str | None = None
+) -> DataFrame:
+    """Records of JSON Lines files: lines that are exactly one JSON object.
+
+    Without ``spec`` the result has ``path`` and a string map ``fields``;
+    with one, the spec's columns are taken by name and cast (NULL when not
+    castable).  ``view`` registers the result as a temporary view.
+    """
+    from quarry.operators.conform import conform_fields
+
+    recs = parse_records(read_lines(spark, paths))
+    out = recs.select("path", "fields") if spec is None else conform_fields(recs, spec).select("path", *spec.names)
+    if view:
+        out.createOrReplaceTempView(view)
+    return out
+
+
 def file_name(path: Column) -> Column:
     """First path segment that ends in ``.json``."""
     return F.get(F.filter(F.split(path, "/"), lambda s: s.endswith(".json")), 0)
