@@ -7,7 +7,8 @@ record with the greatest (day, emitted_at, event_id) always wins.
 
 ``title_versions`` turns the records of each id, in order, into title
 versions: a version starts at the first record and at every record whose
-title differs from the previous record's.
+title differs from the previous record's.  It works on global positions
+instead of a per-id window, so a hot id does not land in one task.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.workspace import durable
+
 STATE_COLUMNS = ["id", "text", "link", "first_ds", "last_ds", "last_emitted_at", "last_event_id"]
 
 
@@ -40,22 +43,55 @@ def merge_latest(state: DataFrame | None, records: DataFrame) -> DataFrame:
     return agg.select("id", "w.text", "w.link", "first_ds", "w.last_ds", "w.last_emitted_at", "w.last_event_id")
 
 
+def with_sequence(df: DataFrame, order_by: list[str], name: str = "idx") -> DataFrame:
+    """Adds ``name``: a consecutive 0-based position in the global order of ``order_by``.
+
+    A global sort range-partitions the rows, so no key needs to fit in one
+    task; ``monotonically_increasing_id`` then numbers rows within each
+    sorted partition, and a table of per-partition row counts (one row per
+    partition, broadcast) turns that into consecutive positions.  The sorted
+    rows are written under the checkpoint directory once, so the ids are
+    fixed.
+    """
+    ranked = durable(df.orderBy(*order_by).withColumn("_m", F.monotonically_increasing_id()))
+    part = F.shiftright(F.col("_m"), 33)
+    keyed = ranked.withColumn("_p", part).withColumn("_l", F.col("_m") - F.shiftleft(F.col("_p"), 33))
+    counts = keyed.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_p", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    out = keyed.join(F.broadcast(offsets), "_p").withColumn(name, F.col("_off") + F.col("_l"))
+    return out.drop("_m", "_p", "_l", "_off")
+
+
 def title_versions(records: DataFrame) -> DataFrame:
     """Title versions per id from records (qid, day, emitted_at, event_id, text).
 
     Output: ``id``, ``version``, ``text``, ``valid_from``, ``valid_to`` (the
     next version's start, NULL for the last), ``is_current``.
+
+    Records get consecutive positions in (qid, day, emitted_at, event_id)
+    order; a record starts a version when the record just before it belongs
+    to another id or has another title.  Both lookups are equi-joins on
+    positions, so one id with a large share of the records is spread like
+    any other; the only join on ``qid`` pairs each version with its id's
+    first one (one row per id), which adaptive execution splits when skewed.
     """
-    w = Window.partitionBy("qid").orderBy("day", "emitted_at", "event_id")
-    marked = records.withColumn("_new", F.coalesce(F.lag("text").over(w) != F.col("text"), F.lit(True)))
-    starts = marked.where("_new").withColumn("version", F.row_number().over(w).cast("int"))
-    v = Window.partitionBy("qid").orderBy("version")
-    nxt = F.lead("day").over(v)
-    return starts.select(
+    order = ["qid", "day", "emitted_at", "event_id"]
+    seq = with_sequence(records.select(*order, "text"), order)
+    prev = seq.select((F.col("idx") + 1).alias("idx"), F.col("qid").alias("_pq"), F.col("text").alias("_pt"))
+    marked = seq.join(prev, "idx", "left")
+    is_start = F.col("_pq").isNull() | (F.col("_pq") != F.col("qid")) | ~F.col("_pt").eqNullSafe(F.col("text"))
+    starts = marked.where(is_start).select("qid", "text", "day", "idx")
+    sseq = with_sequence(starts, ["idx"], name="sidx")
+    first = sseq.groupBy("qid").agg(F.min("sidx").alias("_first"))
+    nxt = sseq.select((F.col("sidx") - 1).alias("sidx"), F.col("qid").alias("_nq"), F.col("day").alias("_nday"))
+    out = sseq.join(first, "qid").join(nxt, "sidx", "left")
+    valid_to = F.when(F.col("_nq") == F.col("qid"), F.col("_nday"))
+    return out.select(
         F.col("qid").alias("id"),
-        "version",
+        (F.col("sidx") - F.col("_first") + 1).cast("int").alias("version"),
         "text",
         F.col("day").alias("valid_from"),
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
     )

@@ -51,3 +51,36 @@ def test_dedupe_and_counts(spark):
     days = spark.createDataFrame([(dt.date(2024, 1, 1),), (dt.date(2024, 1, 1),)], "ds date")
     assert partition_counts(days, "2024-01-02").collect()[0].num_rows == 0
     assert partition_counts(days).collect()[0].num_rows == 2
+
+
+def test_sequence_is_consecutive_across_partitions(spark):
+    from quarry.operators.history import with_sequence
+
+    df = spark.range(0, 5000).selectExpr("id % 7 AS k", "id AS v").repartition(8)
+    got = sorted((r.k, r.v, r.idx) for r in with_sequence(df, ["k", "v"]).collect())
+    want = sorted((k, v, i) for i, (k, v) in enumerate(sorted((v % 7, v) for v in range(5000))))
+    assert got == want
+
+
+def test_title_versions_with_a_hot_id(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows, eid = [], 0
+    for qid, n in ((1, 3000), (2, 40), (3, 1)):
+        for _ in range(n):
+            eid += 1
+            day = dt.date(2024, 1, 1) + dt.timedelta(days=rnd.randrange(30))
+            rows.append((eid, qid, rnd.choice("AAB"), None, day, T0 + dt.timedelta(seconds=rnd.randrange(10**6))))
+    want = set()
+    for qid in (1, 2, 3):
+        mine = sorted((r for r in rows if r[1] == qid), key=lambda r: (r[4], r[5], r[0]))
+        vers = []
+        for r in mine:
+            if not vers or r[2] != vers[-1][0]:
+                vers.append((r[2], r[4]))
+        for i, (t, d) in enumerate(vers):
+            nxt = vers[i + 1][1] if i + 1 < len(vers) else None
+            want.add((qid, i + 1, t, d, nxt, nxt is None))
+    got = {tuple(r) for r in title_versions(_recs(spark, rows).drop("link")).collect()}
+    assert got == want
