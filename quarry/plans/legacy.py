@@ -47,10 +47,14 @@ def legacy_partition_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def legacy_warehouse_migration(spark: SparkSession, root: str) -> DataFrame:
-    """Rewrite the legacy warehouse as a typed Parquet table partitioned by ds; read it back."""
+    """Rewrite the legacy warehouse as a typed Parquet table partitioned by ds; read it back.
+
+    The rebalance hint groups each day's rows into few files and lets
+    adaptive execution split a day that holds a large share of the rows.
+    """
     rows = warehouse_rows(spark, root).select("text", "link", "id", "ds")
     out = new_workspace(spark, "questions-migrated")
-    rows.repartition("ds").write.partitionBy("ds").parquet(out)
+    rows.hint("rebalance", "ds").write.partitionBy("ds").parquet(out)
     return spark.read.schema("text string, link string, id int, ds date").parquet(out)
 
 

@@ -207,7 +207,7 @@ class Warehouse:
         if present is None:
             present = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
         (
-            staged.repartition(PARTITION_COLUMN)
+            staged.hint("rebalance", PARTITION_COLUMN)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(PARTITION_COLUMN)
