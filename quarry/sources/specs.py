@@ -55,55 +55,69 @@ def spec_lines(specs: DataFrame) -> DataFrame:
     )
 
 
-def spec_problems(specs: DataFrame) -> DataFrame:
-    """Every problem of every spec: ``table_name``, ``line_no``, ``problem``.
+def _annotated(specs: DataFrame) -> DataFrame:
+    """Spec lines with every check evaluated in one pass.
 
-    bad_header (line 1 is not the three header fields), bad_width (not a
-    positive integer), unsupported_type, duplicate_name (a name already used
-    on an earlier line), reserved_name (``ds``), no_columns (no column line).
+    Windows are partitioned by spec table, a group of a few lines each.  Adds
+    ``problems``: an array of ``(line_no, problem)`` structs found on that
+    line (a missing header is reported on line 1 by the spec's first line),
+    and ``num_problems``: the spec's total.
     """
     s = spec_lines(specs)
-    header = s.where(F.col("line_no") == 1)
-    cols = s.where(F.col("line_no") > 1)
+    t = Window.partitionBy("table_name")
+    is_col = F.col("line_no") > 1
+    same_name = Window.partitionBy("table_name", is_col.alias("_c"), "column_name").orderBy("line_no")
+    s = (
+        s.withColumn("n_cols", F.sum(F.when(is_col, 1).otherwise(0)).over(t))
+        .withColumn("has_header", F.max(F.when(F.col("line_no") == 1, 1).otherwise(0)).over(t))
+        .withColumn("first_line", F.min("line_no").over(t))
+        .withColumn("name_rank", F.row_number().over(same_name))
+    )
     hdr_ok = (
         (F.lower(strip_ws("name")) == HEADER[0])
         & (F.lower(strip_ws("width")) == HEADER[1])
         & (F.lower(strip_ws("datatype")) == HEADER[2])
         & F.col("extra").isNull()
     )
-    bad_header = header.where(~F.coalesce(hdr_ok, F.lit(False))).select(
-        "table_name", "line_no", F.lit("bad_header").alias("problem")
-    )
-    # A spec without line 1 still gets no_columns/bad_header on line 1.
-    tables = s.select("table_name").distinct()
-    n_cols = cols.groupBy("table_name").agg(F.count(F.lit(1)).alias("n"))
-    no_columns = (
-        tables.join(n_cols, "table_name", "left")
-        .where(F.coalesce(F.col("n"), F.lit(0)) == 0)
-        .select("table_name", F.lit(1).alias("line_no"), F.lit("no_columns").alias("problem"))
-    )
-    missing_header = tables.join(header.select("table_name"), "table_name", "left_anti").select(
-        "table_name", F.lit(1).alias("line_no"), F.lit("bad_header").alias("problem")
-    )
-    bad_width = cols.where(~F.coalesce(F.col("width_n") > 0, F.lit(False))).select(
-        "table_name", "line_no", F.lit("bad_width").alias("problem")
-    )
-    bad_type = cols.where(~F.coalesce(F.col("type_key").isin(*SUPPORTED_TYPES), F.lit(False))).select(
-        "table_name", "line_no", F.lit("unsupported_type").alias("problem")
-    )
-    first_use = cols.groupBy("table_name", "column_name").agg(F.min("line_no").alias("first_line"))
-    dup = (
-        cols.join(first_use, ["table_name", "column_name"])
-        .where(F.col("line_no") > F.col("first_line"))
-        .select("table_name", "line_no", F.lit("duplicate_name").alias("problem"))
-    )
-    reserved = cols.where(F.col("column_name") == PARTITION_COLUMN).select(
-        "table_name", "line_no", F.lit("reserved_name").alias("problem")
+
+    def at(line, problem, cond):
+        return F.when(cond, F.struct(F.lit(line).cast("int").alias("line_no"), F.lit(problem).alias("problem")))
+
+    here = F.col("line_no").cast("int")
+    no_header = (F.col("has_header") == 0) & (F.col("line_no") == F.col("first_line"))
+    problems = F.filter(
+        F.array(
+            at(1, "bad_header", ((F.col("line_no") == 1) & ~F.coalesce(hdr_ok, F.lit(False))) | no_header),
+            at(1, "no_columns", ((F.col("line_no") == 1) | no_header) & (F.col("n_cols") == 0)),
+            F.when(is_col & ~F.coalesce(F.col("width_n") > 0, F.lit(False)), F.struct(here.alias("line_no"), F.lit("bad_width").alias("problem"))),
+            F.when(
+                is_col & ~F.coalesce(F.col("type_key").isin(*SUPPORTED_TYPES), F.lit(False)),
+                F.struct(here.alias("line_no"), F.lit("unsupported_type").alias("problem")),
+            ),
+            F.when(is_col & (F.col("name_rank") > 1), F.struct(here.alias("line_no"), F.lit("duplicate_name").alias("problem"))),
+            F.when(
+                is_col & (F.col("column_name") == PARTITION_COLUMN),
+                F.struct(here.alias("line_no"), F.lit("reserved_name").alias("problem")),
+            ),
+        ),
+        lambda x: x.isNotNull(),
     )
-    out = bad_header
-    for p in (missing_header, no_columns, bad_width, bad_type, dup, reserved):
-        out = out.unionByName(p)
-    return out.select("table_name", F.col("line_no").cast("int").alias("line_no"), "problem")
+    s = s.withColumn("problems", problems)
+    return s.withColumn("num_problems", F.sum(F.size("problems")).over(t))
+
+
+def spec_problems(specs: DataFrame) -> DataFrame:
+    """Every problem of every spec: ``table_name``, ``line_no``, ``problem``.
+
+    bad_header (line 1 is not the three header fields, or is missing),
+    bad_width (not a positive integer), unsupported_type, duplicate_name (a
+    name already used on an earlier line), reserved_name (``ds``),
+    no_columns (no column line).
+    """
+    a = _annotated(specs)
+    return a.select("table_name", F.explode("problems").alias("p")).select(
+        "table_name", F.col("p.line_no").alias("line_no"), F.col("p.problem").alias("problem")
+    ).distinct()
 
 
 def _data_type(type_key, width):
@@ -120,28 +134,25 @@ def spec_columns(specs: DataFrame) -> DataFrame:
     """Columns of every valid spec, plus ``ds date`` last.
 
     ``table_name``, ``position`` (1-based), ``column_name``, ``data_type``,
-    ``width``.
+    ``width``.  Specs with any problem give no rows.
     """
-    s = spec_lines(specs)
-    bad = spec_problems(specs).select("table_name").distinct()
-    cols = s.where(F.col("line_no") > 1).join(bad, "table_name", "left_anti")
-    ranked = cols.select(
+    a = _annotated(specs).where(F.col("num_problems") == 0)
+    w = Window.partitionBy("table_name").orderBy("line_no")
+    cols = a.where(F.col("line_no") > 1).select(
         "table_name",
-        "line_no",
+        F.row_number().over(w).cast("int").alias("position"),
         "column_name",
         _data_type(F.col("type_key"), F.col("width_n")).alias("data_type"),
         F.col("width_n").alias("width"),
     )
-    w = Window.partitionBy("table_name").orderBy("line_no")
-    pos = ranked.withColumn("position", F.row_number().over(w).cast("int"))
-    ds = pos.groupBy("table_name").agg((F.max("position") + 1).cast("int").alias("position")).select(
+    ds = a.where(F.col("line_no") == 1).select(
         "table_name",
-        "position",
+        (F.col("n_cols") + 1).cast("int").alias("position"),
         F.lit(PARTITION_COLUMN).alias("column_name"),
         F.lit("date").alias("data_type"),
         F.lit(None).cast("int").alias("width"),
     )
-    return pos.select("table_name", "position", "column_name", "data_type", "width").unionByName(ds)
+    return cols.unionByName(ds)
 
 
 @dataclass(frozen=True)
@@ -181,38 +192,37 @@ class SpecCatalog:
 
 
 def spec_catalog(specs: DataFrame) -> SpecCatalog:
-    """Spec names, invalid specs and valid column lists from one collect."""
-    names = spec_lines(specs).select("table_name").distinct().select(
-        F.lit("table").alias("kind"), "table_name", F.lit(None).cast("int").alias("position"),
-        F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("data_type"),
-        F.lit(None).cast("int").alias("width"),
-    )
-    bad = spec_problems(specs).select("table_name").distinct().select(
-        F.lit("invalid").alias("kind"), "table_name", F.lit(None).cast("int").alias("position"),
-        F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("data_type"),
-        F.lit(None).cast("int").alias("width"),
-    )
-    cols = spec_columns(specs).where(F.col("column_name") != PARTITION_COLUMN).select(
-        F.lit("column").alias("kind"), "table_name", "position", "column_name", "data_type", "width"
+    """Spec names, invalid specs and valid column lists from one collect of
+    the checked spec lines (a few lines per spec)."""
+    rows = (
+        _annotated(specs)
+        .select("table_name", "line_no", "column_name", "type_key", "width_n", "num_problems")
+        .collect()
     )
-    rows = names.unionByName(bad).unionByName(cols).collect()
+    tables = frozenset(r.table_name for r in rows)
+    invalid = frozenset(r.table_name for r in rows if r.num_problems)
     by_table: dict[str, list] = {}
-    for r in sorted((r for r in rows if r.kind == "column"), key=lambda r: (r.table_name, r.position)):
-        by_table.setdefault(r.table_name, []).append((r.column_name, r.data_type, r.width))
-    return SpecCatalog(
-        frozenset(r.table_name for r in rows if r.kind == "table"),
-        frozenset(r.table_name for r in rows if r.kind == "invalid"),
-        {t: TableSpec(t, tuple(c)) for t, c in by_table.items()},
-    )
+    for r in sorted(rows, key=lambda r: (r.table_name, r.line_no)):
+        if r.table_name in invalid or r.line_no <= 1:
+            continue
+        by_table.setdefault(r.table_name, []).append((r.column_name, _type_name(r.type_key, r.width_n), r.width_n))
+    return SpecCatalog(tables, invalid, {t: TableSpec(t, tuple(c)) for t, c in by_table.items()})
+
+
+def _type_name(type_key: str, width: int) -> str:
+    """Table type of a checked spec column (the same mapping as ``spec_columns``)."""
+    return {
+        "text": f"varchar({width})",
+        "integer": "int",
+        "boolean": "boolean",
+        "char": f"char({width})",
+        "decimal": f"decimal({width},0)",
+    }[type_key]
 
 
 def load_specs(specs: DataFrame) -> dict[str, TableSpec]:
     """Validated specs by table name (driver-side metadata, a few rows per table)."""
-    rows = spec_columns(specs).where(F.col("column_name") != PARTITION_COLUMN).collect()
-    by_table: dict[str, list] = {}
-    for r in sorted(rows, key=lambda r: (r.table_name, r.position)):
-        by_table.setdefault(r.table_name, []).append((r.column_name, r.data_type, r.width))
-    return {t: TableSpec(t, tuple(c)) for t, c in by_table.items()}
+    return spec_catalog(specs).valid
 
 
 @dataclass(frozen=True)
