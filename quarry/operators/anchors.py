@@ -88,6 +88,43 @@ def extract_anchors(
     return src.mapInPandas(run, schema)
 
 
+def first_anchor(
+    pages: DataFrame,
+    *,
+    keep: Sequence[str] = ("page_id",),
+    html_col: str = "html",
+    equal: dict[str, str] | None = None,
+    present: Sequence[str] = (),
+) -> DataFrame:
+    """One row per page with the ``href`` of its first matching anchor and
+    its ``base_href`` (both NULL when absent); pages with NULL html give
+    NULLs too."""
+    keep = list(keep)
+    equal = dict(equal or {})
+    present = tuple(present)
+    src = spread(pages.select(*keep, html_col))
+    schema = T.StructType(
+        [src.schema[k] for k in keep] + [T.StructField("href", T.StringType()), T.StructField("base_href", T.StringType())]
+    )
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            hrefs, bases = [], []
+            for html in pdf[html_col]:
+                href = base = None
+                if html is not None:
+                    anchors, base = walk_anchors(html)
+                    href = next((a.get("href") for a, _ in anchors if matches(a, equal, present)), None)
+                hrefs.append(href)
+                bases.append(base)
+            out = pdf[keep].copy()
+            out["href"] = pd.Series(hrefs, dtype=object, index=pdf.index)
+            out["base_href"] = pd.Series(bases, dtype=object, index=pdf.index)
+            yield out
+
+    return src.mapInPandas(run, schema)
+
+
 def count_anchors(
     pages: DataFrame,
     *,
