@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.values import INT_MAX, INT_MIN, parse_date, parse_int32, parse_int64, rstrip_ws, strip_ws
+from quarry.functions.values import parse_date, parse_int32, parse_int64, rstrip_ws, strip_ws
 from quarry.sources.specs import FieldLayout
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
