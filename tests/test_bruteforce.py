@@ -157,3 +157,33 @@ def test_title_history(spark, sf001):
             nxt = vers[i + 1][1] if i + 1 < len(vers) else None
             want.add((int(qid), i + 1, t, d, nxt, nxt is None))
     assert {tuple(x) for x in questions.question_history(spark, sf001).collect()} == want
+
+
+def test_emitted_vs_landed(spark, sf001):
+    from quarry.plans.checks import emitted_vs_landed
+
+    ev = _table(sf001, "item_events")
+    emitted = {}
+    for ds in ev.ds:
+        if ds is not None and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", ds):
+            try:
+                d = dt.date.fromisoformat(ds)
+            except ValueError:
+                continue
+            emitted[d] = emitted.get(d, 0) + 1
+    landed = {}
+    for r in _table(sf001, "landing_lines").itertuples():
+        name = next((s for s in r.path.split("/") if s.endswith(".json")), "")
+        m = NAME.match(name)
+        if not m or m.group(1) != "questions":
+            continue
+        try:
+            d = dt.date.fromisoformat(m.group(2))
+            o = json.loads(r.line)
+        except ValueError:
+            continue
+        if isinstance(o, dict):
+            landed[d] = landed.get(d, 0) + 1
+    want = {d: (emitted.get(d, 0), landed.get(d, 0)) for d in set(emitted) | set(landed)}
+    got = {r.ds: (r.num_emitted, r.num_landed) for r in emitted_vs_landed(spark, sf001).collect()}
+    assert got == want
