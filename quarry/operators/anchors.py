@@ -190,6 +190,28 @@ def extract_id(c, pattern: str = QUESTION_ID_PATTERN) -> Column:
     return F.when(digits != "", fit_int32(digits.try_cast("decimal(38,0)")))
 
 
+def add_id(
+    df: DataFrame, col: str, out: str = "id", pattern: str = QUESTION_ID_PATTERN, on_error: str = "null"
+) -> DataFrame:
+    """Adds ``out``, the integer key that ``pattern`` captures in column ``col``.
+
+    ``on_error`` says what happens to a non-NULL link without a key (or with
+    one beyond int): ``"null"`` keeps the row with a NULL key, ``"drop"``
+    removes it, ``"error"`` fails the job with the number of such rows.
+    """
+    if on_error not in ("null", "drop", "error"):
+        raise ValueError(f"on_error must be null, drop or error, not {on_error!r}")
+    with_id = df.withColumn(out, extract_id(col, pattern))
+    bad = F.col(col).isNotNull() & F.col(out).isNull()
+    if on_error == "drop":
+        return with_id.where(~bad)
+    if on_error == "error":
+        n = with_id.where(bad).count()
+        if n:
+            raise ValueError(f"{n} rows of {col} carry no key matching {pattern}")
+    return with_id
+
+
 def question_items(anchors: DataFrame) -> DataFrame:
     """Question records from ``s-link`` anchor rows: ``text``, ``link``, ``id``.
 

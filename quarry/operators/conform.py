@@ -40,9 +40,16 @@ def conform_fields(records: DataFrame, spec: TableSpec, fields_col: str = "field
     return records.select("*", *typed.values())
 
 
-def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
+def conform(df: DataFrame, spec: TableSpec, on_overflow: str = "keep") -> DataFrame:
     """Typed columns already present: select them in spec order, narrowing
-    integral columns to int (NULL beyond int) and casting the rest safely."""
+    integral columns to int (NULL beyond int) and casting the rest safely.
+
+    ``on_overflow`` handles text longer than its column: ``"keep"`` leaves the
+    rows, ``"flag"`` adds a boolean ``over_width`` column, ``"drop"`` removes
+    them, ``"error"`` fails with the number of such rows.
+    """
+    if on_overflow not in ("keep", "flag", "drop", "error"):
+        raise ValueError(f"on_overflow must be keep, flag, drop or error, not {on_overflow!r}")
     out = []
     for c, t, _ in spec.columns:
         col = F.col(c)
@@ -57,4 +64,13 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
         else:
             col = col.try_cast(t)
         out.append(col.alias(c))
-    return df.select(*out)
+    shaped = df.select(*out)
+    if on_overflow == "flag":
+        return shaped.withColumn("over_width", over_width(spec))
+    if on_overflow == "drop":
+        return shaped.where(~over_width(spec))
+    if on_overflow == "error":
+        n = shaped.where(over_width(spec)).count()
+        if n:
+            raise ValueError(f"{n} rows exceed a column width of {spec.table}")
+    return shaped

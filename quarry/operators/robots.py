@@ -95,3 +95,9 @@ def decide(urls: DataFrame, rules: DataFrame, robots: DataFrame, agent: str = "*
         .otherwise(F.lit(True))
     )
     return out.select(*key, allowed.alias("allowed"))
+
+
+def filter_robots(urls: DataFrame, robots: DataFrame, agent: str = "*") -> DataFrame:
+    """Rows of ``urls`` (with ``host`` and ``absolute_url``) that the stored
+    robots.txt of their host allows for ``agent``."""
+    return decide(urls, parse_rules(robots), robots, agent).where("allowed").drop("allowed")

@@ -82,12 +82,14 @@ class Warehouse:
     def drop_table(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
-    def ensure_table(self, spec: TableSpec, if_exists: str = "keep") -> str:
+    def ensure_table(self, spec: TableSpec, if_exists: str = "keep", location: str | None = None) -> str:
         """Create the spec's table; returns ``created``, ``kept`` or ``replaced``.
 
         ``if_exists``: ``keep`` leaves an existing table and its data alone,
         ``replace`` drops it and creates an empty one, ``error`` raises
-        :class:`TableExistsError` without changing anything.
+        :class:`TableExistsError` without changing anything.  ``location``
+        places the table's files there (an external table); by default they go
+        to a new folder under the warehouse location.
         """
         if if_exists not in ("keep", "replace", "error"):
             raise ValueError(f"if_exists must be keep, replace or error, not {if_exists!r}")
@@ -98,7 +100,7 @@ class Warehouse:
             if if_exists == "keep":
                 return "kept"
             self.drop_table(spec.table)
-        loc = f"{self.table_location(spec.table)}-{uuid.uuid4().hex[:8]}"
+        loc = location or f"{self.table_location(spec.table)}-{uuid.uuid4().hex[:8]}"
         self.spark.sql(
             f"CREATE TABLE {self.name(spec.table)} ({spec.ddl_columns()}, `{PARTITION_COLUMN}` DATE) "
             f"USING parquet PARTITIONED BY (`{PARTITION_COLUMN}`) LOCATION {_quote(loc)}"

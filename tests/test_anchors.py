@@ -83,3 +83,15 @@ def test_stated_counts_on_shared_pages(spark, sf001):
     assert len(hosts) == 58
     assert sum(r.num_anchors for r in hosts) == 1413
     assert sum(r.num_pages for r in hosts) == 250
+
+
+def test_add_id_error_modes(spark):
+    import pytest
+
+    from quarry.operators.anchors import add_id
+
+    df = spark.createDataFrame([("/questions/1/a",), ("/questions/2",), (None,)], "link string")
+    assert sorted((r.link, r.id) for r in add_id(df, "link").collect() if r.link) == [("/questions/1/a", 1), ("/questions/2", None)]
+    assert [r.id for r in add_id(df, "link", on_error="drop").collect()] == [1, None]
+    with pytest.raises(ValueError):
+        add_id(df, "link", on_error="error")

@@ -136,3 +136,18 @@ def test_spec_schema_and_problems(spark):
         ("nohead", 1, "bad_header"),
     }
     assert set(load_specs(specs)) == {"questions", "testformat1"}
+
+
+def test_conform_overflow_modes(spark):
+    import pytest
+
+    from quarry.operators.conform import conform
+    from quarry.sources.specs import TableSpec
+
+    spec = TableSpec("t", (("text", "varchar(3)", 3), ("id", "int", None)))
+    df = spark.createDataFrame([("abc", 2**33), ("abcd", 5), (None, None)], "text string, id bigint")
+    assert sorted(conform(df, spec).collect(), key=repr) == sorted([("abc", None), ("abcd", 5), (None, None)], key=repr)
+    assert [r.over_width for r in conform(df, spec, on_overflow="flag").orderBy("id").collect()] == [False, False, True]
+    assert conform(df, spec, on_overflow="drop").count() == 2
+    with pytest.raises(ValueError):
+        conform(df, spec, on_overflow="error")

@@ -117,3 +117,12 @@ def test_robots_rules_and_decisions(spark):
     )
     dec = {r.url_id: r.allowed for r in decide(urls, rules, robots).collect()}
     assert dec == {1: False, 2: True, 3: True, 4: True, 5: False, 6: False, 7: True, 8: True}
+
+
+def test_filter_robots_keeps_allowed_rows(spark):
+    from quarry.operators.robots import filter_robots
+
+    # made-up robots.txt body for the test
+    robots = spark.createDataFrame([("a.com", 200, "User-agent: *\nDisallow: /private\n")], "host string, http_status int, body string")
+    urls = spark.createDataFrame([(1, "http://a.com/private/x", "a.com"), (2, "http://a.com/open", "a.com")], "url_id bigint, absolute_url string, host string")
+    assert [r.url_id for r in filter_robots(urls, robots).collect()] == [2]

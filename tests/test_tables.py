@@ -139,3 +139,11 @@ def test_backfill_equals_single_days(spark):
     load_days(spark, lines, specs, b, ["2022-07-02"])
     assert _bag(a.scan("questions")) == _bag(b.scan("questions"))
     assert a.scan("questions", dt.date(2022, 7, 2)).count() == 1
+
+
+def test_ensure_table_at_a_location(spark):
+    w = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    loc = tempfile.mkdtemp(prefix="ext-") + "/questions"
+    assert w.ensure_table(QUESTIONS, location=loc) == "created"
+    w.append_partition(_rows(spark, [("a", "/l", 1)]), "questions", D1)
+    assert spark.read.parquet(loc).count() == 1
