@@ -61,7 +61,7 @@ def question_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def new_questions(spark: SparkSession, root: str, day: str = "2024-01-02") -> DataFrame:
+def new_questions(spark: SparkSession, root: str, day: str = "2024-01-01") -> DataFrame:
     """Questions first seen on ``day``: appended to that day's partition and returned."""
     d = check_day(day)
     fresh = new_question_records(_records(spark, root), d)
