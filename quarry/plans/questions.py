@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.history import merge_latest, title_versions
-from quarry.plans.items import _once, new_question_records, question_records
+from quarry.plans.items import new_question_records, question_records
 from quarry.sinks.warehouse import Warehouse, check_day
 from quarry.sources.specs import TableSpec
 from quarry.workspace import new_workspace
@@ -48,17 +48,56 @@ def question_upsert(spark: SparkSession, root: str) -> DataFrame:
     return state.select("id", "text", "link", "first_ds", "last_ds")
 
 
+class TitleHistory:
+    """A persistent title-history table and the records behind it.
+
+    Each merge writes a new version of both under ``location``: the records
+    (one per event) and the versions.  Only ids that the new records touch
+    are recomputed; every other id's versions are carried over unchanged.
+    Merging the same records again changes nothing, and merging days in any
+    order gives the same table.
+    """
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self.version = 0
+
+    def _path(self, what: str, version: int) -> str:
+        return f"{self.location}/v{version}/{what}"
+
+    def records(self) -> DataFrame | None:
+        return self.spark.read.parquet(self._path("records", self.version)) if self.version else None
+
+    def history(self) -> DataFrame | None:
+        return self.spark.read.parquet(self._path("history", self.version)) if self.version else None
+
+    def merge(self, new: DataFrame) -> DataFrame:
+        """Merge records (event_id, qid, day, emitted_at, text) and return the new history."""
+        new = new.select("event_id", "qid", "day", "emitted_at", "text")
+        old = self.records()
+        touched = new.select("qid").distinct()
+        merged = (new if old is None else old.unionByName(new)).dropDuplicates(["event_id"])
+        versions = title_versions(merged.join(touched, "qid", "left_semi"))
+        prev = self.history()
+        if prev is not None:
+            kept = prev.join(touched.withColumnRenamed("qid", "id"), "id", "left_anti")
+            versions = kept.unionByName(versions)
+        self.version += 1
+        merged.write.parquet(self._path("records", self.version))
+        versions.write.parquet(self._path("history", self.version))
+        return self.history()
+
+
 def question_history(spark: SparkSession, root: str) -> DataFrame:
     """Title versions of each question with the dates each was valid.
 
-    The history is written to a Parquet table; merging later days recomputes
-    the versions of the ids those days touch from their records.
+    The records are merged into a persistent history table (see
+    :class:`TitleHistory`); the result is the table after the merge.
     """
-    rec = _once(question_records(spark, root).where(F.col("text").isNotNull()))
-    hist = title_versions(rec.select("event_id", "qid", "day", "emitted_at", "text"))
-    out = new_workspace(spark, "question-history")
-    hist.write.parquet(out)
-    return spark.read.parquet(out)
+    rec = question_records(spark, root).where(F.col("text").isNotNull())
+    table = TitleHistory(spark, new_workspace(spark, "question-history"))
+    return table.merge(rec.select("event_id", "qid", "day", "emitted_at", "text"))
 
 
 def new_questions(spark: SparkSession, root: str, day: str = "2024-01-01") -> DataFrame:

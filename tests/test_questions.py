@@ -84,3 +84,25 @@ def test_title_versions_with_a_hot_id(spark):
             want.add((qid, i + 1, t, d, nxt, nxt is None))
     got = {tuple(r) for r in title_versions(_recs(spark, rows).drop("link")).collect()}
     assert got == want
+
+
+def test_history_merges_days_in_any_order(spark):
+    import tempfile
+
+    from quarry.plans.questions import TitleHistory
+
+    d = [dt.date(2024, 1, i) for i in range(1, 5)]
+    rows = [
+        (1, 7, "A", None, d[0], T0),
+        (2, 7, "B", None, d[1], T0),
+        (3, 8, "x", None, d[1], T0),
+        (4, 7, "A", None, d[2], T0),
+        (5, 9, "q", None, d[3], T0),
+        (6, 7, "A", None, d[3], T0),
+    ]
+    recs = _recs(spark, rows).drop("link")
+    whole = sorted(tuple(r) for r in title_versions(recs).collect())
+    by_day = TitleHistory(spark, tempfile.mkdtemp(prefix="hist-"))
+    for day in (d[3], d[1], d[0], d[2], d[1]):  # out of order, one day twice
+        got = by_day.merge(recs.where(recs.day == day))
+    assert sorted(tuple(r) for r in got.collect()) == whole
