@@ -69,3 +69,38 @@ def test_fixed_width_format_then_read(spark):
     df = spark.createDataFrame([(i, line) for i, line, *_ in rows], "line_no int, line string")
     got = {r.line_no: (r.tag, r.active, r.n) for r in read_fixed_width(df, layout).collect()}
     assert got == {i: (t, a, n) for i, _, t, a, n in rows}
+
+
+param = st.tuples(st.from_regex(r"[a-z]{1,3}", fullmatch=True), st.from_regex(r"[a-z0-9%]{0,3}", fullmatch=True))
+url_parts = st.tuples(
+    st.sampled_from(["http", "HTTPS", "Http"]),
+    st.from_regex(r"[A-Za-z]{1,5}\.example\.(com|ORG)", fullmatch=True),
+    st.from_regex(r"(/[a-z0-9%]{0,4}){0,3}", fullmatch=True),
+    st.lists(param, max_size=4),
+    st.one_of(st.none(), st.from_regex(r"[a-z]{0,4}", fullmatch=True)),
+)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(url_parts, min_size=1, max_size=40), st.randoms(use_true_random=False))
+def test_canonical_url_laws(spark, parts, rnd):
+    from pyspark.sql import functions as F
+
+    from quarry.functions.urls import canonical_url
+
+    pairs = []
+    for scheme, host, path, params, frag in parts:
+        q = "&".join(f"{k}={v}" for k, v in params)
+        shuffled = params[:]
+        rnd.shuffle(shuffled)
+        q2 = "&".join(f"{k}={v}" for k, v in shuffled)
+        a = f"{scheme}://{host}{path}" + (f"?{q}" if q else "")
+        b = f"{scheme}://{host}{path}" + (f"?{q2}" if q2 else "") + (f"#{frag}" if frag is not None else "")
+        pairs.append((a, b))
+    df = spark.createDataFrame(pairs, "a string, b string")
+    out = df.select(canonical_url(F.col("a")).alias("ca"), canonical_url(F.col("b")).alias("cb"))
+    out = out.select("ca", "cb", canonical_url(F.col("ca")).alias("cca"))
+    for r in out.collect():
+        assert r.ca is not None
+        assert r.ca == r.cb
+        assert r.cca == r.ca
