@@ -187,3 +187,16 @@ def test_emitted_vs_landed(spark, sf001):
     want = {d: (emitted.get(d, 0), landed.get(d, 0)) for d in set(emitted) | set(landed)}
     got = {r.ds: (r.num_emitted, r.num_landed) for r in emitted_vs_landed(spark, sf001).collect()}
     assert got == want
+
+
+def test_crawl_page_yield_agrees_with_seeded_crawl(spark, sf001):
+    yield_ = {r.crawl_id: r for r in crawl.crawl_page_yield(spark, sf001).collect()}
+    recs, pages = {}, {}
+    for r in crawl.seeded_crawl(spark, sf001).collect():
+        recs[r.crawl_id] = recs.get(r.crawl_id, 0) + 1
+    for r in crawl.page_chain_reach(spark, sf001).collect():
+        pages[r.crawl_id] = pages.get(r.crawl_id, 0) + 1
+    assert len(yield_) == len(_table(sf001, "crawl_runs"))
+    for cid, r in yield_.items():
+        assert r.num_records == recs.get(cid, 0)
+        assert r.pages_reached == pages.get(cid, 0)
