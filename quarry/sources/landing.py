@@ -36,7 +36,9 @@ def discover_paths(spark: SparkSession, root: str, day: str | None = None) -> Da
     folders, or single files of that name) with table and date.
 
     Only file paths are listed (the ``binaryFile`` source with its content
-    column pruned); nothing is read.
+    column pruned); nothing is read.  Zero-byte files are not listed, so a
+    day whose only file is empty is not seen (and its partition is left as
+    it is); clearing a day takes an explicit overwrite.
     """
     listing = (
         spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root).select("path")

@@ -75,8 +75,19 @@ def test_zero_rows_empty_the_day(spark, wh):
 
 def test_partition_filter_reaches_the_scan(spark, wh):
     wh.append_partition(_rows(spark, [("a", "/l", 1)]), "questions", D1)
+    wh.append_partition(_rows(spark, [("b", "/l", 2)]), "questions", D2)
     plan = wh.scan("questions", D1)._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "2024-01-01" in plan or "19723" in plan
+    filters = plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "= 2024-01-01" in filters
+    assert "ds=2024-01-02" not in plan.split("Location:", 1)[1].split("PartitionFilters", 1)[0]
+
+
+def test_sinks_keep_text_that_sql_would_mangle(spark, wh):
+    tricky = [("x${foo}y", "a\u00a0b", 1), ("it's \\ \"q\"", "/l?a=1&b=2", 2), ("line\nbreak", "tab\tend", None)]
+    wh.append_partition(_rows(spark, tricky), "questions", D1)
+    assert _bag(wh.scan("questions", D1)) == sorted([(t, l, i, D1) for t, l, i in tricky], key=repr)
+    wh.overwrite_partition(_rows(spark, tricky[:1]), "questions", D1, QUESTIONS)
+    assert _bag(wh.scan("questions", D1)) == [("x${foo}y", "a\u00a0b", 1, D1)]
 
 
 def test_ensure_table_modes(spark):
