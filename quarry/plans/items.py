@@ -138,6 +138,21 @@ def approx_distinct_over_range(sketches: DataFrame, start: str, end: str) -> Dat
     return part.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("approx_ids"))
 
 
+def approx_distinct_questions_all_days(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct question ids over every valid run date, from the
+    daily sketches merged (no second pass over the items).
+
+    One row: ``first_ds``, ``last_ds``, ``num_days`` and ``approx_ids``.
+    """
+    sk = daily_id_sketches(spark, root)
+    return sk.agg(
+        F.min("ds").alias("first_ds"),
+        F.max("ds").alias("last_ds"),
+        F.count(F.lit(1)).alias("num_days"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("approx_ids"),
+    )
+
+
 def latest_records(records: DataFrame) -> DataFrame:
     """One record per ``qid``: greatest day, then emitted_at, then event_id."""
     order = F.struct("day", "emitted_at", "event_id")

@@ -30,3 +30,12 @@ def test_lag_percentiles_within_rank_bounds(spark, sf001):
             lo = v[max(0, int(np.floor((q - 0.01) * n)) - 1)]
             hi = v[min(n - 1, int(np.ceil((q + 0.01) * n)))]
             assert lo <= getattr(got[day], col) <= hi
+
+
+def test_all_days_estimate_merges_daily_sketches(spark, sf001):
+    ev = items.valid_day_items(spark, sf001).where(F.col("id").isNotNull())
+    exact = ev.select("id").distinct().count()
+    days = ev.select("day").distinct().count()
+    r = items.approx_distinct_questions_all_days(spark, sf001).first()
+    assert r.num_days == days
+    assert abs(r.approx_ids - exact) <= 0.05 * exact
