@@ -11,9 +11,8 @@ from quarry.sinks.warehouse import Warehouse, check_day
 from quarry.sources.specs import TableSpec
 from quarry.workspace import new_workspace
 
-NEW_QUESTIONS = TableSpec(
-    "new_questions", (("id", "int", None), ("text", "varchar(1000)", 1000), ("link", "varchar(1000)", 1000))
-)
+# New questions are kept whole, so text and link have no width limit here.
+NEW_QUESTIONS = TableSpec("new_questions", (("id", "int", None), ("text", "string", None), ("link", "string", None)))
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:

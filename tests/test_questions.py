@@ -106,3 +106,17 @@ def test_history_merges_days_in_any_order(spark):
     for day in (d[3], d[1], d[0], d[2], d[1]):  # out of order, one day twice
         got = by_day.merge(recs.where(recs.day == day))
     assert sorted(tuple(r) for r in got.collect()) == whole
+
+
+def test_new_questions_keep_long_titles(spark):
+    import tempfile
+
+    from quarry.plans.questions import NEW_QUESTIONS
+    from quarry.sinks.warehouse import Warehouse
+
+    w = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    w.ensure_table(NEW_QUESTIONS)
+    rows = spark.createDataFrame([(1, "t" * 5000, "/questions/1/" + "x" * 2000)], "id int, text string, link string")
+    w.append_partition(rows, "new_questions", "2024-01-02")
+    got = w.scan("new_questions", "2024-01-02").first()
+    assert len(got.text) == 5000 and len(got.link) == 2013
