@@ -70,3 +70,29 @@ def test_daily_counts_and_dedupe_restart(spark):
     dedup = spark.read.parquet(os.path.join(base, "dedup"))
     assert dedup.count() == 20
     assert dedup.select("event_id").distinct().count() == 20
+
+
+def test_hourly_windows_drop_rows_past_the_lateness(spark):
+    from quarry.streaming.items import hourly_host_job
+
+    base = tempfile.mkdtemp(prefix="stream-")
+    src = os.path.join(base, "in")
+    os.makedirs(src)
+
+    def ev(eid, hh, mm, host="a.example.com"):
+        t = dt.datetime(2024, 1, 1, hh, mm)
+        return (eid, 1, "questions", "2024-01-01", t, host, "http://a/q", 1, "t", "/questions/1/a", 1)
+
+    first = [ev(1, 8, 10), ev(2, 8, 20), ev(3, 9, 30), ev(4, 12, 0), ev(5, 8, 40, "b.example.com")]
+    second = [ev(6, 7, 30), ev(2, 8, 20), ev(7, 13, 5)]  # a row 4.5 hours late, a redelivery, a new hour
+    out, ckpt = os.path.join(base, "hourly"), os.path.join(base, "ckpt")
+    spark.createDataFrame(first, SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    hourly_host_job(_stream(spark, src), out, ckpt)
+    spark.createDataFrame(second, SCHEMA).coalesce(1).write.mode("append").parquet(src)
+    hourly_host_job(_stream(spark, src), out, ckpt)
+    got = {(r.window_start.hour, r.host): r.num_items for r in spark.read.parquet(out).collect()}
+    assert got[(8, "a.example.com")] == 2
+    assert got[(8, "b.example.com")] == 1
+    assert got[(9, "a.example.com")] == 1
+    assert (7, "a.example.com") not in got
+    assert all(h < 11 for h, _ in got)  # later hours stay open until the watermark passes them
