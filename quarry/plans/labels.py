@@ -40,3 +40,16 @@ def ds_label_check(spark: SparkSession, root: str) -> DataFrame:
     for r in reports[1:]:
         out = out.unionByName(r)
     return out
+
+
+# -- Reference SQL (DuckDB, tables as views) ----------------------------------
+
+_INVALID = "NOT coalesce(regexp_full_match(ds, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(ds AS DATE) IS NOT NULL, false)"
+
+DS_LABEL_CHECK_SQL = f"""
+SELECT 'crawl_runs' AS table_name, ds AS ds_label, COUNT(*) AS num_rows FROM crawl_runs WHERE {_INVALID} GROUP BY ds
+UNION ALL
+SELECT 'listing_pages', ds, COUNT(*) FROM listing_pages WHERE {_INVALID} GROUP BY ds
+UNION ALL
+SELECT 'item_events', ds, COUNT(*) FROM item_events WHERE {_INVALID} GROUP BY ds
+"""

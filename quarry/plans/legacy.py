@@ -110,3 +110,7 @@ SELECT * FROM p WHERE len(problems) > 0
 LEGACY_PARTITION_COUNTS_SQL = """
 SELECT regexp_extract(path, '(^|/)ds=([^/]*)(/|$)', 2) AS ds, COUNT(*) AS num_rows FROM warehouse_lines GROUP BY 1
 """
+
+LEGACY_WAREHOUSE_MIGRATION_SQL = f"""
+SELECT text, link, id, ds FROM ({HIVE_TEXT_READ_SQL})
+"""

@@ -107,3 +107,29 @@ def new_questions(spark: SparkSession, root: str, day: str = "2024-01-01") -> Da
     wh.ensure_table(NEW_QUESTIONS)
     wh.append_partition(fresh, "new_questions", d)
     return wh.scan("new_questions", d).select("id", "text", "link")
+
+
+# -- Reference SQL (DuckDB, tables as views) ----------------------------------
+
+_QUESTION_RECORDS = """
+rec AS (
+  SELECT event_id, CAST(id AS INTEGER) AS qid, text, link, emitted_at, d AS day
+  FROM (SELECT *, CASE WHEN regexp_full_match(ds, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(ds AS DATE) END AS d
+        FROM item_events)
+  WHERE d IS NOT NULL AND id BETWEEN -2147483648 AND 2147483647
+)"""
+
+QUESTION_UPSERT_SQL = f"""
+WITH {_QUESTION_RECORDS},
+r AS (SELECT *, row_number() OVER (PARTITION BY qid ORDER BY day DESC, emitted_at DESC, event_id DESC) AS rn,
+             min(day) OVER (PARTITION BY qid) AS first_ds FROM rec)
+SELECT qid AS id, text, link, first_ds, day AS last_ds FROM r WHERE rn = 1
+"""
+
+NEW_QUESTIONS_SQL = f"""
+WITH {_QUESTION_RECORDS},
+today AS (SELECT * FROM rec WHERE day = DATE '2024-01-01'
+          AND qid NOT IN (SELECT qid FROM rec WHERE day < DATE '2024-01-01')),
+r AS (SELECT *, row_number() OVER (PARTITION BY qid ORDER BY emitted_at DESC, event_id DESC) AS rn FROM today)
+SELECT qid AS id, text, link FROM r WHERE rn = 1
+"""
