@@ -105,3 +105,30 @@ SELECT ds, tag, COUNT(*) AS num_lines, SUM(CAST(questions AS BIGINT)) AS questio
        SUM(CAST(watchers AS BIGINT)) AS watchers_total, COUNT(*) FILTER (WHERE active) AS active_lines
 FROM t WHERE ds IS NOT NULL AND tag <> '' GROUP BY ds, tag
 """
+
+_RAW = f"""
+WITH l AS (
+  SELECT regexp_replace(line, '{_WS}+$', '') AS b FROM fixed_width_lines
+  WHERE NOT regexp_full_match(line, '{_WS}*')),
+s AS (
+  SELECT regexp_replace(substring(b, 1, 24), '^{_WS}+|{_WS}+$', '', 'g') AS c1,
+         regexp_replace(substring(b, 25, 1), '^{_WS}+|{_WS}+$', '', 'g') AS c2,
+         regexp_replace(substring(b, 26, 8), '^{_WS}+|{_WS}+$', '', 'g') AS c3,
+         regexp_replace(substring(b, 34, 7), '^{_WS}+|{_WS}+$', '', 'g') AS c4
+  FROM l)"""
+
+
+def _infer_sql(col: str, name: str, position: int) -> str:
+    missing = f"({col} = '' OR {col} = 'NA')"
+    return f"""
+SELECT '{name}' AS column_name, {position} AS position,
+       CASE WHEN bool_and({missing} OR (regexp_full_match({col}, '[+-]?[0-9]+') AND TRY_CAST({col} AS BIGINT) IS NOT NULL)) IS NOT FALSE THEN 'bigint'
+            WHEN bool_and({missing} OR regexp_full_match({col}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')) THEN 'double'
+            ELSE 'string' END AS inferred_type,
+       COUNT(*) FILTER (WHERE {missing}) AS num_missing
+FROM s"""
+
+
+FIXED_WIDTH_TYPE_INFERENCE_SQL = _RAW + "\n" + "\nUNION ALL".join(
+    _infer_sql(c, n, i + 1) for i, (c, n) in enumerate([("c1", "tag"), ("c2", "active"), ("c3", "questions"), ("c4", "watchers")])
+) + "\n"

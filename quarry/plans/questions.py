@@ -133,3 +133,15 @@ today AS (SELECT * FROM rec WHERE day = DATE '2024-01-01'
 r AS (SELECT *, row_number() OVER (PARTITION BY qid ORDER BY emitted_at DESC, event_id DESC) AS rn FROM today)
 SELECT qid AS id, text, link FROM r WHERE rn = 1
 """
+
+QUESTION_HISTORY_SQL = f"""
+WITH {_QUESTION_RECORDS},
+r AS (SELECT DISTINCT event_id, qid, text, emitted_at, day FROM rec WHERE text IS NOT NULL),
+o AS (SELECT *, lag(text) OVER (PARTITION BY qid ORDER BY day, emitted_at, event_id) AS prev FROM r),
+s AS (SELECT * FROM o WHERE prev IS NULL OR prev <> text),
+v AS (SELECT qid, text, day,
+             CAST(row_number() OVER (PARTITION BY qid ORDER BY day, emitted_at, event_id) AS INTEGER) AS version,
+             lead(day) OVER (PARTITION BY qid ORDER BY day, emitted_at, event_id) AS valid_to
+      FROM s)
+SELECT qid AS id, version, text, day AS valid_from, valid_to, valid_to IS NULL AS is_current FROM v
+"""
