@@ -34,7 +34,7 @@ def test_later_categories_learn_from_earlier_ones():
 
 def test_odd_rows(spark):
     # made-up insults and praise
-    rows = [(i, "you total blorkface number " + "xyz"[i % 3], 1, 0) for i in range(30)]
+    rows = [(i, "a kind blorkface for everybody " + "xyz"[i % 3], 1, 0) for i in range(30)]
     rows += [(i, "a kind word for everybody " + "xyz"[i % 3], 0, i % 2) for i in range(30, 90)]
     rows += [(None, None, 0, 0), (91, "", 0, 0), (92, "no label", None, 0)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, insult int, praise int")
