@@ -63,12 +63,15 @@ def sums_by(slot: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 @dataclass
 class Scheme:
-    """``near`` segments with one-deletion neighbours, then ``plain`` ones; up to
-    ``slack`` matches may be spared, which keeps empty segments out of the index."""
+    """``near`` segments with one-deletion neighbours, which count double, then
+    ``plain`` ones.  Similar sets agree in more than ``SLACK`` of them, so a set may
+    spare that many matches: those on empty segments, then those on common ones."""
 
     near: int
     plain: int
-    slack: int
+
+
+SLACK = 3
 
 
 def cheapest_scheme(largest: int, percent: int, documents: int, overlap: float = 0.1) -> Scheme | None:
@@ -80,14 +83,13 @@ def cheapest_scheme(largest: int, percent: int, documents: int, overlap: float =
     """
     apart = 2 * (100 - percent) * largest // (100 + percent)
     best = None
-    for near in range(min(apart, 8) // 2 + 2) if apart else ():
-        slack = 2 if near else 1
-        plain = max(0, apart + 1 + slack - 2 * near)
+    for near in range((min(apart, 8) + 1 + SLACK) // 2 + 1) if apart else ():
+        plain = max(0, apart + 1 + SLACK - 2 * near)
         size = largest / (near + plain)
         rows = plain + near * (1 + size)
         partners = documents * (plain * overlap**size + near * (1 + size) * overlap ** max(0, size - 1))
         if best is None or rows + partners < best[0]:
-            best = (rows + partners, Scheme(near, plain, slack))
+            best = (rows + partners, Scheme(near, plain))
     return best and best[1]
 
 
@@ -101,10 +103,11 @@ class Index:
         """Bands are so wide that a partner lies in the same band or the next."""
         return max(1.4, 100 / percent + 1e-9)
 
-    def signatures(self, members: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(signatures, rows) of all sets, under the scheme of their band and, if
-        larger partners may lie there, of the next."""
-        sizes, found = np.diff(bounds), []
+    def signatures(self, members: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(signatures, rows, notes) of all sets, under the scheme of their band and,
+        if larger partners may lie there, of the next.  A note packs the band, how
+        many matches the set may still spare, and how many this one counts for."""
+        sizes, found = np.diff(bounds), [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
         band = np.floor(np.log(np.maximum(sizes, 1)) / math.log(self.ratio(self.percent)) + 1e-9).astype(int)
         top = np.floor(np.log(np.maximum(sizes * 100 / self.percent, 1)) / math.log(self.ratio(self.percent)) + 1e-9).astype(int)
         row = np.repeat(np.arange(len(sizes)), sizes)
@@ -114,14 +117,12 @@ class Index:
             if scheme and own.any():
                 rank = np.cumsum(own) - 1
                 inside = own[row]
-                signature, at = self.of_scheme(members[inside], rank[row[inside]], int(own.sum()), scheme)
-                found.append((mix(signature + np.uint64(number)), np.flatnonzero(own)[at]))
-        if not found:
-            return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        return np.concatenate([s for s, _ in found]), np.concatenate([r for _, r in found])
+                signature, at, note = self.of_scheme(members[inside], rank[row[inside]], int(own.sum()), scheme)
+                found.append((mix(signature + np.uint64(number)), np.flatnonzero(own)[at], note + 16 * number))
+        return tuple(map(np.concatenate, zip(*found)))
 
     @staticmethod
-    def of_scheme(members: np.ndarray, row: np.ndarray, rows: int, scheme: Scheme) -> tuple[np.ndarray, np.ndarray]:
+    def of_scheme(members: np.ndarray, row: np.ndarray, rows: int, scheme: Scheme) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         width = scheme.near + scheme.plain
         segment = (mix(members + np.uint64(77)) % np.uint64(width)).astype(np.int64)
         slot, size = row * width + segment, rows * width
@@ -129,11 +130,12 @@ class Index:
         near = np.arange(size) % width < scheme.near
         salt = mix((np.arange(size) % width).astype(np.uint64))
         bare = np.where(near, 2 * (count <= 1), count == 0).reshape(rows, width).sum(axis=1)
-        spared = np.repeat(bare <= scheme.slack, width)
+        spared = np.repeat(bare <= SLACK, width)
         own = np.flatnonzero((count > 0) | ~spared)
         less = np.flatnonzero(near[slot] & ((count[slot] > 1) | ~spared[slot]))
         signature = np.concatenate([sums[own] ^ salt[own], (sums[slot[less]] - members[less]) ^ salt[slot[less]]])
-        return signature, np.concatenate([own, slot[less]]) // width
+        at = np.concatenate([own, slot[less]])
+        return signature, at // width, np.maximum(0, SLACK - bare)[at // width] * 4 + 1 + near[at]
 
 
 def fingerprints(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -162,22 +164,36 @@ def list_signatures(words: int, index: Index):
         for batch in batches:
             for data, offsets in pieces(batch["text"]):
                 members, bounds = shingler.sets(hasher, data, offsets)
-                signature, row = index.signatures(members, bounds)
-                prints = fingerprints(members, bounds)
-                yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(prints[row])], ["signature", "set_id"])
+                signature, row, note = index.signatures(members, bounds)
+                columns = signature.view(np.int64), fingerprints(members, bounds)[row], note.astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["signature", "set_id", "note"])
 
     return emit
 
 
+def list_members(words: int):
+    def members(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        hasher, shingler = SpanHasher(), Shingler(words)
+        for text in texts:
+            found = [shingler.sets(hasher, data, offsets) for data, offsets in pieces(text)]
+            sizes = np.concatenate([[0], *[np.diff(bounds) for _, bounds in found]])
+            values = np.concatenate([np.zeros(0, np.uint64), *[own for own, _ in found]]).view(np.int64)
+            yield pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(values))
+
+    return F.arrow_udf(members, "array<long>")
+
+
 def similar(words: int, percent: int):
     """Exact test of two texts."""
 
     def test(left: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         hasher, shingler = SpanHasher(), Shingler(words)
         for columns in left:
-            found = []
-            for texts in zip(*columns):
-                a, b = (shingler.sets(hasher, *next(pieces(pa.array([t.as_py()], pa.string()))))[0] for t in texts)
+            found, known = [], ("", np.zeros(0, np.uint64))
+            for right, left_text in zip(columns[1].to_pylist(), columns[0].to_pylist()):
+                if left_text != known[0]:  # pairs come sorted by their left side
+                    known = left_text, shingler.sets(hasher, *next(pieces(pa.array([left_text], pa.string()))))[0]
+                a, b = known[1], shingler.sets(hasher, *next(pieces(pa.array([right], pa.string()))))[0]
                 shared = len(np.intersect1d(a, b, assume_unique=True))
                 found.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield pa.array(found, pa.bool_())
@@ -186,14 +202,15 @@ def similar(words: int, percent: int):
     return F.arrow_udf(test, "boolean")
 
 
-def link_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def link_documents(documents: DataFrame, words: int = 5, percent: int = 80, common_from: int = 20) -> DataFrame:
     """Group ``documents`` (``doc_id``, ``text``) whose shingle sets have a Jaccard
     similarity of ``percent`` or more, directly or through others.
 
     Returns ``doc_id``, ``text_key`` (hash of id and text), ``n_shingles`` and
     ``component_id``, the smallest id of the group.  White space parts words and
     A to Z count as small letters.  Null and blank texts have no shingles and
-    stay alone.  Equal sets are one node, so copies never form pairs.
+    stay alone.  Equal sets are one node, so copies never form pairs.  Signatures
+    of more than ``common_from`` documents are left out where that loses no link.
     """
     key = F.xxhash64("doc_id", "text")
     sets = documents.select("doc_id", key.alias("text_key"), describe_sets(words)("text").alias("s"))
@@ -201,37 +218,67 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     band = F.floor(F.log("n_shingles") / math.log(Index.ratio(percent)) + 1e-9)
     sizes = sets.where("n_shingles > 0").groupBy(band.alias("band")).agg(F.count("*").alias("n"), F.max("n_shingles").alias("largest"))
     schemes = {r.band: cheapest_scheme(r.largest, percent, r.n) for r in sizes.collect()}
-    signatures = documents.select("text").mapInArrow(list_signatures(words, Index(percent, schemes)), "signature long, set_id long")
+    signatures = documents.select("text").mapInArrow(list_signatures(words, Index(percent, schemes)), "signature long, set_id long, note int")
+
+    groups = signatures.groupBy("signature").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("n"))
+    shared = signatures.join(groups.where("low < high").select("signature", "n"), "signature").distinct()
+    shared = durable(shared.withColumn("band", F.expr("note div 16")).withColumn("common", F.col("n") > common_from))
+    # A set whose common signatures are few enough to spare does without them.
+    spare = (
+        shared.where("common")
+        .groupBy("set_id", "band")
+        .agg(F.sum(F.expr("note % 4")).alias("units"), F.max(F.expr("note div 4 % 4")).alias("room"))
+        .where("units <= room")
+        .select("set_id", "band", F.lit(True).alias("common"))
+    )
+    shared = durable(shared.join(spare, ["set_id", "band", "common"], "left_anti").select("signature", "set_id", "n"))
+    nodes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n"))
 
-    groups = signatures.groupBy("signature").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last")).where("leader < last")
-    shared = durable(signatures.join(groups.drop("last"), "signature").distinct())
-    nodes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("text_key").alias("text_key"))
+    def texts_of(ids: DataFrame) -> DataFrame:
+        """(``set_id``, ``text``, ``n``) with one text for each of ``ids``."""
+        wanted = durable(ids.distinct().join(nodes, "set_id"))
+        found = documents.select(key.alias("text_key"), "text").join(wanted, "text_key").dropDuplicates(["set_id"])
+        return durable(found.select("set_id", "text", "n"))
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs (``a``, ``b``) of sets that are similar enough."""
         pairs = durable(pairs)
-        wanted = durable(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(nodes, "set_id"))
-        texts = documents.select(key.alias("text_key"), "text").join(wanted, "text_key").dropDuplicates(["set_id"])
-        texts = durable(texts.select("set_id", "text"))
+        texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("set_id")))
         left = texts.select(F.col("set_id").alias("a"), F.col("text").alias("left"))
         right = texts.select(F.col("set_id").alias("b"), F.col("text").alias("right"))
-        return durable(pairs.join(right, "b").join(left, "a").where(similar(words, percent)("left", "right")).select("a", "b"))
-
-    # Link each set with the leader it shares most with; that joins nearly all of a
-    # large group without forming its pairs.  Then test what is still apart.
-    votes = shared.where("set_id != leader").groupBy("set_id", "leader").count()
-    stars = votes.groupBy("set_id").agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
+        # Comparing is work for every core, though the pairs are few bytes.
+        spread = pairs.join(right, "b").repartition(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a")
+        return durable(spread.join(left, "a").where(similar(words, percent)("left", "right")).select("a", "b"))
+
+    # Link each set with a leader, the one among its partners that shares most with
+    # others: the least edited of a group of copies.  That joins nearly all of a
+    # large group without forming its pairs.
+    weight = shared.groupBy("set_id").agg(F.sum("n").alias("weight"))
+    leaders = shared.join(weight, "set_id").groupBy("signature").agg(F.max(F.struct("weight", "set_id")).alias("top"))
+    votes = shared.join(leaders.select("signature", F.col("top.set_id").alias("leader")), "signature").where("set_id != leader")
+    stars = votes.groupBy("set_id", "leader").count().groupBy("set_id").agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
     links = verified(stars.select(F.col("set_id").alias("a"), "b"))
     roots = connected_components(links)
+
+    # Then test what shares a signature and is still apart.
     member = shared.join(roots, F.col("set_id") == F.col("node"), "left").select(
         "signature", "set_id", F.coalesce("root", "set_id").alias("root")
     )
     mixed = member.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     member = durable(member.join(mixed.select("signature"), "signature"))
-    left = member.select("signature", F.col("set_id").alias("a"), F.col("root").alias("root_a"))
-    right = member.select("signature", F.col("set_id").alias("b"), F.col("root").alias("root_b"))
-    apart = left.join(right, "signature").where("root_a < root_b").select("a", "b").distinct()
-    roots = connected_components(links.union(verified(apart)))
+    # Members that no other set here has count against any link: similar sets a and b
+    # differ in at most (100 - percent) / (100 + percent) of their summed sizes.
+    texts = texts_of(member.select("set_id"))
+    lone = texts.select("set_id", F.explode(list_members(words)("text")).alias("member")).groupBy("member")
+    lone = lone.agg(F.min("set_id").alias("set_id"), F.count("*").alias("n")).where("n = 1").groupBy("set_id").agg(F.count("*").alias("lone"))
+    spare_room = F.col("n") * (100 - percent) - F.coalesce("lone", F.lit(0)) * (100 + percent)
+    room = durable(texts.select("set_id", "n").join(lone, "set_id", "left").select("set_id", "n", spare_room.alias("room")))
+    member = durable(member.join(room, "set_id"))
+    left, right = (member.select("signature", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "root", "n", "room")]) for x in "ab")
+    apart = left.join(right, "signature").where(
+        f"root_a < root_b and room_a + room_b >= 0 and 100 * n_a >= {percent} * n_b and 100 * n_b >= {percent} * n_a"
+    )
+    roots = connected_components(links.union(verified(apart.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct())))
 
     placed = sets.join(roots, F.col("set_id") == F.col("node"), "left").withColumn(
         "group", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id"))
