@@ -86,10 +86,10 @@ class _AnchorWalker(HTMLParser):
                 self.base_href = self._attr_dict(attrs).get("href")
 
     def handle_endtag(self, tag):
-        self._flush_text()
         if tag == "a":
+            self._flush_text()
             self._close_anchor()
-        elif self._attrs is not None and tag in self._stack:
+        elif self._attrs is not None and tag in self._stack:  # else it closes nothing and parts no text
             while self._stack:
                 if self._stack.pop() == tag:
                     break

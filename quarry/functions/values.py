@@ -40,13 +40,13 @@ def is_blank(c) -> Column:
 def parse_int32(c) -> Column:
     """An optional sign and ASCII digits that fit a 32-bit int, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("int"))
 
 
 def parse_int64(c) -> Column:
     """An optional sign and ASCII digits that fit a 64-bit int, else NULL."""
     c = _col(c)
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("bigint"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("bigint"))
 
 
 def fit_int32(c) -> Column:
@@ -61,7 +61,7 @@ def parse_date(c) -> Column:
     ``2024-1-5``, ``None``, padded values and ``2024-02-30`` give NULL.
     """
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), c.try_cast("date"))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), c.try_cast("date"))
 
 
 def utc_date(ts) -> Column:

@@ -16,13 +16,18 @@ from urllib.parse import urljoin
 import pandas as pd
 
 
+def _no_constant(name: str) -> None:
+    """``NaN`` and ``Infinity`` aren't JSON, though Python reads them."""
+    raise ValueError(name)
+
+
 def json_line_problem(line: str | None) -> str | None:
     """NULL for a line that is exactly one JSON object (white space around it
     allowed), else ``blank``, ``not_object`` or ``invalid``."""
     if line is None or not line.strip():
         return "blank"
     try:
-        obj = json.loads(line)
+        obj = json.loads(line, parse_constant=_no_constant)
     except (ValueError, RecursionError):
         return "invalid"
     return None if isinstance(obj, dict) else "not_object"

@@ -73,11 +73,11 @@ def decide(urls: DataFrame, rules: DataFrame, robots: DataFrame, agent: str = "*
     4xx status is fully allowed; a 5xx status disallows everything.
     """
     agent = agent.lower()
-    r = rules.where((F.col("path") != "") & F.col("agent").isin(agent, "*"))
+    r = rules.where(F.col("agent").isin(agent, "*"))
     has_own = r.where(F.col("agent") == agent).select("host").distinct().withColumn("own", F.lit(True))
     r = r.join(has_own, "host", "left")
     r = r.where(F.when(F.col("own"), F.col("agent") == agent).otherwise(F.col("agent") == "*"))
-    r = r.select("host", "rule", "path", rule_regex(F.col("path")).alias("rx"), F.length("path").alias("plen"))
+    r = r.where("path != ''").select("host", "rule", "path", rule_regex(F.col("path")).alias("rx"), F.length("path").alias("plen"))
     u = urls.withColumn("_pq", path_and_query(F.col("absolute_url")))
     m = u.join(r, "host", "left")
     hit = F.col("rx").isNotNull() & F.expr("_pq rlike rx")

@@ -9,7 +9,8 @@ from quarry.workspace import new_workspace
 
 
 def _stream(spark: SparkSession, root: str) -> DataFrame:
-    return read_item_stream(spark, root, "item_events.parquet")
+    # As a pattern, the path may name one file or a folder of part files.
+    return read_item_stream(spark, f"{root.rstrip('/')}/item_events.parque[t]")
 
 
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
