@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -160,12 +160,14 @@ def describe_sets(words: int):
 
 def list_signatures(words: int, index: Index):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, shingler = SpanHasher(), Shingler(words)
+        hasher, shingler, seen = SpanHasher(), Shingler(words), set()
         for batch in batches:
             for data, offsets in pieces(batch["text"]):
                 members, bounds = shingler.sets(hasher, data, offsets)
                 signature, row, note = index.signatures(members, bounds)
-                columns = signature.view(np.int64), fingerprints(members, bounds)[row], note.astype(np.int32)
+                prints = fingerprints(members, bounds)
+                new = np.array([p not in seen and not seen.add(p) for p in prints.tolist()], bool)[row]  # copies say nothing new
+                columns = signature.view(np.int64)[new], prints[row][new], note.astype(np.int32)[new]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["signature", "set_id", "note"])
 
     return emit
@@ -220,8 +222,9 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80, comm
     schemes = {r.band: cheapest_scheme(r.largest, percent, r.n) for r in sizes.collect()}
     signatures = documents.select("text").mapInArrow(list_signatures(words, Index(percent, schemes)), "signature long, set_id long, note int")
 
-    groups = signatures.groupBy("signature").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"), F.count("*").alias("n"))
-    shared = signatures.join(groups.where("low < high").select("signature", "n"), "signature").distinct()
+    group = Window.partitionBy("signature")
+    shared = signatures.select("*", F.min("set_id").over(group).alias("low"), F.max("set_id").over(group).alias("high"), F.count("*").over(group).alias("n"))
+    shared = shared.where("low < high").drop("low", "high").distinct()
     shared = durable(shared.withColumn("band", F.expr("note div 16")).withColumn("common", F.col("n") > common_from))
     # A set whose common signatures are few enough to spare does without them.
     spare = (
@@ -250,30 +253,35 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80, comm
         spread = pairs.join(right, "b").repartition(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a")
         return durable(spread.join(left, "a").where(similar(words, percent)("left", "right")).select("a", "b"))
 
-    # Link each set with a leader, the one among its partners that shares most with
-    # others: the least edited of a group of copies.  That joins nearly all of a
-    # large group without forming its pairs.
-    weight = shared.groupBy("set_id").agg(F.sum("n").alias("weight"))
-    leaders = shared.join(weight, "set_id").groupBy("signature").agg(F.max(F.struct("weight", "set_id")).alias("top"))
-    votes = shared.join(leaders.select("signature", F.col("top.set_id").alias("leader")), "signature").where("set_id != leader")
-    stars = votes.groupBy("set_id", "leader").count().groupBy("set_id").agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
-    links = verified(stars.select(F.col("set_id").alias("a"), "b"))
-    roots = connected_components(links)
-
-    # Then test what shares a signature and is still apart.
-    member = shared.join(roots, F.col("set_id") == F.col("node"), "left").select(
-        "signature", "set_id", F.coalesce("root", "set_id").alias("root")
-    )
-    mixed = member.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    member = durable(member.join(mixed.select("signature"), "signature"))
     # Members that no other set here has count against any link: similar sets a and b
     # differ in at most (100 - percent) / (100 + percent) of their summed sizes.
-    texts = texts_of(member.select("set_id"))
+    texts = texts_of(shared.select("set_id"))
     lone = texts.select("set_id", F.explode(list_members(words)("text")).alias("member")).groupBy("member")
     lone = lone.agg(F.min("set_id").alias("set_id"), F.count("*").alias("n")).where("n = 1").groupBy("set_id").agg(F.count("*").alias("lone"))
-    spare_room = F.col("n") * (100 - percent) - F.coalesce("lone", F.lit(0)) * (100 + percent)
-    room = durable(texts.select("set_id", "n").join(lone, "set_id", "left").select("set_id", "n", spare_room.alias("room")))
-    member = durable(member.join(room, "set_id"))
+    room = F.col("n") * (100 - percent) - F.coalesce("lone", F.lit(0)) * (100 + percent)
+    room = texts.select("set_id", "n").join(lone, "set_id", "left").select("set_id", "n", room.alias("room"))
+    shared = durable(shared.select("signature", "set_id").join(room, "set_id"))
+
+    # Link each set with a leader, the least edited of those it shares a signature
+    # with, and what that leaves apart with a second one.  That joins nearly all of a
+    # large group without forming its pairs.
+    member, rest = shared.withColumn("root", F.col("set_id")), shared.withColumn("root", F.col("set_id"))
+    links = None
+    for _ in range(2):
+        top = rest.groupBy("signature").agg(F.max(F.struct("room", "set_id", "root")).alias("top"))
+        votes = rest.join(top, "signature").where("root != top.root and room + top.room >= 0")
+        votes = votes.groupBy(F.col("set_id").alias("a"), F.col("top.set_id").alias("b")).count()
+        found = verified(votes.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
+        links = found if links is None else links.union(found)
+        roots = connected_components(links)
+        member = durable(
+            shared.join(roots, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id")).drop("node")
+        )
+        top = member.groupBy("signature").agg(F.max(F.struct("room", "set_id", "root")).alias("top"))
+        rest = durable(member.join(top, "signature").where("root != top.root").drop("top"))
+
+    # Then test what shares a signature and is still apart.
+    member = durable(member.join(rest.select("signature").distinct(), "signature"))
     left, right = (member.select("signature", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "root", "n", "room")]) for x in "ab")
     apart = left.join(right, "signature").where(
         f"root_a < root_b and room_a + room_b >= 0 and 100 * n_a >= {percent} * n_b and 100 * n_b >= {percent} * n_a"
