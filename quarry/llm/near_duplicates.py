@@ -144,18 +144,36 @@ def fingerprints(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(sums_by(row, mix(members + np.uint64(5)), len(bounds) - 1)).view(np.int64)
 
 
+#: Long columns of a parity sketch.
+SKETCH = [f"k{i}" for i in range(12)]
+
+
+def parities(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A row of bits for each set: a bit tells if an odd number of members falls on it.
+
+    A member that only one of two sets has turns one bit, so the sets differ in at
+    least as many members as their sketches in bits.
+    """
+    rows, bits = len(bounds) - 1, 64 * len(SKETCH)
+    slot = np.repeat(np.arange(rows), np.diff(bounds)) * bits + (mix(members + np.uint64(9)) % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(slot, minlength=rows * bits).reshape(rows, bits) & 1
+    return np.packbits(odd.astype(np.uint8), axis=1).view(np.int64)
+
+
 def describe_sets(words: int):
     def describe(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher, shingler = SpanHasher(), Shingler(words)
         for text in texts:
-            prints, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            prints, sizes, sketches = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros((0, len(SKETCH)), np.int64)]
             for data, offsets in pieces(text):
                 members, bounds = shingler.sets(hasher, data, offsets)
                 prints.append(fingerprints(members, bounds))
                 sizes.append(np.diff(bounds))
-            yield pa.StructArray.from_arrays([pa.array(np.concatenate(x), pa.int64()) for x in (prints, sizes)], ["set_id", "n"])
+                sketches.append(parities(members, bounds))
+            columns = np.concatenate(prints), np.concatenate(sizes), *np.concatenate(sketches).T
+            yield pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in columns], ["set_id", "n", *SKETCH])
 
-    return F.arrow_udf(describe, "struct<set_id:long,n:long>")
+    return F.arrow_udf(describe, f"struct<set_id:long,n:long,{','.join(f'{k}:long' for k in SKETCH)}>")
 
 
 def list_signatures(words: int, index: Index):
@@ -185,23 +203,15 @@ def list_members(words: int):
     return F.arrow_udf(members, "array<long>")
 
 
-def similar(words: int, percent: int):
-    """Exact test of two texts."""
+def may_match(a: str, b: str, percent: int) -> str:
+    """SQL condition on the columns ``a`` and ``b`` (patterns) that every similar pair meets."""
+    apart = " + ".join(f"bit_count({a.format(k)} ^ {b.format(k)})" for k in SKETCH)
+    n, m = a.format("n"), b.format("n")
+    return f"100 * {n} >= {percent} * {m} and 100 * {m} >= {percent} * {n} and ({apart}) * {100 + percent} <= {100 - percent} * ({n} + {m})"
 
-    def test(left: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        hasher, shingler = SpanHasher(), Shingler(words)
-        for columns in left:
-            found, known = [], ("", np.zeros(0, np.uint64))
-            for right, left_text in zip(columns[1].to_pylist(), columns[0].to_pylist()):
-                if left_text != known[0]:  # pairs come sorted by their left side
-                    known = left_text, shingler.sets(hasher, *next(pieces(pa.array([left_text], pa.string()))))[0]
-                a, b = known[1], shingler.sets(hasher, *next(pieces(pa.array([right], pa.string()))))[0]
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                found.append(100 * shared >= percent * (len(a) + len(b) - shared))
-            yield pa.array(found, pa.bool_())
 
-    test.__annotations__ = {"left": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
-    return F.arrow_udf(test, "boolean")
+#: Up to so many rows of two keys and a size (64 MB) are sent to every executor.
+BROADCAST_ROWS = 2_000_000
 
 
 def link_documents(documents: DataFrame, words: int = 5, percent: int = 80, common_from: int = 20) -> DataFrame:
@@ -216,7 +226,7 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80, comm
     """
     key = F.xxhash64("doc_id", "text")
     sets = documents.select("doc_id", key.alias("text_key"), describe_sets(words)("text").alias("s"))
-    sets = durable(sets.select("doc_id", "text_key", "s.set_id", F.col("s.n").alias("n_shingles")))
+    sets = durable(sets.select("doc_id", "text_key", "s.set_id", F.col("s.n").alias("n_shingles"), *[f"s.{k}" for k in SKETCH]))
     band = F.floor(F.log("n_shingles") / math.log(Index.ratio(percent)) + 1e-9)
     sizes = sets.where("n_shingles > 0").groupBy(band.alias("band")).agg(F.count("*").alias("n"), F.max("n_shingles").alias("largest"))
     schemes = {r.band: cheapest_scheme(r.largest, percent, r.n) for r in sizes.collect()}
@@ -235,41 +245,33 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80, comm
         .select("set_id", "band", F.lit(True).alias("common"))
     )
     shared = durable(shared.join(spare, ["set_id", "band", "common"], "left_anti").select("signature", "set_id", "n"))
-    nodes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n"))
-
-    def texts_of(ids: DataFrame) -> DataFrame:
-        """(``set_id``, ``text``, ``n``) with one text for each of ``ids``."""
-        wanted = durable(ids.distinct().join(nodes, "set_id"))
-        found = documents.select(key.alias("text_key"), "text").join(wanted, "text_key").dropDuplicates(["set_id"])
-        return durable(found.select("set_id", "text", "n"))
+    nodes = sets.where("n_shingles > 0").groupBy("set_id")
+    nodes = nodes.agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n"), *[F.first(k).alias(k) for k in SKETCH])
 
     def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs (``a``, ``b``) of sets that are similar enough."""
+        """The pairs (``a``, ``b``) of sets that are similar enough, tested on their members."""
         pairs = durable(pairs)
-        texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("set_id")))
-        left = texts.select(F.col("set_id").alias("a"), F.col("text").alias("left"))
-        right = texts.select(F.col("set_id").alias("b"), F.col("text").alias("right"))
-        # Comparing is work for every core, though the pairs are few bytes.
-        spread = pairs.join(right, "b").repartition(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), "a")
-        return durable(spread.join(left, "a").where(similar(words, percent)("left", "right")).select("a", "b"))
-
-    # Members that no other set here has count against any link: similar sets a and b
-    # differ in at most (100 - percent) / (100 + percent) of their summed sizes.
-    texts = texts_of(shared.select("set_id"))
-    lone = texts.select("set_id", F.explode(list_members(words)("text")).alias("member")).groupBy("member")
-    lone = lone.agg(F.min("set_id").alias("set_id"), F.count("*").alias("n")).where("n = 1").groupBy("set_id").agg(F.count("*").alias("lone"))
-    room = F.col("n") * (100 - percent) - F.coalesce("lone", F.lit(0)) * (100 + percent)
-    room = texts.select("set_id", "n").join(lone, "set_id", "left").select("set_id", "n", room.alias("room"))
-    shared = durable(shared.select("signature", "set_id").join(room, "set_id"))
+        wanted = durable(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(nodes.select("set_id", "text_key", "n"), "set_id"))
+        few = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
+        held = documents.select(key.alias("text_key"), "text").join(few, "text_key")
+        held = durable(held.select("set_id", "n", list_members(words)("text").alias("members")).dropDuplicates(["set_id"]))
+        left, right = (held.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("members").alias(f"members_{x}")) for x in "ab")
+        both = F.size(F.array_intersect("members_a", "members_b"))
+        tested = pairs.join(right, "b").join(left, "a").where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both))
+        return durable(tested.select("a", "b"))
+
+    # The more partners a set meets over all its signatures, the less it was edited.
+    met = shared.groupBy("set_id").agg(F.sum("n").alias("met"))
+    shared = durable(shared.select("signature", "set_id").join(met, "set_id").join(nodes.drop("text_key"), "set_id"))
 
     # Link each set with a leader, the least edited of those it shares a signature
     # with, and what that leaves apart with a second one.  That joins nearly all of a
     # large group without forming its pairs.
+    leader = F.max(F.struct("met", "set_id", "root", "n", *SKETCH)).alias("top")
     member, rest = shared.withColumn("root", F.col("set_id")), shared.withColumn("root", F.col("set_id"))
     links = None
     for _ in range(2):
-        top = rest.groupBy("signature").agg(F.max(F.struct("room", "set_id", "root")).alias("top"))
-        votes = rest.join(top, "signature").where("root != top.root and room + top.room >= 0")
+        votes = rest.join(rest.groupBy("signature").agg(leader), "signature").where("root != top.root").where(may_match("{}", "top.{}", percent))
         votes = votes.groupBy(F.col("set_id").alias("a"), F.col("top.set_id").alias("b")).count()
         found = verified(votes.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
         links = found if links is None else links.union(found)
@@ -277,15 +279,12 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80, comm
         member = durable(
             shared.join(roots, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id")).drop("node")
         )
-        top = member.groupBy("signature").agg(F.max(F.struct("room", "set_id", "root")).alias("top"))
-        rest = durable(member.join(top, "signature").where("root != top.root").drop("top"))
+        rest = member.join(member.groupBy("signature").agg(leader), "signature").where("root != top.root").drop("top")
 
     # Then test what shares a signature and is still apart.
-    member = durable(member.join(rest.select("signature").distinct(), "signature"))
-    left, right = (member.select("signature", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "root", "n", "room")]) for x in "ab")
-    apart = left.join(right, "signature").where(
-        f"root_a < root_b and room_a + room_b >= 0 and 100 * n_a >= {percent} * n_b and 100 * n_b >= {percent} * n_a"
-    )
+    member = member.join(rest.select("signature").distinct(), "signature")
+    left, right = (member.select("signature", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "root", "n", *SKETCH)]) for x in "ab")
+    apart = left.join(right, "signature").where("root_a < root_b").where(may_match("{}_a", "{}_b", percent))
     roots = connected_components(links.union(verified(apart.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct())))
 
     placed = sets.join(roots, F.col("set_id") == F.col("node"), "left").withColumn(
