@@ -9,7 +9,7 @@ from quarry.operators.history import merge_latest, title_versions
 from quarry.plans.items import new_question_records, question_records
 from quarry.sinks.warehouse import Warehouse, check_day
 from quarry.sources.specs import TableSpec
-from quarry.workspace import new_workspace
+from quarry.workspace import new_workspace, stored_versions
 
 # New questions are kept whole, so text and link have no width limit here.
 NEW_QUESTIONS = TableSpec("new_questions", (("id", "int", None), ("text", "string", None), ("link", "string", None)))
@@ -20,22 +20,23 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 
 class StateTable:
-    """A Parquet current-state table that is rewritten as a new version on each merge."""
+    """A Parquet current-state table that is rewritten as a new version on each merge.
+
+    The last complete version under ``location`` is the state, so a later job
+    goes on where an earlier one stopped.  One job at a time may merge.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
-        self.version = 0
 
     def current(self) -> DataFrame | None:
-        if self.version == 0:
-            return None
-        return self.spark.read.parquet(f"{self.location}/v{self.version}")
+        version, _ = stored_versions(self.spark, self.location)
+        return self.spark.read.parquet(f"{self.location}/v{version}") if version else None
 
     def merge(self, records: DataFrame) -> DataFrame:
         new = merge_latest(self.current(), records)
-        self.version += 1
-        path = f"{self.location}/v{self.version}"
+        path = f"{self.location}/v{stored_versions(self.spark, self.location)[1] + 1}"
         new.write.parquet(path)
         return self.spark.read.parquet(path)
 
@@ -60,16 +61,17 @@ class TitleHistory:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
-        self.version = 0
 
-    def _path(self, what: str, version: int) -> str:
-        return f"{self.location}/v{version}/{what}"
+    def _read(self, what: str) -> DataFrame | None:
+        # The history is written last, so it tells which versions are complete.
+        version, _ = stored_versions(self.spark, self.location, "history")
+        return self.spark.read.parquet(f"{self.location}/v{version}/{what}") if version else None
 
     def records(self) -> DataFrame | None:
-        return self.spark.read.parquet(self._path("records", self.version)) if self.version else None
+        return self._read("records")
 
     def history(self) -> DataFrame | None:
-        return self.spark.read.parquet(self._path("history", self.version)) if self.version else None
+        return self._read("history")
 
     def merge(self, new: DataFrame) -> DataFrame:
         """Merge records (event_id, qid, day, emitted_at, text) and return the new history."""
@@ -77,14 +79,15 @@ class TitleHistory:
         old = self.records()
         touched = new.select("qid").distinct()
         merged = (new if old is None else old.unionByName(new)).dropDuplicates(["event_id"])
+        path = f"{self.location}/v{stored_versions(self.spark, self.location)[1] + 1}"
+        merged.write.parquet(f"{path}/records")
+        merged = self.spark.read.parquet(f"{path}/records")
         versions = title_versions(merged.join(touched, "qid", "left_semi"))
         prev = self.history()
         if prev is not None:
             kept = prev.join(touched.withColumnRenamed("qid", "id"), "id", "left_anti")
             versions = kept.unionByName(versions)
-        self.version += 1
-        merged.write.parquet(self._path("records", self.version))
-        versions.write.parquet(self._path("history", self.version))
+        versions.write.parquet(f"{path}/history")
         return self.history()
 
 

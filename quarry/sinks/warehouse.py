@@ -215,7 +215,9 @@ class Warehouse:
             .partitionBy(PARTITION_COLUMN)
             .parquet(loc)
         )
-        self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+        written = " ".join(f"PARTITION ({PARTITION_COLUMN} = DATE'{d}')" for d in ds if d in present)
+        if written:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {written}")
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
         for d in ds:
             if d not in present:

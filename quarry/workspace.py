@@ -35,6 +35,20 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/quarry/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_versions(spark: SparkSession, location: str, table: str = "") -> tuple[int, int]:
+    """The last version ``v<n>`` under ``location`` whose ``table`` was written to
+    the end, and the last one begun; 0 if there is none."""
+    files = spark._jvm.org.apache.hadoop.fs
+
+    def last(pattern: str, level: int) -> int:
+        path = files.Path(f"{location}/{pattern}")
+        found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+        return max((int(f.getPath().toString().split("/")[-level][1:]) for f in found), default=0)
+
+    done = f"v[0-9]*/{table}/_SUCCESS" if table else "v[0-9]*/_SUCCESS"
+    return last(done, 3 if table else 2), last("v[0-9]*", 1)
+
+
 def durable(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in a fresh folder under the
     checkpoint directory and read it back.

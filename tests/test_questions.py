@@ -120,3 +120,24 @@ def test_new_questions_keep_long_titles(spark):
     w.append_partition(rows, "new_questions", "2024-01-02")
     got = w.scan("new_questions", "2024-01-02").first()
     assert len(got.text) == 5000 and len(got.link) == 2013
+
+
+def test_state_goes_on_in_a_new_job(spark, tmp_path):
+    from quarry.plans.questions import StateTable, TitleHistory
+
+    days = [dt.date(2024, 1, 1), dt.date(2024, 1, 2)]
+    rows = [(1, 7, "A", "/a", days[0], T0), (2, 8, "x", "/x", days[0], T0), (3, 7, "B", "/b", days[1], T0)]
+    recs = _recs(spark, rows)
+    for day in (*days, days[1]):  # a new object each time; the last day runs twice
+        part = recs.where(recs.day == day)
+        state = StateTable(spark, f"{tmp_path}/state").merge(part)
+        history = TitleHistory(spark, f"{tmp_path}/history").merge(part)
+    assert sorted((r.id, r.text, r.first_ds, r.last_ds) for r in state.collect()) == [
+        (7, "B", days[0], days[1]),
+        (8, "x", days[0], days[0]),
+    ]
+    assert sorted(tuple(r) for r in history.collect()) == [
+        (7, 1, "A", days[0], days[1], False),
+        (7, 2, "B", days[1], None, True),
+        (8, 1, "x", days[0], None, True),
+    ]
