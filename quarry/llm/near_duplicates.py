@@ -8,6 +8,10 @@ neighbours.  Agreeing pairs are then verified exactly on the texts.
 Sets are grouped into size bands.  A scheme, one for each band, covers the pairs
 whose larger set lies in it.  Its cheapest split into plain segments and
 segments with neighbours depends on how many documents the band has.
+
+The universe of a band of long sets is first cut into slices of some hundred members.
+Similar sets differ in one of them by no more than their average, so each slice has
+segments for that many differences only, and a sketch of fixed size that screens pairs.
 """
 
 from __future__ import annotations
@@ -63,79 +67,106 @@ def sums_by(slot: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 @dataclass
 class Scheme:
-    """``near`` segments with one-deletion neighbours, which count double, then
-    ``plain`` ones.  Similar sets agree in more than ``SLACK`` of them, so a set may
-    spare that many matches: those on empty segments, then those on common ones."""
+    """In each of ``slices`` slices ``near`` segments with one-deletion neighbours, which
+    count double, then ``plain`` ones.  Similar sets agree in more than ``SLACK`` of them
+    in some slice, so a set may spare that many matches in each: those on empty segments,
+    then those on common ones."""
 
     near: int
     plain: int
+    slices: int = 1
 
 
 SLACK = 3
+#: Members of a slice at most, on average.
+SLICE = 700
 
 
-def cheapest_scheme(largest: int, percent: int, documents: int, overlap: float = 0.1) -> Scheme | None:
+def cheapest_scheme(largest: int, percent: int, documents: int, slices: int = 1, overlap: float = 0.1) -> Scheme | None:
     """The split with the fewest signatures plus expected false partners.
 
     Sets up to size ``largest`` that reach the similarity differ in at most
     ``apart`` members; if that is 0 only equal sets do, which need no index.
     ``overlap`` is the assumed chance that two documents of a band share a member.
     """
-    apart = 2 * (100 - percent) * largest // (100 + percent)
-    best = None
-    for near in range((min(apart, 8) + 1 + SLACK) // 2 + 1) if apart else ():
+    most = 2 * (100 - percent) * largest // (100 + percent)
+    apart, best = most // slices, None
+    for near in range((min(apart, 8) + 1 + SLACK) // 2 + 1) if most else ():
         plain = max(0, apart + 1 + SLACK - 2 * near)
-        size = largest / (near + plain)
+        size = largest / slices / (near + plain)
         rows = plain + near * (1 + size)
         partners = documents * (plain * overlap**size + near * (1 + size) * overlap ** max(0, size - 1))
         if best is None or rows + partners < best[0]:
-            best = (rows + partners, Scheme(near, plain))
+            best = (rows + partners, Scheme(near, plain, slices))
     return best and best[1]
 
 
+def slice_of(members: np.ndarray, slices: int) -> np.ndarray:
+    return (mix(members + np.uint64(33)) % np.uint64(slices)).astype(np.int64)
+
+
 @dataclass
-class Index:
+class Bands:
+    """Size bands, so wide that a partner lies in the same band or the next."""
+
     percent: int
-    schemes: dict[int, Scheme | None]
 
-    @staticmethod
-    def ratio(percent: int) -> float:
-        """Bands are so wide that a partner lies in the same band or the next."""
-        return max(1.4, 100 / percent + 1e-9)
+    @property
+    def ratio(self) -> float:
+        return max(1.4, 100 / self.percent + 1e-9)
 
-    def signatures(self, members: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(signatures, rows, notes) of all sets, under the scheme of their band and,
-        if larger partners may lie there, of the next.  A note packs the band, how
-        many matches the set may still spare, and how many this one counts for."""
-        sizes, found = np.diff(bounds), [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
-        band = np.floor(np.log(np.maximum(sizes, 1)) / math.log(self.ratio(self.percent)) + 1e-9).astype(int)
-        top = np.floor(np.log(np.maximum(sizes * 100 / self.percent, 1)) / math.log(self.ratio(self.percent)) + 1e-9).astype(int)
+    def slices(self, band: int) -> int:
+        return math.ceil(self.ratio ** (band + 1) / SLICE)
+
+    def split(self, members: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """(band, sets, members, set of each member) for all bands where a set may be half of
+        a similar pair: its own and, if larger partners may lie there, the next."""
+        sizes = np.diff(bounds)
+        band, top = (np.floor(np.log(np.maximum(n, 1)) / math.log(self.ratio) + 1e-9).astype(int) for n in (sizes, sizes * 100 / self.percent))
         row = np.repeat(np.arange(len(sizes)), sizes)
-        for number in np.unique(np.concatenate([band, top])):
-            scheme = self.schemes.get(int(number))
+        for number in np.unique(np.concatenate([band, top])).tolist():
             own = (sizes > 0) & ((band == number) | (top == number))
-            if scheme and own.any():
-                rank = np.cumsum(own) - 1
-                inside = own[row]
-                signature, at, note = self.of_scheme(members[inside], rank[row[inside]], int(own.sum()), scheme)
-                found.append((mix(signature + np.uint64(number)), np.flatnonzero(own)[at], note + 16 * number))
+            inside = own[row]
+            yield number, np.flatnonzero(own), members[inside], (np.cumsum(own) - 1)[row[inside]]
+
+
+def part(band: int, slices: np.ndarray) -> np.ndarray:
+    """One number for a band and a slice of it."""
+    return slices * 64 + band
+
+
+@dataclass
+class Index:
+    bands: Bands
+    schemes: dict[int, Scheme | None]
+
+    def signatures(self, members: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(signatures, rows, notes) of all sets.  A note packs the part, how many
+        matches the set may still spare there, and how many this one counts for."""
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for band, sets, own, row in self.bands.split(members, bounds):
+            scheme = self.schemes.get(band)
+            if scheme and len(sets):
+                signature, at, at_slice, note = self.of_scheme(own, row, len(sets), scheme)
+                found.append((mix(signature + np.uint64(band)), sets[at], note + 16 * part(band, at_slice)))
         return tuple(map(np.concatenate, zip(*found)))
 
     @staticmethod
-    def of_scheme(members: np.ndarray, row: np.ndarray, rows: int, scheme: Scheme) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def of_scheme(members: np.ndarray, row: np.ndarray, rows: int, scheme: Scheme) -> tuple[np.ndarray, ...]:
         width = scheme.near + scheme.plain
         segment = (mix(members + np.uint64(77)) % np.uint64(width)).astype(np.int64)
-        slot, size = row * width + segment, rows * width
+        slot, size = (row * scheme.slices + slice_of(members, scheme.slices)) * width + segment, rows * scheme.slices * width
         sums, count = sums_by(slot, members, size), np.bincount(slot, minlength=size)
         near = np.arange(size) % width < scheme.near
-        salt = mix((np.arange(size) % width).astype(np.uint64))
-        bare = np.where(near, 2 * (count <= 1), count == 0).reshape(rows, width).sum(axis=1)
+        salt = mix((np.arange(size) % (width * scheme.slices)).astype(np.uint64))
+        bare = np.where(near, 2 * (count <= 1), count == 0).reshape(-1, width).sum(axis=1)
         spared = np.repeat(bare <= SLACK, width)
         own = np.flatnonzero((count > 0) | ~spared)
         less = np.flatnonzero(near[slot] & ((count[slot] > 1) | ~spared[slot]))
         signature = np.concatenate([sums[own] ^ salt[own], (sums[slot[less]] - members[less]) ^ salt[slot[less]]])
         at = np.concatenate([own, slot[less]])
-        return signature, at // width, np.maximum(0, SLACK - bare)[at // width] * 4 + 1 + near[at]
+        room = np.maximum(0, SLACK - bare)[at // width]
+        return signature, at // width // scheme.slices, at // width % scheme.slices, room * 4 + 1 + near[at]
 
 
 def fingerprints(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -148,32 +179,49 @@ def fingerprints(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 SKETCH = [f"k{i}" for i in range(12)]
 
 
-def parities(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """A row of bits for each set: a bit tells if an odd number of members falls on it.
+def parities(members: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
+    """A row of bits for each group of members: a bit tells if an odd number of them falls on it.
 
-    A member that only one of two sets has turns one bit, so the sets differ in at
+    A member that only one of two groups has turns one bit, so the groups differ in at
     least as many members as their sketches in bits.
     """
-    rows, bits = len(bounds) - 1, 64 * len(SKETCH)
-    slot = np.repeat(np.arange(rows), np.diff(bounds)) * bits + (mix(members + np.uint64(9)) % np.uint64(bits)).astype(np.int64)
+    bits = 64 * len(SKETCH)
+    slot = row * bits + (mix(members + np.uint64(9)) % np.uint64(bits)).astype(np.int64)
     odd = np.bincount(slot, minlength=rows * bits).reshape(rows, bits) & 1
     return np.packbits(odd.astype(np.uint8), axis=1).view(np.int64)
 
 
-def describe_sets(words: int):
+def sketches(bands: Bands, members: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(rows, counts): part, slices of its band, and parity sketch, for every set one after the other."""
+    at, found = [np.zeros(0, np.int64)], [np.zeros((0, 2 + len(SKETCH)), np.int64)]
+    for band, sets, own, row in bands.split(members, bounds):
+        slices = bands.slices(band)
+        number = np.tile(np.arange(slices), len(sets))
+        bits = parities(own, row * slices + slice_of(own, slices), len(number))
+        found.append(np.column_stack([part(band, number), np.full(len(number), slices), bits]))
+        at.append(np.repeat(sets, slices))
+    place = np.concatenate(at)
+    return np.concatenate(found)[np.argsort(place, kind="stable")], np.bincount(place, minlength=len(bounds) - 1)
+
+
+def describe_sets(words: int, bands: Bands):
+    names = ["part", "slices", *SKETCH]
+
     def describe(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher, shingler = SpanHasher(), Shingler(words)
         for text in texts:
-            prints, sizes, sketches = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros((0, len(SKETCH)), np.int64)]
+            prints, sizes, rows, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros((0, len(names)), np.int64)], [np.zeros(1, np.int64)]
             for data, offsets in pieces(text):
                 members, bounds = shingler.sets(hasher, data, offsets)
                 prints.append(fingerprints(members, bounds))
                 sizes.append(np.diff(bounds))
-                sketches.append(parities(members, bounds))
-            columns = np.concatenate(prints), np.concatenate(sizes), *np.concatenate(sketches).T
-            yield pa.StructArray.from_arrays([pa.array(x, pa.int64()) for x in columns], ["set_id", "n", *SKETCH])
+                for kept, new in zip((rows, counts), sketches(bands, members, bounds)):
+                    kept.append(new)
+            values = pa.StructArray.from_arrays([pa.array(x) for x in np.concatenate(rows).T], names)
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)), pa.int32()), values)
+            yield pa.StructArray.from_arrays([pa.array(np.concatenate(prints)), pa.array(np.concatenate(sizes)), lists], ["set_id", "n", "sketches"])
 
-    return F.arrow_udf(describe, f"struct<set_id:long,n:long,{','.join(f'{k}:long' for k in SKETCH)}>")
+    return F.arrow_udf(describe, f"struct<set_id:long,n:long,sketches:array<struct<{','.join(f'{k}:long' for k in names)}>>>")
 
 
 def list_signatures(words: int, index: Index):
@@ -204,10 +252,11 @@ def list_members(words: int):
 
 
 def may_match(a: str, b: str, percent: int) -> str:
-    """SQL condition on the columns ``a`` and ``b`` (patterns) that every similar pair meets."""
+    """SQL condition on the columns ``a`` and ``b`` (patterns) that every similar pair meets in some slice."""
     apart = " + ".join(f"bit_count({a.format(k)} ^ {b.format(k)})" for k in SKETCH)
     n, m = a.format("n"), b.format("n")
-    return f"100 * {n} >= {percent} * {m} and 100 * {m} >= {percent} * {n} and ({apart}) * {100 + percent} <= {100 - percent} * ({n} + {m})"
+    few = f"({apart}) * {a.format('slices')} * {100 + percent} <= {100 - percent} * ({n} + {m})"
+    return f"100 * {n} >= {percent} * {m} and 100 * {m} >= {percent} * {n} and {few}"
 
 
 #: Up to so many rows of two keys and a size (64 MB) are sent to every executor.
@@ -224,29 +273,30 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80, comm
     stay alone.  Equal sets are one node, so copies never form pairs.  Signatures
     of more than ``common_from`` documents are left out where that loses no link.
     """
-    key = F.xxhash64("doc_id", "text")
-    sets = documents.select("doc_id", key.alias("text_key"), describe_sets(words)("text").alias("s"))
-    sets = durable(sets.select("doc_id", "text_key", "s.set_id", F.col("s.n").alias("n_shingles"), *[f"s.{k}" for k in SKETCH]))
-    band = F.floor(F.log("n_shingles") / math.log(Index.ratio(percent)) + 1e-9)
+    key, bands = F.xxhash64("doc_id", "text"), Bands(percent)
+    sets = documents.select("doc_id", key.alias("text_key"), describe_sets(words, bands)("text").alias("s"))
+    sets = durable(sets.select("doc_id", "text_key", "s.set_id", F.col("s.n").alias("n_shingles"), "s.sketches"))
+    band = F.floor(F.log("n_shingles") / math.log(bands.ratio) + 1e-9)
     sizes = sets.where("n_shingles > 0").groupBy(band.alias("band")).agg(F.count("*").alias("n"), F.max("n_shingles").alias("largest"))
-    schemes = {r.band: cheapest_scheme(r.largest, percent, r.n) for r in sizes.collect()}
-    signatures = documents.select("text").mapInArrow(list_signatures(words, Index(percent, schemes)), "signature long, set_id long, note int")
+    schemes = {r.band: cheapest_scheme(r.largest, percent, r.n, bands.slices(r.band)) for r in sizes.collect()}
+    signatures = documents.select("text").mapInArrow(list_signatures(words, Index(bands, schemes)), "signature long, set_id long, note int")
 
     group = Window.partitionBy("signature")
     shared = signatures.select("*", F.min("set_id").over(group).alias("low"), F.max("set_id").over(group).alias("high"), F.count("*").over(group).alias("n"))
     shared = shared.where("low < high").drop("low", "high").distinct()
-    shared = durable(shared.withColumn("band", F.expr("note div 16")).withColumn("common", F.col("n") > common_from))
+    shared = durable(shared.withColumn("part", F.expr("note div 16")).withColumn("common", F.col("n") > common_from))
     # A set whose common signatures are few enough to spare does without them.
     spare = (
         shared.where("common")
-        .groupBy("set_id", "band")
+        .groupBy("set_id", "part")
         .agg(F.sum(F.expr("note % 4")).alias("units"), F.max(F.expr("note div 4 % 4")).alias("room"))
         .where("units <= room")
-        .select("set_id", "band", F.lit(True).alias("common"))
+        .select("set_id", "part", F.lit(True).alias("common"))
     )
-    shared = durable(shared.join(spare, ["set_id", "band", "common"], "left_anti").select("signature", "set_id", "n"))
-    nodes = sets.where("n_shingles > 0").groupBy("set_id")
-    nodes = nodes.agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n"), *[F.first(k).alias(k) for k in SKETCH])
+    shared = durable(shared.join(spare, ["set_id", "part", "common"], "left_anti").select("signature", "set_id", "part", F.col("n").alias("holders")))
+    nodes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n"))
+    marks = sets.select("set_id", F.col("n_shingles").alias("n"), F.inline("sketches")).groupBy("set_id", "part")
+    marks = marks.agg(*[F.first(c).alias(c) for c in ("n", "slices", *SKETCH)])
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs (``a``, ``b``) of sets that are similar enough, tested on their members."""
@@ -261,8 +311,8 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80, comm
         return durable(tested.select("a", "b"))
 
     # The more partners a set meets over all its signatures, the less it was edited.
-    met = shared.groupBy("set_id").agg(F.sum("n").alias("met"))
-    shared = durable(shared.select("signature", "set_id").join(met, "set_id").join(nodes.drop("text_key"), "set_id"))
+    met = shared.groupBy("set_id").agg(F.sum("holders").alias("met"))
+    shared = durable(shared.drop("holders").join(met, "set_id").join(marks, ["set_id", "part"]).drop("part"))
 
     # Link each set with a leader, the least edited of those it shares a signature
     # with, and what that leaves apart with a second one.  That joins nearly all of a
@@ -283,7 +333,7 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80, comm
 
     # Then test what shares a signature and is still apart.
     member = member.join(rest.select("signature").distinct(), "signature")
-    left, right = (member.select("signature", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "root", "n", *SKETCH)]) for x in "ab")
+    left, right = (member.select("signature", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "root", "n", "slices", *SKETCH)]) for x in "ab")
     apart = left.join(right, "signature").where("root_a < root_b").where(may_match("{}_a", "{}_b", percent))
     roots = connected_components(links.union(verified(apart.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct())))
 
