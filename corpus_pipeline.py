@@ -33,8 +33,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that an earlier place has already."""
-    cut = remove_repeats(docs, length=400, keep_first=True)
+    """Cut passages of over 50 words that an earlier place has already."""
+    cut = remove_repeats(docs, length=51, keep_first=True, words=True)
     text = F.when(F.col("passages.n_removed") > 0, F.arrow_udf(decode_kept, "string")("passages.kept")).otherwise(F.col("text"))
     cut = cut.withColumn("text", text)
     if "n_chars" in docs.columns:

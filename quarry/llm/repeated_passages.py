@@ -18,13 +18,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.textbytes import SpanHasher
+from quarry.llm.textbytes import WHITE_SPACE, SpanHasher, word_spans
 from quarry.sources.tables import read_table
 from quarry.workspace import durable
 
 RANGES = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 RANGES_SQL = "array<struct<start:long,end:long>>"
 LONGEST_RUN = 512
+#: Where lengths are in words, a word is written as so many bytes of its hash.
+WORD_BYTES = 4
+#: Longer strings without white space stay as they are, as scripts without spaces need.
+LONG_WORD = 32
+
+
+class WordCode:
+    """A text with ``WORD_BYTES`` bytes for each word, and the way back to its own bytes."""
+
+    def __init__(self, hasher: SpanHasher, text: bytes) -> None:
+        data = np.frombuffer(text, np.uint8)
+        self.starts, self.ends, _ = word_spans(data, np.array([0, len(data)]), WHITE_SPACE)
+        self.short = self.ends - self.starts <= LONG_WORD
+        sizes = np.where(self.short, WORD_BYTES, self.ends - self.starts)
+        self.begins = np.cumsum(sizes) - sizes
+        hashed = np.repeat(self.short, sizes)
+        self.code = np.empty(len(hashed), np.uint8)
+        hashes = hasher.spans(data, self.starts, self.ends)[self.short]
+        self.code[hashed] = hashes.view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES].ravel()
+        self.code[~hashed] = data[(np.repeat(self.starts - self.begins, sizes) + np.arange(len(hashed)))[~hashed]]
+
+    def source(self, start: int, end: int) -> dict:
+        """Bytes of the text behind the code's bytes ``start`` to ``end``, without words that are only partly in."""
+        first, last = np.searchsorted(self.begins, [start, end - 1], "right") - 1
+        at, to = self.starts[first] + start - self.begins[first], self.starts[last] + end - self.begins[last]
+        if self.short[first]:
+            first += start > self.begins[first]
+            at = self.starts[first]
+        if self.short[last]:
+            last -= end < self.begins[last] + WORD_BYTES
+            to = self.ends[last]
+        return {"start": int(at), "end": int(to)}
+
+
+def encode_words(texts: pa.Array) -> pa.Array:
+    hasher = SpanHasher()
+    return pa.array([WordCode(hasher, (t.as_py() or "").encode()).code.tobytes() for t in texts], pa.binary())
 
 
 def fragments_of(hasher: SpanHasher, data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -58,7 +95,7 @@ def list_fragments(length: int):
         hasher = SpanHasher()
         for batch in batches:
             for row in range(len(batch)):
-                data = np.frombuffer((batch["text"][row].as_py() or "").encode(), np.uint8)
+                data = np.frombuffer(batch["data"][row].as_py() or b"", np.uint8)
                 if len(data) >= length:
                     found = fragments_of(hasher, data, length)
                     own = [pa.array([batch[c][row].as_py()] * len(found[0]), pa.int64()) for c in ("doc_id", "text_key")]
@@ -159,7 +196,17 @@ def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     return pa.array(rows, pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
 
-def remove_repeats(documents: DataFrame, length: int = 400, keep_first: bool = True) -> DataFrame:
+def cut_words(texts: pa.Array, ranges: pa.Array) -> pa.Array:
+    """Like :func:`cut`, with ranges of the texts' word codes."""
+    hasher, found = SpanHasher(), []
+    for text, own in zip(texts, ranges):
+        own = own.as_py()
+        code = WordCode(hasher, text.as_py().encode()) if own else None
+        found.append(own and [code.source(r["start"], r["end"]) for r in own])
+    return cut(texts, pa.array(found, RANGES))
+
+
+def remove_repeats(documents: DataFrame, length: int = 400, keep_first: bool = True, words: bool = False) -> DataFrame:
     """Add ``passages`` to ``documents`` (``doc_id``, ``text``): ``n_bytes``,
     ``n_removed``, ``n_spans`` and ``kept``, the UTF-8 bytes that remain.
 
@@ -168,9 +215,14 @@ def remove_repeats(documents: DataFrame, length: int = 400, keep_first: bool = T
     place (smaller id, then smaller offset).  Texts are judged as given, not as cut.
     Null texts are empty.  Rows that repeat id and text are treated alike: both
     copies are first, so ``keep_first`` keeps both.  Shorter texts stay whole.
+
+    With ``words``, ``length`` counts words instead, whatever white space parts
+    them; ``WORD_BYTES`` bytes of a string over ``LONG_WORD`` bytes count as one.
     """
+    length *= WORD_BYTES if words else 1
+    data = F.arrow_udf(encode_words, "binary")("text") if words else F.col("text").cast("binary")
     key = F.xxhash64(documents["doc_id"], documents["text"])
-    fragments = documents.select("doc_id", key.alias("text_key"), "text").mapInArrow(
+    fragments = documents.select("doc_id", key.alias("text_key"), data.alias("data")).mapInArrow(
         list_fragments(length), "doc_id long, text_key long, anchor long, fragment long, start long, n long, weight long"
     )
     again = fragments.groupBy("anchor").agg(F.sum("weight").alias("times")).where("times > 1").select("anchor")
@@ -183,7 +235,7 @@ def remove_repeats(documents: DataFrame, length: int = 400, keep_first: bool = T
     wanted = distinct.join(several, "anchor").groupBy(F.col("first.text_key").alias("text_key"))
     wanted = durable(wanted.agg(F.collect_list(F.struct("anchor", "fragment", "first", "n")).alias("own")))
     sources = documents.select(key.alias("text_key"), "text").join(wanted, "text_key").dropDuplicates(["text_key"])
-    pieces = sources.select(F.col("text").cast("binary").alias("data"), F.explode("own").alias("f")).select(
+    pieces = sources.select(data.alias("data"), F.explode("own").alias("f")).select(
         "f.anchor", "f.fragment", "f.first", F.expr(f"substring(data, cast(f.first.start + 1 as int), cast(f.n + {length - 1} as int))").alias("bytes")
     )
     matched = (
@@ -200,7 +252,7 @@ def remove_repeats(documents: DataFrame, length: int = 400, keep_first: bool = T
     moved = F.transform("ranges", lambda r: F.struct((r["start"] + F.col("start")).alias("start"), (r["end"] + F.col("start")).alias("end")))
     cuts = hits.where(F.size("ranges") > 0).groupBy("text_key").agg(F.flatten(F.collect_set(moved)).alias("cuts"))
     cuts = durable(cuts)
-    result = F.arrow_udf(cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")(documents["text"], cuts["cuts"])
+    result = F.arrow_udf(cut_words if words else cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")(documents["text"], cuts["cuts"])
     own = [documents[c] for c in documents.columns if c != "passages"]
     return documents.join(cuts, key == cuts["text_key"], "left").select(*own, result.alias("passages"))
 

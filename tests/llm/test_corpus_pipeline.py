@@ -25,3 +25,13 @@ def test_odd_rows(spark, sf001):
     for frame in (docs, docs.limit(0)):
         for _, stage in corpus_pipeline.STAGES:
             frame = durable(stage(spark, frame, sf001))
+
+
+def test_repeated_passages_of_over_50_words_go(spark, sf001):
+    # made-up words; the longest passage has 254 bytes
+    passage = lambda name, n: " ".join(f"{name}{i}" for i in range(100, 100 + n))
+    shared = [passage("a", 51), passage("b", 50), "漢字" + "".join(chr(0x4E00 + 7 * i) for i in range(90))]
+    texts = [f"first{i} {s} end{i}" for i, s in enumerate(shared)] + [f"later{i}\n{s}\nlast{i}" for i, s in enumerate(shared)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r.text for r in corpus_pipeline.cut_repeats(spark, docs, sf001).orderBy("doc_id").collect()]
+    assert got == [*texts[:3], "later0\n\nlast0", texts[4], "later2\n\nlast2"]
