@@ -1,9 +1,9 @@
 """Mix sources to target weights by Sainte-Laguë apportionment.
 
-The mix is counted out in blocks of equally many words.  Blocks go to sources,
-and then to the shards of each source, by highest quotient; a shard lays its
-documents out in a seeded order and takes its blocks from the front, starting
-over when it has given everything.
+The mix is counted out in words.  They go to sources, and then to the shards of
+each source, by highest quotient; a shard lays its documents out in a seeded
+order and takes its words from the front, starting over when it has given
+everything.
 """
 
 from __future__ import annotations
@@ -43,9 +43,24 @@ def target_sizes(sizes: list[int], weights: list[float], max_repeats: float) ->
 
 def apportion(seats: int, claims: list[float], ceilings: list[int]) -> list[int]:
     """Give each seat to the highest quotient claim / (2 * given + 1), ties to the
-    first claim; nobody gets more than their ceiling."""
+    first claim; nobody gets more than their ceiling.
+
+    Seats that are certain go out at once, so the time depends on the claims only.
+    """
     given = [0] * len(claims)
-    queue = [(-c, i) for i, c in enumerate(claims) if c > 0 and ceilings[i] > 0]
+    still_open = [i for i, c in enumerate(claims) if c > 0 and ceilings[i] > 0]
+    left = seats
+    while still_open and (certain := left - len(still_open) / 2 - 1) > 0:
+        scale = certain / sum(claims[i] for i in still_open)
+        for i in still_open:
+            given[i] = min(ceilings[i], int(claims[i] * scale + 0.5))
+        full = [i for i in still_open if given[i] == ceilings[i]]
+        if not full:
+            break
+        left -= sum(given[i] for i in full)
+        still_open = [i for i in still_open if given[i] < ceilings[i]]
+    seats -= sum(given)
+    queue = [(-claims[i] / (2 * given[i] + 1), i) for i in still_open]
     heapq.heapify(queue)
     while seats and queue:
         i = queue[0][1]
@@ -62,7 +77,6 @@ def mix_sources(
     documents: DataFrame,
     weights: tuple[float, ...] = (1, 2, 3),
     max_repeats: int = 3,
-    blocks: int = 50_000,
     shard_words: int = 2_000_000,
     max_shards: int = 10_000,
     seed: int = 0,
@@ -88,7 +102,6 @@ def mix_sources(
     sizes = [n for _, n in found]
     total = sum(sizes)
     targets = target_sizes(sizes, [weights[i % len(weights)] for i in range(len(found))], max_repeats) if found else []
-    block = max(1, total // blocks)
     per_shard = max(shard_words, total // max_shards, 1)
     sources = spark.createDataFrame(
         [(i, name, n, float(t), -(-n // per_shard) or 1) for i, ((name, n), t) in enumerate(zip(found, targets))],
@@ -102,10 +115,10 @@ def mix_sources(
     for r in dealt.groupBy("source_no", "shard").agg(F.sum("size").alias("n")).orderBy("source_no", "shard").collect():
         shards.setdefault(r.source_no, []).append((r.shard, r.n))
     quotas = []
-    seats = apportion(total // block, targets, [max_repeats * n // block for n in sizes])
+    seats = apportion(total, targets, [max_repeats * n for n in sizes])
     for i, own in shards.items():
-        given = apportion(seats[i], [n for _, n in own], [max_repeats * n // block for _, n in own])
-        quotas += [(i, shard, n, g * block) for (shard, n), g in zip(own, given)]
+        given = apportion(seats[i], [n for _, n in own], [max_repeats * n for _, n in own])
+        quotas += [(i, shard, n, g) for (shard, n), g in zip(own, given)]
     quota = spark.createDataFrame(quotas, "source_no int, shard long, shard_size long, quota long")
 
     line = Window.partitionBy("source_no", "shard").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -20,6 +20,13 @@ def test_seats_go_to_the_highest_quotient():
     assert apportion(7, [53000, 24000, 23000], [9, 9, 9]) == [3, 2, 2]
     assert apportion(7, [53000, 24000, 23000], [1, 9, 2]) == [1, 4, 2]
     assert apportion(5, [], []) == []
+    assert apportion(10**12, [6e11, 4e11, 3], [10**12, 10**11, 9]) == [9 * 10**11 - 4, 10**11, 4]
+
+
+def test_small_source_beside_a_large_one(spark):
+    rows = [(i, "large", "word " * 3000, "") for i in range(200)] + [(900, "small", "a b c", "")]
+    got = mix_sources(spark.createDataFrame(rows, SCHEMA))
+    assert {r.doc_id: r.taken for r in got.where("doc_id = 900").collect()} == {900: 9}
 
 
 def test_mix_meets_targets_and_survives_odd_rows(spark):
