@@ -154,19 +154,21 @@ def learn_chain(labelled: DataFrame, categories: list[str], max_rows: int = 20_0
     )
     counts = durable(counts)
     chosen: set[int] = set()
-    for c in range(len(categories)):
+    present = [c for c in range(len(categories)) if marked[c]]
+    for c in present:
         share = marked[c] / max(1, total)
         surprise = F.abs(F.col(f"n{c}") - F.col("n") * share) / F.sqrt(F.col("n") * (1 - F.col("n") / total))
         chosen |= {r.feature for r in counts.orderBy(F.desc(surprise), "feature").limit(per_category).collect()}
     known = np.sort(np.array(list(chosen), np.int64).view(np.uint64))
     chain = Chain(categories, known, np.zeros((len(known) + len(categories), len(categories))))
     chain.weights[-1] = -40
-    if total and all(marked):
+    if present:
         rows = some.select("marks", F.arrow_udf(lister(chain), "array<int>")("text").alias("active")).toPandas()
         x = np.zeros((len(rows), len(known)), np.float32)
         for i, own in enumerate(rows["active"]):
             x[i, own] = 1
-        chain.weights = fit_chain(x, np.array(rows["marks"].tolist(), float))
+        used = [*range(len(known)), *(len(known) + c for c in present[:-1]), -1]
+        chain.weights[np.ix_(used, present)] = fit_chain(x, np.array(rows["marks"].tolist(), float)[:, present])
     return chain
 
 

@@ -44,3 +44,14 @@ def test_odd_rows(spark):
     assert [r.toxicity.insult > 0.5 for r in classify(docs, chain).collect()] == [True, True, False, False, False, True, False]
     nothing = learn_chain(labelled.limit(0), ["praise", "insult"])
     assert all(r.toxicity.insult < 0.01 for r in classify(docs, nothing).collect())
+
+
+def test_category_that_never_occurs(spark):
+    # made-up insults
+    rows = [(i, f"a kind {'blorkface' if i % 3 else 'word'} for everybody", 0, int(i % 3 > 0)) for i in range(90)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, praise int, insult int")
+    docs = spark.createDataFrame([("blorkface",), ("a kind word",)], "text string")
+    for categories in (["praise", "insult"], ["insult", "praise"]):
+        got = [r.toxicity for r in classify(docs, learn_chain(labelled, categories)).collect()]
+        assert [t.insult > 0.5 for t in got] == [True, False]
+        assert all(t.praise < 1e-9 for t in got)
