@@ -39,7 +39,11 @@ TEMPLATES = {
         "SPDX-License-Identifier: MIT",
     ],
 }
-LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([.-][^/]*)?$"
+#: By name; source code that deals with licences, such as license.py, isn't one.
+LICENSE_FILE = (
+    r"(?i)(^|/)(licen[cs]e|copying|unlicense)"
+    r"(?![^/]*\.(c|cc|cpp|cs|css|go|h|hpp|java|js|json|jsx|kt|lua|php|pl|py|rb|rs|scala|sh|sql|swift|toml|ts|tsx|xml|ya?ml)$)([.-][^/]*)?$"
+)
 
 
 def words_of(text: Column) -> Column:
@@ -54,8 +58,9 @@ def detect_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATE
     All lines of the whole text are compared; the best one at ``least_score`` or
     above decides, ties going to the last name in code point order.  Without one
     the three columns come from the nearest directory at or above the file that
-    has a licence file, or are null.  Null paths have no directory; rows with
-    equal paths share their best line.
+    has a licence file, or are null.  A licence file without such a line declares
+    an unknown licence: ``license`` and ``score`` are null, ``declared_in`` is set.
+    Null paths have no directory; rows with equal paths share their best line.
     """
     spark = files.sparkSession
     sentences = spark.createDataFrame([(k, t) for k, own in templates.items() for t in own], "license string, sentence string")
@@ -83,7 +88,8 @@ def detect_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATE
         for r in known
     ]
     best = scored.select("path", F.array_max(F.array(*cosines)).alias("best")).where(F.col("best.score") >= least_score)
-    own = best.groupBy("path").agg(F.max("best").alias("best")).withColumnRenamed("path", "own_path")
+    unknown = files.where(F.col("path").rlike(LICENSE_FILE)).select("path", F.lit(None).cast(best.schema["best"].dataType).alias("best"))
+    own = best.union(unknown).groupBy("path").agg(F.max("best").alias("best")).withColumnRenamed("path", "own_path")
 
     home = F.regexp_extract("own_path", r"^(.*/)?[^/]*$", 1)
     homes = own.where(F.col("own_path").rlike(LICENSE_FILE)).groupBy(home.alias("above")).agg(F.max(F.struct("best", "own_path")).alias("from"))
@@ -98,7 +104,7 @@ def detect_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATE
     )
     rows = files.drop("text", "license", "score", "declared_in").withColumn("folder_", F.regexp_extract("path", r"^(.*/)?[^/]*$", 1))
     found = rows.join(own, F.col("path") == F.col("own_path"), "left").join(inherited, F.col("folder_") == F.col("folder"), "left")
-    chosen = F.coalesce("best", "from.best")
+    chosen = F.when(F.col("own_path").isNull(), F.col("from.best")).otherwise(F.col("best"))
     return found.select(
         *rows.drop("folder_").columns,
         chosen["license"].alias("license"),

@@ -38,3 +38,21 @@ def test_lone_files_have_no_licence(spark):
     files = spark.createDataFrame([("a/x", "text"), ("b/LICENSE", "SPDX-License-Identifier: MIT")], "path string, text string")
     got = detect_licenses(files).orderBy("path").select("license", F.round("score", 6)).collect()
     assert [tuple(r) for r in got] == [(None, None), ("MIT", 1.0)]
+
+
+def test_unknown_licence_of_a_nearer_folder(spark):
+    tree = [
+        ("LICENSE", "Released under the MIT License"),
+        ("mpl/LICENSE", "Mozilla Public License Version 2.0"),
+        ("mpl/src/code.c", "int x;"),
+        ("tool/license.py", "import os"),
+        ("tool/run.py", "import license"),
+    ]
+    got = {r.path: (r.license, r.declared_in) for r in detect_licenses(spark.createDataFrame(tree, "path string, text string")).collect()}
+    assert got == {
+        "LICENSE": ("MIT", "LICENSE"),
+        "mpl/LICENSE": (None, "mpl/LICENSE"),
+        "mpl/src/code.c": (None, "mpl/LICENSE"),
+        "tool/license.py": ("MIT", "LICENSE"),
+        "tool/run.py": ("MIT", "LICENSE"),
+    }
