@@ -38,12 +38,18 @@ ASIDE_NAMES = set(
     " disqus footer menu modal nav navbar navigation newsletter notice popup promo promoted related replies share sharing"
     " sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-
-
-def leaves(page: str) -> list[tuple[str, int, bool, str]]:
-    """(path of its element, number of its block, whether it is an aside, text) of each piece of text."""
-    found: list[tuple[str, int, bool, str]] = []
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+#: Elements that are never asides, whatever their names.
+FRAMES = set("html body main article".split())
+#: An element with a larger share of a page's text is no aside, whatever its names.
+WRAPS = 0.9
+Leaf = tuple[str, int, tuple[str, ...], str]
+
+
+def leaves(page: str) -> list[Leaf]:
+    """(path of its element, number of its block, paths of the elements around it that
+    are named like asides, text) of each piece of text outside of aside elements."""
+    found: list[Leaf] = []
+    stack: list[tuple[str, str, tuple[str, ...] | None]] = [("", "", ())]
     block = at = 0
     for token in TOKEN.finditer(page):
         if token.start() > at:
@@ -67,21 +73,40 @@ def leaves(page: str) -> list[tuple[str, int, bool, str]]:
                 if not token["end"] and stack[i][0] in BLOCKS:
                     break
         if not token["end"]:
-            names = " ".join(x or y or z for x, y, z in NAMES.findall(token["attributes"])).lower()
-            aside = tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
-            aside = aside or (tag == "header" and "/article" not in stack[-1][1])
-            label = f"{tag}.{'.'.join(names.split())}" if names else tag
-            stack.append((tag, f"{stack[-1][1]}/{label}", aside or stack[-1][2]))
+            names = " ".join(x or y or z for x, y, z in NAMES.findall(token["attributes"])).lower().replace("/", "-").split()
+            above, named = stack[-1][1:]
+            path = f"{above}/{'.'.join([tag, *names])}"
+            if tag in ASIDE_TAGS or (tag == "header" and "/article" not in above):
+                named = None
+            elif named is not None and tag not in FRAMES and not ASIDE_NAMES.isdisjoint(names):
+                named = (*named, path)
+            stack.append((tag, path, named))
     if at < len(page):
         found.append((stack[-1][1], block, stack[-1][2], html.unescape(page[at:])))
-    return found
+    return [x for x in found if x[2] is not None]
+
+
+def without_asides(pieces: list[Leaf], root: str = "", slots: set[str] | None = None) -> list[Leaf]:
+    """Leave out elements named like asides, given ``slots`` only those at these paths;
+    never one that holds ``root`` or nearly all text."""
+    sizes: dict[str, int] = {}
+    for _, _, named, text in pieces:
+        for path in named:
+            sizes[path] = sizes.get(path, 0) + len(text)
+    most = WRAPS * sum(len(x[3]) for x in pieces)
+    asides = {p for p, n in sizes.items() if n <= most and (slots is None or p in slots) and not f"{root}/".startswith(f"{p}/")}
+    return [x for x in pieces if asides.isdisjoint(x[2])]
 
 
 def tree(page: str) -> dict:
     """Nested elements as {label: node}, equal siblings merged; ``""`` holds a node's own text."""
+    return nest(without_asides(leaves(page)))
+
+
+def nest(pieces: list[Leaf]) -> dict:
     root: dict = {"": []}
-    for path, _, aside, text in leaves(page):
-        if not aside and text.strip():
+    for path, _, _, text in pieces:
+        if text.strip():
             node = root
             for label in path.split("/")[1:]:
                 node = node.setdefault(label, {"": []})
@@ -138,7 +163,7 @@ def compare_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def article_text(page: str | None, root: str | None) -> str:
     """Text below ``root``, else of the article or main element, else of the page, without asides."""
-    pieces = [x for x in leaves(page or "") if not x[2]]
+    pieces = without_asides(leaves(page or ""), root or "")
     inside = lambda test: [x for x in pieces if test(x[0])]
     chosen = (
         (root and inside(lambda p: f"{p}/".startswith(f"{root}/")))

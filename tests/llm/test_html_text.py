@@ -38,3 +38,9 @@ def test_stored_pages(spark, sf001):
     for r in got:
         article = pages[r.page_id].split("<article>")[1].split("</article>")[0]
         assert r.text == article_text(article, None) and r.n_chars == len(r.text)
+
+
+def test_names_of_frames_and_longer_names_are_no_asides():
+    page = "<body class='has-sidebar widget'><article class=social><h2 id=related-work>Related work</h2><p>Text</article></body>"
+    assert article_text(page, None) == "Related work\nText"
+    assert article_text("<div class=widget><p>All there is</div>", None) == "All there is"
