@@ -7,8 +7,10 @@ that holds most of the varying text is where the host keeps its articles.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -98,6 +100,19 @@ def without_asides(pieces: list[Leaf], root: str = "", slots: set[str] | None =
     return [x for x in pieces if asides.isdisjoint(x[2])]
 
 
+def blocks_of(pieces: list[Leaf]) -> list[tuple[str, str]]:
+    """(path of its first piece, text with single spaces) of each block that has text."""
+    blocks: dict[int, tuple[str, list[str]]] = {}
+    for path, block, _, text in pieces:
+        blocks.setdefault(block, (path, []))[1].append(text)
+    lines = ((path, " ".join("".join(own).split())) for path, own in blocks.values())
+    return [x for x in lines if x[1]]
+
+
+def block_key(block: tuple[str, str]) -> str:
+    return hashlib.md5("\n".join(block).encode(errors="replace")).hexdigest()
+
+
 def tree(page: str) -> dict:
     """Nested elements as {label: node}, equal siblings merged; ``""`` holds a node's own text."""
     return nest(without_asides(leaves(page)))
@@ -146,59 +161,87 @@ def varying(a: dict, b: dict | None, path: str, sums: dict[str, int]) -> int:
 
 
 def compare_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, path, varying characters), each page against the first of its host in the task's batch."""
+    """(host, kind, key, n) from pages beside the reference page of their host:
+    ``varying`` characters by path, pages by ``constant`` block and by ``slot``, the
+    path of an element named like an aside, and all ``pages`` that aren't the reference."""
+    known: dict[str, tuple[dict, set[tuple[str, str]]]] = {}
     for batch in batches:
-        first: dict[str, dict] = {}
         sums: dict[str, dict[str, int]] = {}
-        for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            now = tree(page)
-            if host in first:
-                varying(now, first[host], "", sums.setdefault(host, {}))
-            first.setdefault(host, now)
-        rows = [(host, path, n) for host, own in sums.items() for path, n in own.items() if n]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.string(), pa.string(), pa.int64()))], ["host", "path", "n"]
-        )
-
-
-def article_text(page: str | None, root: str | None) -> str:
-    """Text below ``root``, else of the article or main element, else of the page, without asides."""
-    pieces = without_asides(leaves(page or ""), root or "")
+        counts: Counter[tuple[str, str, str]] = Counter()
+        for host, page, reference in zip(*(batch[c].to_pylist() for c in ("host", "html", "reference"))):
+            pieces = leaves(page)
+            counts.update((host, "slot", path) for path in {p for x in pieces for p in x[2]})
+            if page == reference:
+                continue
+            if host not in known:
+                if len(known) > 200:
+                    known.clear()
+                own = leaves(reference)
+                known[host] = nest(without_asides(own)), set(blocks_of(own))
+            other, blocks = known[host]
+            varying(nest(without_asides(pieces)), other, "", sums.setdefault(host, {}))
+            counts.update((host, "constant", block_key(b)) for b in blocks.intersection(blocks_of(pieces)))
+            counts[host, "pages", ""] += 1
+        rows = [(host, "varying", path, n) for host, own in sums.items() for path, n in own.items() if n]
+        rows += [(*key, n) for key, n in counts.items()]
+        kinds = {"host": pa.string(), "kind": pa.string(), "key": pa.string(), "n": pa.int64()}
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds.values())], list(kinds))
+
+
+def article_text(page: str | None, root: str | None, template: set[str] = frozenset(), slots: set[str] | None = None) -> str:
+    """Text below ``root``, else of the article or main element, else of the page,
+    without asides and without the blocks whose keys are in ``template``."""
+    pieces = without_asides(leaves(page or ""), root or "", slots)
     inside = lambda test: [x for x in pieces if test(x[0])]
     chosen = (
         (root and inside(lambda p: f"{p}/".startswith(f"{root}/")))
         or inside(lambda p: re.search(r"/(article|main)\b", p))
         or pieces
     )
-    blocks: dict[int, list[str]] = {}
-    for _, block, _, text in chosen:
-        blocks.setdefault(block, []).append(text)
-    lines = (" ".join("".join(own).split()) for own in blocks.values())
-    return "\n".join(line for line in lines if line)
+    blocks = blocks_of(chosen)
+    own = [b for b in blocks if block_key(b) not in template] if template else blocks
+    # a page that is template for the most part is a copy of the reference page
+    if 2 * sum(len(t) for _, t in own) < sum(len(t) for _, t in blocks):
+        own = blocks
+    return "\n".join(text for _, text in own)
+
+
+def extract_texts(pages: pa.Array, roots: pa.Array, templates: pa.Array, slots: pa.Array) -> pa.Array:
+    columns = (pages, roots, templates, slots)
+    rows = ([x.as_py() for x in row] for row in zip(*columns))
+    return pa.array([article_text(p, r, set(t or ()), None if s is None else set(s)) for p, r, t, s in rows], pa.string())
 
 
-def extract_texts(pages: pa.Array, roots: pa.Array) -> pa.Array:
-    return pa.array([article_text(p.as_py(), r.as_py()) for p, r in zip(pages, roots)], pa.string())
+def reference_pages(pages: DataFrame) -> DataFrame:
+    """One page of each host, the one with the smallest hash, from (``host``, ``html``)."""
+    least = durable(pages.groupBy("host").agg(F.min(F.xxhash64("html")).alias("least")))
+    chosen = pages.join(least.withColumnRenamed("host", "h"), (F.col("host") == F.col("h")) & (F.xxhash64("html") == F.col("least")))
+    return durable(chosen.select("host", F.col("html").alias("reference")).dropDuplicates(["host"]))
 
 
-def extract_articles(pages: DataFrame, most: float = 0.5) -> DataFrame:
+def extract_articles(pages: DataFrame, most: float = 0.5, least_slots: float = 0.05) -> DataFrame:
     """Add ``text``, the main text of ``html``, to ``pages`` (``url``, ``html``).
 
-    A host's articles lie in the article or main element, else the deepest
-    container, that holds more than ``most`` of its varying text; constant nodes outside of it are template.  Inside of it
-    only asides (menus, forms, adverts, comments and the like) are left out.
-    Where a page lacks that element, or a host has no two different pages, the
-    article or main element serves, else the whole page.  Blocks become lines
-    with single spaces; null or empty html gives an empty text.
+    Every page is aligned with one reference page of its host.  A host's articles
+    lie in the article or main element, else the deepest container, that holds more
+    than ``most`` of its varying text.  All outside of it is template, and so are the
+    blocks inside that more than ``most`` of the pages share with the reference.
+    Menus, forms and the like are left out as well, and elements named as adverts,
+    comments and such where two pages and ``least_slots`` of all have them at that place.
+    Where a page lacks that container, or a host has no two different pages, the
+    article or main element serves, else the whole page, and names alone tell
+    asides.  Blocks become lines with single spaces; null or empty html gives an
+    empty text.  The result doesn't depend on how the rows are partitioned.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1)), F.lit(""))
-    sums = (
-        pages.where("html is not null")
-        .select(host.alias("host"), "html")
-        .mapInArrow(compare_pages, "host string, path string, n long")
-        .groupBy("host", "path")
+    filled = pages.where("html is not null").select(host.alias("host"), "html")
+    found = durable(
+        filled.join(reference_pages(filled), "host")
+        .mapInArrow(compare_pages, "host string, kind string, key string, n long")
+        .groupBy("host", "kind", "key")
         .agg(F.sum("n").alias("n"))
     )
+    sums = found.where("kind = 'varying'").select("host", F.col("key").alias("path"), "n")
     totals = sums.where("path = ''").select("host", F.col("n").alias("total"))
     container = r"^.*/(?:article|main)\b[^/]*|^.*/(?:body|div|section|td)\b[^/]*"
     roots = (
@@ -208,11 +251,21 @@ def extract_articles(pages: DataFrame, most: float = 0.5) -> DataFrame:
         .agg(F.max("n").alias("n"))
         .join(totals, "host")
         .where(F.col("n") > most * F.col("total"))
-        .groupBy(F.col("host").alias("wrapper_host"))
+        .groupBy("host")
         .agg(F.max_by("path", F.struct(F.size(F.split("path", "/")), "path")).alias("wrapper_root"))
     )
-    found = pages.join(durable(roots), host == F.col("wrapper_host"), "left")
-    return found.withColumn("text", F.arrow_udf(extract_texts, "string")("html", "wrapper_root")).drop("wrapper_host", "wrapper_root")
+    constant = (F.col("kind") == "constant") & (F.col("n") > most * F.col("others"))
+    slot = (F.col("kind") == "slot") & (F.col("n") >= F.greatest(F.lit(2), least_slots * F.col("others")))
+    shared = (
+        found.where("kind in ('constant', 'slot')")
+        .join(found.where("kind = 'pages'").select("host", F.col("n").alias("others")), "host", "right")
+        .groupBy("host")
+        .agg(F.collect_list(F.when(constant, F.col("key"))).alias("template"), F.collect_list(F.when(slot, F.col("key"))).alias("slots"))
+    )
+    wrappers = durable(shared.join(roots, "host", "left").withColumnRenamed("host", "wrapper_host"))
+    text = F.arrow_udf(extract_texts, "string")("html", "wrapper_root", "template", "slots")
+    own = [F.col(c) for c in pages.columns if c != "text"]
+    return pages.drop("text").join(wrappers, host == F.col("wrapper_host"), "left").select(*own, text.alias("text"))
 
 
 def page_articles(spark: SparkSession, root: str) -> DataFrame:

@@ -44,3 +44,12 @@ def test_names_of_frames_and_longer_names_are_no_asides():
     page = "<body class='has-sidebar widget'><article class=social><h2 id=related-work>Related work</h2><p>Text</article></body>"
     assert article_text(page, None) == "Related work\nText"
     assert article_text("<div class=widget><p>All there is</div>", None) == "All there is"
+
+
+def test_named_elements_go_where_other_pages_have_them(spark):
+    page = "<body><div id=story><p>Long text of page %d<p>Follow us<div class=comments>Nice %d</div>%s</div><p>Imprint</body>"
+    rows = [(i, "http://a.example.com", page % (i, i, "<div class=social>On society</div>" * (i == 3))) for i in range(12)]
+    frame = spark.createDataFrame(rows, "page_id int, url string, html string")
+    wanted = {i: f"Long text of page {i}" + "\nOn society" * (i == 3) for i in range(12)}
+    for parts in (1, 12):
+        assert {r.page_id: r.text for r in extract_articles(frame.repartition(parts, "page_id")).collect()} == wanted
