@@ -6,7 +6,8 @@ can only lie in a fragment (a run of windows with one anchor) whose anchor
 repeats.  Fragments with equal text are settled by counting.  The different
 fragments of an anchor are put into one suffix array; there the previous and
 next smaller positions give each window's longest previous factor, that is,
-whether it has occurred before.
+whether it has occurred before.  Where an anchor has too many windows for one
+array, they become rows and are counted by their hashes.
 """
 
 from __future__ import annotations
@@ -180,6 +181,33 @@ def match_groups(length: int, keep_first: bool):
     return emit
 
 
+def window_hashes(length: int):
+    def hashes(texts: pa.Array) -> pa.Array:
+        hasher, found = SpanHasher(), []
+        for text in texts:
+            data = np.frombuffer(text.as_py(), np.uint8)
+            at = np.arange(len(data) - length + 1)
+            found.append(hasher.between(hasher.sums(data), at, at + length).view(np.int64))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return hashes
+
+
+def count_windows(pieces: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """Repeated ranges of (``anchor``, ``fragment``, ``first``, ``bytes``), by one row for each window."""
+    hashed = F.posexplode(F.arrow_udf(window_hashes(length), "array<long>")("bytes")).alias("at", "window")
+    windows = durable(pieces.select("anchor", "fragment", "first", hashed))
+    place = F.struct("first", "at")
+    again = windows.groupBy("window").agg(F.count("*").alias("times"), F.min(place).alias("earliest")).where("times > 1")
+    hits = windows.join(again, "window").where(place != F.col("earliest") if keep_first else F.lit(True))
+
+    def join_runs(starts: pa.Array) -> pa.Array:
+        return pa.array([runs(sorted(s.as_py()), length) for s in starts], RANGES)
+
+    found = hits.groupBy("anchor", "fragment").agg(F.collect_list("at").alias("starts"))
+    return found.select("anchor", "fragment", F.arrow_udf(join_runs, RANGES_SQL)("starts").alias("ranges"))
+
+
 def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     """Texts without the given byte ranges, which may overlap."""
     rows = []
@@ -206,7 +234,7 @@ def cut_words(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     return cut(texts, pa.array(found, RANGES))
 
 
-def remove_repeats(documents: DataFrame, length: int = 400, keep_first: bool = True, words: bool = False) -> DataFrame:
+def remove_repeats(documents: DataFrame, length: int = 400, keep_first: bool = True, words: bool = False, most_windows: int = 20_000) -> DataFrame:
     """Add ``passages`` to ``documents`` (``doc_id``, ``text``): ``n_bytes``,
     ``n_removed``, ``n_spans`` and ``kept``, the UTF-8 bytes that remain.
 
@@ -218,6 +246,9 @@ def remove_repeats(documents: DataFrame, length: int = 400, keep_first: bool = T
 
     With ``words``, ``length`` counts words instead, whatever white space parts
     them; ``WORD_BYTES`` bytes of a string over ``LONG_WORD`` bytes count as one.
+
+    A task holds at most ``most_windows`` windows of one anchor in a suffix array;
+    the result doesn't depend on it.
     """
     length *= WORD_BYTES if words else 1
     data = F.arrow_udf(encode_words, "binary")("text") if words else F.col("text").cast("binary")
@@ -229,22 +260,29 @@ def remove_repeats(documents: DataFrame, length: int = 400, keep_first: bool = T
     repeated = durable(fragments.join(again, "anchor"))
     place = F.struct("doc_id", "text_key", "start")
     distinct = repeated.groupBy("anchor", "fragment").agg(F.count("*").alias("times"), F.min(place).alias("first"), F.first("n").alias("n"), F.max("weight").alias("weight"))
-    several = distinct.groupBy("anchor").agg(F.sum("weight").alias("kinds")).where("kinds > 1").select("anchor")
     distinct = durable(distinct)
+    several = distinct.groupBy("anchor").agg(F.sum("weight").alias("kinds"), F.sum("n").alias("windows")).where("kinds > 1")
+    several = durable(several.select("anchor", (F.col("windows") > most_windows).alias("crowded")))
+
+    def pieces(anchors: DataFrame) -> DataFrame:
+        wanted = distinct.join(anchors.select("anchor"), "anchor").groupBy(F.col("first.text_key").alias("text_key"))
+        wanted = durable(wanted.agg(F.collect_list(F.struct("anchor", "fragment", "first", "n")).alias("own")))
+        sources = documents.select(key.alias("text_key"), "text").join(wanted, "text_key").dropDuplicates(["text_key"])
+        return sources.select(data.alias("data"), F.explode("own").alias("f")).select(
+            "f.anchor", "f.fragment", "f.first", F.expr(f"substring(data, cast(f.first.start + 1 as int), cast(f.n + {length - 1} as int))").alias("bytes")
+        )
 
-    wanted = distinct.join(several, "anchor").groupBy(F.col("first.text_key").alias("text_key"))
-    wanted = durable(wanted.agg(F.collect_list(F.struct("anchor", "fragment", "first", "n")).alias("own")))
-    sources = documents.select(key.alias("text_key"), "text").join(wanted, "text_key").dropDuplicates(["text_key"])
-    pieces = sources.select(data.alias("data"), F.explode("own").alias("f")).select(
-        "f.anchor", "f.fragment", "f.first", F.expr(f"substring(data, cast(f.first.start + 1 as int), cast(f.n + {length - 1} as int))").alias("bytes")
-    )
     matched = (
-        pieces.repartition("anchor")
+        pieces(several.where("not crowded"))
+        .repartition("anchor")
         .sortWithinPartitions("anchor", "first")
         .select("anchor", "fragment", "bytes")
         .mapInArrow(match_groups(length, keep_first), f"anchor long, fragment long, ranges {RANGES_SQL}")
     )
 
+    if not several.where("crowded").isEmpty():
+        matched = matched.union(count_windows(pieces(several.where("crowded")), length, keep_first))
+
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), (F.col("n") + length - 1).alias("end")))
     verdict = distinct.join(matched, ["anchor", "fragment"], "left").select("anchor", "fragment", "times", "first", "ranges")
     later = (F.col("times") > 1) & (place != F.col("first") if keep_first else F.lit(True))

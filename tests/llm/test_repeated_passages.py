@@ -41,6 +41,18 @@ def test_equals_plain_count(spark, keep_first):
     assert sorted(got) == plain(rows, 20, keep_first)
 
 
+@pytest.mark.parametrize("keep_first", [True, False])
+def test_passage_framed_differently_in_many_documents(spark, keep_first):
+    rng = random.Random(7)
+    word = lambda n: "".join(rng.choice("abcdé ") for _ in range(n))
+    passage = word(60)
+    rows = [(i, word(25) + passage + word(25) + "xy" * (i % 9 * 5)) for i in range(300)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    for most in (0, 500):
+        got = remove_repeats(frame, 20, keep_first, most_windows=most).collect()
+        assert sorted((r.doc_id, *r.passages[:3], bytes(r.passages.kept)) for r in got) == plain(rows, 20, keep_first)
+
+
 def test_longest_previous_factor():
     text = "abaababaabaab"
     order = sorted(range(len(text)), key=lambda i: text[i:])
