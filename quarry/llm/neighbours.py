@@ -3,7 +3,9 @@
 Vectors are dealt into shards.  A neighbour graph grows in each: a neighbour of
 a neighbour is likely a neighbour, so joining the graph with itself yields
 candidates, and the nearest of them form the next graph.  A query walks each
-shard's graph from a few random places towards ever nearer vectors.
+shard's graph from a few random places towards ever nearer vectors; links back
+and random links lead it into groups that only point at themselves.  Equal
+vectors are one node.
 """
 
 from __future__ import annotations
@@ -62,15 +64,37 @@ def build_graph(vectors: DataFrame, degree: int, rounds: int, seed: int) -> Data
     return graph
 
 
+def link_rows(near: list[np.ndarray], long_links: int, seed: int) -> np.ndarray:
+    """Each node's links, padded with -1: its neighbours, nodes that have it as a neighbour
+    (of very many a random choice, twice the neighbours) and ``long_links`` random nodes."""
+    n, sizes, rng = len(near), np.array([len(x) for x in near]), np.random.default_rng(seed)
+    width = max(1, sizes.max())
+    source, target = np.repeat(np.arange(n), sizes), np.concatenate(near).astype(int)
+    place = lambda own: np.arange(len(own)) - np.searchsorted(own, own)
+    links = np.full((n, 3 * width + long_links), -1)
+    links[source, place(source)] = target
+    order = rng.permutation(len(target))
+    order = order[np.argsort(target[order], kind="stable")]
+    at = place(target[order])
+    order, at = order[at < 2 * width], at[at < 2 * width]
+    links[target[order], width + at] = source[order]
+    links[:, 3 * width :] = rng.integers(0, n, (n, long_links))
+    links.sort(axis=1)
+    again = links[:, 1:] == links[:, :-1]
+    links[:, 1:][again] = -1
+    return links
+
+
 def greedy_search(ids: np.ndarray, points: np.ndarray, links: np.ndarray, queries: np.ndarray, beam: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """(rows of ``points``, scores) of the ``beam`` best found for each query, -1 where fewer.
 
     ``links`` has the neighbours' rows, padded with -1.  In each step every query
-    opens the best vector in its beam that it hasn't opened yet.
+    opens the best vector in its beam that it hasn't opened yet.  If all vectors
+    fit into the beam, all are compared.
     """
     n, every = len(ids), np.arange(len(queries))
     beam = min(beam, n)
-    start = np.random.default_rng(seed).permutation(n)[: max(1, beam // 4)]
+    start = np.random.default_rng(seed).permutation(n)[: n if n <= beam else max(1, beam // 4)]
     seen = np.zeros((len(queries), n), bool)
     seen[:, start] = True
     best = np.full((len(queries), beam), -1)
@@ -98,21 +122,19 @@ def greedy_search(ids: np.ndarray, points: np.ndarray, links: np.ndarray, querie
     return best, score
 
 
-def search_shard(k: int, beam: int, seed: int, block: int = 500):
+def search_shard(k: int, beam: int, long_links: int, seed: int, block: int = 500):
     def search(key: tuple, shard: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
         if len(shard) and len(queries):
             shard = shard.sort_values("id")
             ids, points = shard["id"].to_numpy(), np.stack(shard["vector"].to_numpy()).astype(float)
             near = [np.searchsorted(ids, x) if x is not None else np.zeros(0, int) for x in shard["near"]]
-            links = np.full((len(ids), max(1, *map(len, near))), -1)
-            for i, x in enumerate(near):
-                links[i, : len(x)] = x
+            links = link_rows(near, long_links, seed)
             for first in range(0, len(queries), block):
                 some = queries.iloc[first : first + block]
                 best, score = greedy_search(ids, points, links, np.stack(some["vector"].to_numpy()).astype(float), beam, seed)
                 rows = pd.DataFrame({"query_id": np.repeat(some["id"].to_numpy(), best.shape[1]), "vec_id": ids[best.ravel()], "score": score.ravel()})
-                rows = rows[(best.ravel() >= 0) & (rows["query_id"] != rows["vec_id"])]
+                rows = rows[best.ravel() >= 0]
                 found.append(rows.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k))
         return pd.concat(found).astype({"query_id": "int64", "vec_id": "int64", "score": float})
 
@@ -120,14 +142,23 @@ def search_shard(k: int, beam: int, seed: int, block: int = 500):
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: DataFrame, k: int = 20, degree: int = 12, rounds: int = 4, beam: int = 250, shard_rows: int = 5_000, query_rows: int = 20_000, seed: int = 0
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    degree: int = 12,
+    rounds: int = 4,
+    beam: int = 250,
+    shard_rows: int = 5_000,
+    query_rows: int = 20_000,
+    long_links: int = 8,
+    seed: int = 0,
 ) -> DataFrame:
     """The ``k`` largest inner products found for each query, without its own id.
 
     Both inputs have ``vec_id`` and ``embedding``.  Returns ``query_id``, ``rank``
     from 1, ``vec_id`` and ``score``, ties to the smaller id.  Null, zero or
     non-finite vectors and null ids take no part; a repeated id counts once.
-    Every row is indexed; a task holds one shard and one block of queries.
+    Every distinct vector is indexed; a task holds one shard and one block of queries.
     """
 
     def usable(rows: DataFrame) -> DataFrame:
@@ -137,7 +168,11 @@ def nearest_neighbours(
         )
         return kept.groupBy("id").agg(F.min("vector").alias("vector"))
 
-    points = durable(usable(vectors))
+    # of equal vectors, no query can need more than the first k and itself
+    same = Window.partitionBy("vector").orderBy("id")
+    copies = usable(vectors).withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
+    copies = durable(copies.withColumn("node", F.first("id").over(same)))
+    points = copies.where("copy = 1").select("id", "vector")
     shards = points.count() // shard_rows + 1
     points = durable(points.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards))))
     graph = build_graph(points, degree, rounds, seed)
@@ -150,9 +185,12 @@ def nearest_neighbours(
     found = (
         nodes.groupBy("shard", "block")
         .cogroup(asked.groupBy("shard", "block"))
-        .applyInPandas(search_shard(k, beam, seed), "query_id long, vec_id long, score double")
+        .applyInPandas(search_shard(k + 1, beam, long_links, seed), "query_id long, vec_id long, score double")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    nodes = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k + 1)
+    found = nodes.select("query_id", F.col("vec_id").alias("node"), "score").join(copies.select("node", F.col("id").alias("vec_id")), "node")
+    found = found.where("query_id != vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

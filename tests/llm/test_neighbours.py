@@ -31,3 +31,27 @@ def test_odd_vectors(spark):
     got = nearest_neighbours(frame, frame.where("vec_id in (0, 1, 8)"), k=3).orderBy("query_id", "rank").collect()
     assert [tuple(r) for r in got] == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 3, 1.0), (1, 1, 7, 8.0), (1, 2, 12, 8.0), (1, 3, 6, 7.0)]
     assert nearest_neighbours(frame.limit(0), frame).count() == 0
+
+
+def test_recall_in_tight_groups(spark):
+    # made-up vectors: 200 groups of 20, and 30 copies of one vector
+    rng = np.random.default_rng(5)
+    points = np.repeat(rng.normal(size=(200, 16)), 20, axis=0)
+    points += 0.01 * rng.normal(size=points.shape)
+    points = np.vstack([points, np.repeat(rng.normal(size=(1, 16)), 30, axis=0)])
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    frame = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    got = nearest_neighbours(frame, frame.where("vec_id % 20 = 7")).toPandas()
+    hits = 0
+    for query, own in got.groupby("query_id"):
+        scores = (points * points[query]).sum(axis=1)
+        scores[query] = -np.inf
+        hits += len(set(own["vec_id"]) & set(np.argsort(-scores, kind="stable")[:20]))
+    assert hits / (20 * 202) >= 0.95
+    assert sorted(got[got["query_id"] == 4027]["vec_id"]) == list(range(4000, 4020))
+
+
+def test_few_vectors_are_all_found(spark):
+    rows = [(i, [float(i // 9), 1.0 + i % 2]) for i in range(18)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert nearest_neighbours(frame, frame).count() == 18 * 17
