@@ -1,7 +1,7 @@
-"""Python code that runs on executors, over Arrow batches (pandas Series).
+"""Python code that runs on executors, over Arrow batches.
 
-Each function here is wrapped as a pandas UDF elsewhere.  The module depends
-only on the standard library and pandas, and is pickled by value (see
+Each function over a batch is wrapped as an Arrow or pandas UDF elsewhere.  The
+module depends only on the standard library, pandas and pyarrow, and is pickled by value (see
 ``quarry.functions.__init__``), so executors do not need the package
 installed.
 """
@@ -11,9 +11,9 @@ from __future__ import annotations
 import json
 import re
 import unicodedata
-from urllib.parse import urljoin
 
 import pandas as pd
+import pyarrow as pa
 
 
 def _no_constant(name: str) -> None:
@@ -21,34 +21,86 @@ def _no_constant(name: str) -> None:
     raise ValueError(name)
 
 
-def json_line_problem(line: str | None) -> str | None:
-    """NULL for a line that is exactly one JSON object (white space around it
-    allowed), else ``blank``, ``not_object`` or ``invalid``."""
+def json_decoder() -> json.JSONDecoder:
+    """Reads one JSON value; numbers stay text."""
+    return json.JSONDecoder(parse_constant=_no_constant, parse_int=str, parse_float=str)
+
+
+def _after_space(line: str, at: int) -> int:
+    while at < len(line) and line[at] in " \t\n\r":
+        at += 1
+    return at
+
+
+def json_object_fields(line: str, at: int, decoder: json.JSONDecoder) -> tuple[dict[str, str | None], int]:
+    """The fields of the JSON object that begins at ``at``, and where it ends.
+
+    A string gives its decoded value, null gives None, and any other value its text
+    exactly as written.  The last of repeated keys counts.
+    """
+    fields = {}
+    at = _after_space(line, at + 1)
+    if line[at] == "}":
+        return fields, at + 1
+    while True:
+        if line[at] != '"':
+            raise ValueError("a key must be a string")
+        key, at = decoder.raw_decode(line, at)
+        at = _after_space(line, at)
+        if line[at] != ":":
+            raise ValueError("a key without a value")
+        start = _after_space(line, at + 1)
+        value, at = decoder.raw_decode(line, start)
+        fields[key] = value if value is None or line[start] == '"' else line[start:at]
+        at = _after_space(line, at)
+        if line[at] == "}":
+            return fields, at + 1
+        if line[at] != ",":
+            raise ValueError("values must be parted by commas")
+        at = _after_space(line, at + 1)
+
+
+def read_json_line(line: str | None, decoder: json.JSONDecoder) -> tuple[str | None, dict[str, str | None] | None]:
+    """(problem, fields) of a line.  The problem is None if the line is exactly one JSON
+    object (white space around it allowed), else ``blank``, ``not_object`` or ``invalid``."""
     if line is None or not line.strip():
-        return "blank"
+        return "blank", None
+    start = _after_space(line, 0)
+    fields = None
     try:
-        obj = json.loads(line, parse_constant=_no_constant)
-    except (ValueError, RecursionError):
-        return "invalid"
-    return None if isinstance(obj, dict) else "not_object"
-
-
-def json_line_problems(lines: pd.Series) -> pd.Series:
-    return lines.map(json_line_problem, na_action=None)
-
-
-def resolve_references(base: pd.Series, ref: pd.Series) -> pd.Series:
-    """RFC 3986 reference resolution, row by row over a batch."""
-    out = []
-    for b, r in zip(base, ref):
-        if r is None or b is None:
-            out.append(None)
-            continue
-        try:
-            out.append(urljoin(b, r))
-        except ValueError:
-            out.append(None)
-    return pd.Series(out, dtype=object)
+        if line[start] == "{":
+            fields, end = json_object_fields(line, start, decoder)
+        else:
+            _, end = decoder.raw_decode(line, start)
+    except (ValueError, IndexError, RecursionError):
+        return "invalid", None
+    if _after_space(line, end) != len(line):
+        return "invalid", None
+    return ("not_object", None) if fields is None else (None, fields)
+
+
+def json_line_problem(line: str | None) -> str | None:
+    """What keeps a line from being exactly one JSON object, None if nothing does."""
+    return read_json_line(line, json_decoder())[0]
+
+
+def _storable(value: str | None) -> str | None:
+    """Half of a surrogate pair can't be stored and becomes ``?``."""
+    return value if value is None else value.encode("utf-8", "replace").decode()
+
+
+def json_lines_content(lines: pa.Array) -> pa.Array:
+    """``problem`` and ``fields`` of each line."""
+    decoder = json_decoder()
+    problems, fields = [], []
+    for line in lines.to_pylist():
+        problem, found = read_json_line(line, decoder)
+        problems.append(problem)
+        if found is not None and "\\u" in line:
+            found = {_storable(key): _storable(value) for key, value in found.items()}
+        fields.append(None if found is None else list(found.items()))
+    text = pa.string()
+    return pa.StructArray.from_arrays([pa.array(problems, text), pa.array(fields, pa.map_(text, text))], ["problem", "fields"])
 
 
 def title_key(text: str | None) -> str | None:

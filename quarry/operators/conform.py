@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.names import quoted
 from quarry.functions.values import parse_int32
 from quarry.sources.specs import TableSpec
 
@@ -28,7 +29,7 @@ def over_width(spec: TableSpec, cols: dict[str, Column] | None = None) -> Column
     """True when any text column is longer (in characters) than its width; NULL never overflows."""
     cond = F.lit(False)
     for name, width in spec.text_widths().items():
-        c = cols[name] if cols else F.col(name)
+        c = cols[name] if cols else F.col(quoted(name))
         cond = cond | F.coalesce(F.length(c) > F.lit(width), F.lit(False))
     return cond
 
@@ -52,7 +53,7 @@ def conform(df: DataFrame, spec: TableSpec, on_overflow: str = "keep") -> DataFr
         raise ValueError(f"on_overflow must be keep, flag, drop or error, not {on_overflow!r}")
     out = []
     for c, t, _ in spec.columns:
-        col = F.col(c)
+        col = F.col(quoted(c))
         if t == "int":
             dtype = dict(df.dtypes).get(c, "string")
             if dtype in ("bigint", "int", "smallint", "tinyint"):

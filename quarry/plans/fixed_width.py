@@ -64,7 +64,7 @@ def fixed_width_load(spark: SparkSession, root: str, day: str = "2024-01-01") ->
     spec = load_specs(specs)[TABLE]
     wh = Warehouse(spark, new_workspace(spark, "fixed-width"))
     wh.ensure_table(spec, "keep")
-    wh.overwrite_partition(todays.select(*spec.names), TABLE, d, spec, on_overflow="error")
+    wh.overwrite_partition(todays.select(*spec.names), TABLE, d)
     return wh.scan(TABLE, d)
 
 

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.sinks.warehouse import Warehouse
+from quarry.sources.specs import spec_catalog
+from quarry.sources.tables import read_table
 from quarry.streaming.items import daily_counts_job, dedupe_job, hourly_host_job, read_item_stream, stream_ingest_job
+from quarry.streaming.landing import landing_stream_report, load_landing_stream
 from quarry.workspace import new_workspace
 
 
@@ -16,8 +20,18 @@ def _stream(spark: SparkSession, root: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """The questions table after consuming the item stream exactly once."""
     base = new_workspace(spark, "stream-ingest")
-    stream_ingest_job(_stream(spark, root), f"{base}/landing", f"{base}/questions", f"{base}/quarantine", f"{base}/_checkpoints")
-    return spark.read.schema("text string, link string, id int, ds date").parquet(f"{base}/questions")
+    warehouse = Warehouse(spark, f"{base}/warehouse")
+    stream_ingest_job(_stream(spark, root), warehouse, f"{base}/landing", f"{base}/checkpoint")
+    return warehouse.scan("questions")
+
+
+def landing_stream_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the landing files of all tables as a stream; report each table and day."""
+    base = new_workspace(spark, "landing-stream")
+    warehouse = Warehouse(spark, f"{base}/warehouse")
+    lines = read_item_stream(spark, f"{root.rstrip('/')}/landing_lines.parque[t]")
+    load_landing_stream(lines, spec_catalog(read_table(spark, root, "table_specs")), warehouse, f"{base}/checkpoint")
+    return landing_stream_report(warehouse)
 
 
 def stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -5,10 +5,9 @@ files with that name, or a single file); table and run date exist only in the
 name.  Lines arrive as rows ``(path, line_no, line)``: from a stored table, or
 from files with :func:`read_lines`.
 
-Whether a line is exactly one JSON object is decided by Python's ``json``
-module in an Arrow-batched pandas UDF, because Spark's JSON reader accepts
-trailing garbage, single quotes and unquoted ``NaN``.  Field values are then
-extracted JVM-side with ``from_json`` into a string map.
+Lines are read by Python's ``json`` module in an Arrow UDF, because Spark's JSON
+reader accepts trailing garbage, single quotes and unquoted ``NaN``, and writes
+numbers and nested values anew instead of keeping their text.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from quarry.functions import workers
 from quarry.functions.values import parse_date
@@ -111,27 +109,27 @@ def match_specs(files: DataFrame, specs: DataFrame) -> DataFrame:
     return joined.drop("_want")
 
 
-_classify_udf = pandas_udf(workers.json_line_problems, T.StringType())
+_CONTENT = T.StructType().add("problem", T.StringType()).add("fields", T.MapType(T.StringType(), T.StringType()))
+_content_udf = F.arrow_udf(workers.json_lines_content, _CONTENT)
 
 
-def line_problem(line: Column) -> Column:
-    """NULL for a line holding exactly one JSON object, else ``blank``,
-    ``not_object`` or ``invalid``."""
-    return _classify_udf(line)
+def read_lines_as_json(lines: DataFrame, name: str = "json") -> DataFrame:
+    """Adds a struct ``name`` with the ``problem`` and the ``fields`` of each line.
 
+    The problem is NULL for a line that holds exactly one JSON object, else
+    ``blank``, ``not_object`` or ``invalid``.  In ``fields`` (key -> value text) a JSON
+    string gives its decoded value, null gives NULL, and any other value its text
+    exactly as written (``1.10`` stays ``1.10``).
+    """
+    return lines.withColumn(name, _content_udf("line"))
 
-def parse_records(lines: DataFrame) -> DataFrame:
-    """Lines that hold exactly one JSON object, with ``fields``: key -> value text.
 
-    A JSON string gives its decoded value, any other value its JSON text, JSON
-    null gives NULL.  ``keys`` lists the distinct keys as written.
-    """
-    ok = lines.withColumn("_problem", line_problem(F.col("line"))).where(F.col("_problem").isNull()).drop("_problem")
-    return ok.withColumn("fields", F.from_json("line", T.MapType(T.StringType(), T.StringType()))).withColumn(
-        "keys", F.map_keys("fields")
-    )
+def parse_records(lines: DataFrame) -> DataFrame:
+    """Lines that hold exactly one JSON object, with their ``fields``."""
+    read = read_lines_as_json(lines, "_json").where("_json.problem IS NULL")
+    return read.withColumn("fields", F.col("_json.fields")).drop("_json")
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Lines that are not exactly one JSON object, with ``reason``."""
-    return lines.withColumn("reason", line_problem(F.col("line"))).where(F.col("reason").isNotNull())
+    return read_lines_as_json(lines, "_json").withColumn("reason", F.col("_json.problem")).drop("_json").where("reason IS NOT NULL")

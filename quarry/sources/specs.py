@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.names import quoted
 from quarry.functions.values import strip_ws
 
 # Spec datatypes that map to a table type (lower-cased): text, integer,
@@ -167,7 +168,7 @@ class TableSpec:
         return [c for c, _, _ in self.columns]
 
     def ddl_columns(self) -> str:
-        return ", ".join(f"`{c}` {t.upper()}" for c, t, _ in self.columns)
+        return ", ".join(f"{quoted(c)} {t.upper()}" for c, t, _ in self.columns)
 
     def spark_type(self, column: str) -> str:
         """Type used in flight: varchar/char become string."""
@@ -190,6 +191,12 @@ class SpecCatalog:
     invalid: frozenset[str]
     valid: dict[str, TableSpec]
 
+    def status(self, table: str) -> str:
+        """``missing_spec``, ``bad_spec``, or ``loaded`` if the table can be loaded."""
+        if table not in self.tables:
+            return "missing_spec"
+        return "loaded" if table in self.valid else "bad_spec"
+
 
 def spec_catalog(specs: DataFrame) -> SpecCatalog:
     """Spec names, invalid specs and valid column lists from one collect of

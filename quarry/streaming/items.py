@@ -1,9 +1,8 @@
 """Streaming jobs over item events.
 
-Every job reads the item stream with a file source and writes through sinks
-that keep their own commit log, with a checkpoint per query, so a restart
-resumes from the last committed micro-batch: nothing is lost and nothing is
-written twice.  ``trigger(availableNow=True)`` processes what has arrived and
+Every job reads the item stream with a file source and keeps a checkpoint, so a
+restart resumes from the last committed micro-batch.  What a batch writes counts
+once even if the batch runs again: nothing is lost and nothing is written twice.  ``trigger(availableNow=True)`` processes what has arrived and
 stops, which is how a scheduled run consumes the stream.
 """
 
@@ -16,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.functions.values import fit_int32, parse_date
 from quarry.operators.conform import over_width
 from quarry.plans.loads import QUESTIONS
+from quarry.sinks.warehouse import Warehouse
+from quarry.workspace import append_once
 
 
 def read_item_stream(
@@ -30,36 +31,32 @@ def read_item_stream(
     return reader.parquet(folder)
 
 
-def _run(writer, checkpoint: str, wait: bool = True) -> StreamingQuery:
+def run_available(writer, checkpoint: str, wait: bool = True) -> StreamingQuery:
+    """Process what has arrived, then stop."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     if wait:
         q.awaitTermination()
     return q
 
 
-def split_accepted(stream: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Accepted rows shaped to the questions table (valid ds, text and link
-    within 1,000 characters, id NULL beyond int) and rejected rows with their
-    event_id and reason."""
-    day = parse_date("ds")
-    shaped = stream.select(
-        "event_id", "ds", "text", "link", fit_int32("id").alias("id"), day.alias("day")
-    ).withColumn("_over", over_width(QUESTIONS))
-    ok = F.col("day").isNotNull() & ~F.col("_over")
-    accepted = shaped.where(ok).select("text", "link", "id", F.col("day").alias("ds"))
-    reason = F.when(F.col("day").isNull(), F.lit("invalid_ds")).otherwise(F.lit("over_width"))
-    rejected = shaped.where(~ok).select("event_id", "ds", "text", "link", "id", reason.alias("reason"))
-    return accepted, rejected
+def stream_ingest_job(stream: DataFrame, warehouse: Warehouse, landing: str, checkpoint: str) -> None:
+    """Append items to the catalog table ``questions`` and land them as JSON Lines, both by day.
 
+    Items without a valid run date, or with text or link over 1,000 characters, go to
+    the table's quarantine with their event_id.  An id beyond int is NULL.  The stream
+    is read once; each micro-batch reaches both places once, also when it runs again
+    after a crash.
+    """
+    warehouse.ensure_table(QUESTIONS)
 
-def stream_ingest_job(stream: DataFrame, landing: str, table: str, quarantine: str, checkpoints: str) -> None:
-    """Land accepted rows as JSON Lines and append them to the questions table,
-    both partitioned by ds; rejected rows go to a quarantine.  Three queries,
-    one checkpoint each; each file sink commits exactly once per batch."""
-    accepted, rejected = split_accepted(stream)
-    _run(accepted.writeStream.format("json").partitionBy("ds").option("path", landing), f"{checkpoints}/landing")
-    _run(accepted.writeStream.format("parquet").partitionBy("ds").option("path", table), f"{checkpoints}/table")
-    _run(rejected.writeStream.format("parquet").option("path", quarantine), f"{checkpoints}/quarantine")
+    def write(batch: DataFrame, number: int) -> None:
+        rows = batch.select("text", "link", fit_int32("id").alias("id"), parse_date("ds").alias("ds"), F.struct("event_id", F.col("ds").alias("label")).alias("source"))
+        problem = F.when(F.col("ds").isNull(), F.lit("invalid_ds"))
+        accepted = rows.where(F.col("ds").isNotNull() & ~over_width(QUESTIONS)).drop("source")
+        append_once(accepted, landing, f"{checkpoint}/batches/{number}/landing", "json", ["ds"])
+        warehouse.append_batch(rows, "questions", f"{checkpoint}/batches/{number}/questions", problem, F.col("source"))
+
+    run_available(stream.writeStream.foreachBatch(write), checkpoint)
 
 
 def daily_counts_job(stream: DataFrame, out: str, checkpoint: str) -> None:
@@ -72,7 +69,7 @@ def daily_counts_job(stream: DataFrame, out: str, checkpoint: str) -> None:
     def write(batch: DataFrame, _batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(out)
 
-    _run(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
+    run_available(counts.writeStream.outputMode("complete").foreachBatch(write), checkpoint)
 
 
 def dedupe_job(stream: DataFrame, out: str, checkpoint: str, watermark: str | None = None) -> None:
@@ -83,7 +80,7 @@ def dedupe_job(stream: DataFrame, out: str, checkpoint: str, watermark: str | No
         deduped = stream.withWatermark("emitted_at", watermark).dropDuplicatesWithinWatermark(["event_id"])
     else:
         deduped = stream.dropDuplicates(["event_id"])
-    _run(deduped.writeStream.format("parquet").option("path", out), checkpoint)
+    run_available(deduped.writeStream.format("parquet").option("path", out), checkpoint)
 
 
 def hourly_host_job(stream: DataFrame, out: str, checkpoint: str, lateness: str = "2 hours") -> None:
@@ -95,4 +92,4 @@ def hourly_host_job(stream: DataFrame, out: str, checkpoint: str, lateness: str
     flat = counts.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "host", "num_items"
     )
-    _run(flat.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+    run_available(flat.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)

@@ -35,6 +35,58 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/quarry/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The path and its file system, whatever store it is in."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at, at.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Folders in ``parent`` that a Spark job wrote to the end."""
+    pattern, store = _file_system(spark, f"{parent}/*/_SUCCESS")
+    return [f"{parent}/{f.getPath().getParent().getName()}" for f in store.globStatus(pattern) or []]
+
+
+def data_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Folders below ``folder``, relative to it, that hold data files."""
+    at, store = _file_system(spark, folder)
+    if not store.exists(at):
+        return []
+    root = store.resolvePath(at).toString() + "/"
+    found, files = set(), store.listFiles(at, True)
+    while files.hasNext():
+        path = files.next().getPath()
+        if not path.getName().startswith(("_", ".")):
+            found.add(path.getParent().toString().removeprefix(root))
+    return sorted(found)
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of folder ``source`` to folder ``target``; their names stay."""
+    at, store = _file_system(spark, source)
+    to, _ = _file_system(spark, target)
+    store.mkdirs(to)
+    for file in store.listStatus(at):
+        name = file.getPath().getName()
+        if not name.startswith(("_", ".")) and not store.rename(file.getPath(), _file_system(spark, f"{target}/{name}")[0]):
+            raise OSError(f"{file.getPath()} could not be moved to {target}")
+
+
+def append_once(rows: DataFrame, target: str, log: str, fmt: str, partition_by: list[str]) -> None:
+    """Add ``rows`` to folder ``target``, once however often this runs with the same ``log``.
+
+    The rows are first written to a folder in ``log``; once they are complete, their
+    files are moved to ``target``.  Both must be on one file system.
+    """
+    spark = rows.sparkSession
+    complete = finished_folders(spark, log)
+    folder = complete[0] if complete else f"{log}/{uuid.uuid4().hex[:12]}"
+    if not complete:
+        rows.write.partitionBy(*partition_by).format(fmt).save(folder)
+    for part in data_folders(spark, folder):
+        move_files(spark, f"{folder}/{part}", f"{target}/{part}")
+
+
 def stored_versions(spark: SparkSession, location: str, table: str = "") -> tuple[int, int]:
     """The last version ``v<n>`` under ``location`` whose ``table`` was written to
     the end, and the last one begun; 0 if there is none."""

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import tempfile
 
+from quarry.sinks.warehouse import Warehouse
 from quarry.streaming.items import daily_counts_job, dedupe_job, read_item_stream, stream_ingest_job
 
 SCHEMA = (
@@ -33,17 +34,20 @@ def test_ingest_restart_neither_loses_nor_repeats(spark):
     first = _events(0, 20)
     second = _events(20, 40, extra=[first[1]])  # one redelivery in a later file
     spark.createDataFrame(first, SCHEMA).coalesce(1).write.mode("append").parquet(src)
-    out = {k: os.path.join(base, k) for k in ("landing", "table", "quarantine", "ckpt")}
-    stream_ingest_job(_stream(spark, src), out["landing"], out["table"], out["quarantine"], out["ckpt"])
+    landing, checkpoint = f"{base}/landing", f"{base}/checkpoint"
+    warehouse = Warehouse(spark, f"{base}/warehouse")
+    stream_ingest_job(_stream(spark, src), warehouse, landing, checkpoint)
     spark.createDataFrame(second, SCHEMA).coalesce(1).write.mode("append").parquet(src)
-    stream_ingest_job(_stream(spark, src), out["landing"], out["table"], out["quarantine"], out["ckpt"])
-    stream_ingest_job(_stream(spark, src), out["landing"], out["table"], out["quarantine"], out["ckpt"])
-    table = spark.read.parquet(out["table"])
+    stream_ingest_job(_stream(spark, src), warehouse, landing, checkpoint)
+    stream_ingest_job(_stream(spark, src), warehouse, landing, checkpoint)
+    table = warehouse.scan("questions")
     allrows = first + second
     valid = [r for r in allrows if r[3] in ("2024-01-01", "2024-01-02") and len(r[8]) <= 1000]
     assert table.count() == len(valid)
-    assert spark.read.parquet(out["quarantine"]).count() + table.count() == len(allrows)
-    assert spark.read.json(out["landing"]).count() == len(valid)
+    rejected = spark.read.parquet(warehouse.quarantine_location("questions"))
+    assert {r.source.event_id for r in rejected.collect()} == {r[0] for r in allrows} - {r[0] for r in valid}
+    assert rejected.count() + table.count() == len(allrows)
+    assert spark.read.json(landing).count() == len(valid)
     ids = sorted(r.id for r in table.collect() if r.id is not None)
     assert 2**33 not in ids
 

@@ -52,9 +52,9 @@ def test_overwrite_is_idempotent_and_spares_other_days(spark, wh):
     wh.append_partition(_rows(spark, [("old", "/o", 1)]), "questions", D1)
     wh.append_partition(_rows(spark, [("keep", "/k", 2)]), "questions", D2)
     new = _rows(spark, [("n1", "/n", 3), ("n1", "/n", 3)])
-    wh.overwrite_partition(new, "questions", D1, QUESTIONS)
+    wh.overwrite_partition(new, "questions", D1)
     once = _bag(wh.scan("questions"))
-    wh.overwrite_partition(new, "questions", D1, QUESTIONS)
+    wh.overwrite_partition(new, "questions", D1)
     assert _bag(wh.scan("questions")) == once
     assert _bag(wh.scan("questions", D1)) == [("n1", "/n", 3, D1), ("n1", "/n", 3, D1)]
     assert _bag(wh.scan("questions", D2)) == [("keep", "/k", 2, D2)]
@@ -63,13 +63,13 @@ def test_overwrite_is_idempotent_and_spares_other_days(spark, wh):
 def test_failed_overwrite_keeps_the_old_day(spark, wh):
     wh.append_partition(_rows(spark, [("old", "/o", 1)]), "questions", D1)
     with pytest.raises(WidthOverflowError):
-        wh.overwrite_partition(_rows(spark, [("x" * 1001, "/n", 3)]), "questions", D1, QUESTIONS)
+        wh.overwrite_partition(_rows(spark, [("x" * 1001, "/n", 3)]), "questions", D1)
     assert _bag(wh.scan("questions", D1)) == [("old", "/o", 1, D1)]
 
 
 def test_zero_rows_empty_the_day(spark, wh):
     wh.append_partition(_rows(spark, [("old", "/o", 1)]), "questions", D1)
-    wh.overwrite_partition(_rows(spark, []), "questions", D1, QUESTIONS)
+    wh.overwrite_partition(_rows(spark, []), "questions", D1)
     assert wh.scan("questions", D1).count() == 0
 
 
@@ -86,7 +86,7 @@ def test_sinks_keep_text_that_sql_would_mangle(spark, wh):
     tricky = [("x${foo}y", "a\u00a0b", 1), ("it's \\ \"q\"", "/l?a=1&b=2", 2), ("line\nbreak", "tab\tend", None)]
     wh.append_partition(_rows(spark, tricky), "questions", D1)
     assert _bag(wh.scan("questions", D1)) == sorted([(t, l, i, D1) for t, l, i in tricky], key=repr)
-    wh.overwrite_partition(_rows(spark, tricky[:1]), "questions", D1, QUESTIONS)
+    wh.overwrite_partition(_rows(spark, tricky[:1]), "questions", D1)
     assert _bag(wh.scan("questions", D1)) == [("x${foo}y", "a\u00a0b", 1, D1)]
 
 
