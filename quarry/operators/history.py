@@ -13,6 +13,9 @@ instead of a per-id window, so a hot id does not land in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,21 +66,20 @@ def with_sequence(df: DataFrame, order_by: list[str], name: str = "idx") -> Data
     return out.drop("_m", "_p", "_l", "_off")
 
 
-def title_versions(records: DataFrame) -> DataFrame:
-    """Title versions per id from records (qid, day, emitted_at, event_id, text).
+def title_versions(records: DataFrame, order_by: Sequence[str] = ("day", "emitted_at", "event_id")) -> DataFrame:
+    """Title versions per id from records (qid, day, text and the columns of ``order_by``).
 
     Output: ``id``, ``version``, ``text``, ``valid_from``, ``valid_to`` (the
     next version's start, NULL for the last), ``is_current``.
 
-    Records get consecutive positions in (qid, day, emitted_at, event_id)
-    order; a record starts a version when the record just before it belongs
+    Records get consecutive positions in the order of qid and ``order_by``; a record starts a version when the record just before it belongs
     to another id or has another title.  Both lookups are equi-joins on
     positions, so one id with a large share of the records is spread like
     any other; the only join on ``qid`` pairs each version with its id's
     first one (one row per id), which adaptive execution splits when skewed.
     """
-    order = ["qid", "day", "emitted_at", "event_id"]
-    seq = with_sequence(records.select(*order, "text"), order)
+    order = ["qid", *order_by]
+    seq = with_sequence(records.select(*dict.fromkeys([*order, "day", "text"])), order)
     prev = seq.select((F.col("idx") + 1).alias("idx"), F.col("qid").alias("_pq"), F.col("text").alias("_pt"))
     marked = seq.join(prev, "idx", "left")
     is_start = F.col("_pq").isNull() | (F.col("_pq") != F.col("qid")) | ~F.col("_pt").eqNullSafe(F.col("text"))
@@ -95,3 +97,32 @@ def title_versions(records: DataFrame) -> DataFrame:
         valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"),
     )
+
+
+def merge_day_versions(history: DataFrame, records: DataFrame, day: dt.date) -> DataFrame:
+    """A title history after merging the records of one day.
+
+    ``history`` is in the form that :func:`title_versions` gives; ``records`` has qid,
+    emitted_at, event_id and text.  For each id with new records, its versions from
+    before ``day``, the new records, and its versions from after ``day`` are lined up
+    and numbered anew, without titles equal to the one before.  Versions dated
+    ``day`` come from an earlier merge of that day and are replaced, so a merge can run
+    again.  Other ids keep their rows.  Repeated deliveries of an event count once.
+    """
+    touched = records.select(F.col("qid").alias("id")).distinct()
+    start = F.col("valid_from")
+    old = history.join(touched, "id", "left_semi").where(start != F.lit(day))
+    old = old.select(
+        F.col("id").alias("qid"),
+        start.alias("day"),
+        F.when(start < F.lit(day), 0).otherwise(2).alias("part"),
+        F.col("version").alias("place"),
+        F.lit(None).cast("timestamp").alias("emitted_at"),
+        F.lit(None).cast("bigint").alias("event_id"),
+        "text",
+    )
+    new = records.dropDuplicates(["event_id"]).select(
+        F.col("qid").cast("bigint").alias("qid"), F.lit(day).alias("day"), F.lit(1).alias("part"), F.lit(0).alias("place"), "emitted_at", "event_id", "text"
+    )
+    versions = title_versions(old.unionByName(new), ("part", "place", "emitted_at", "event_id"))
+    return history.join(touched, "id", "left_anti").select(*versions.columns).unionByName(versions)

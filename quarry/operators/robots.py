@@ -2,9 +2,8 @@
 
 Parsing is built-in expressions: bodies are split into numbered lines with
 ``posexplode``, and each line's user-agent group comes from a running count
-over the (small, bounded) lines of one file.  Deciding a URL joins it to its
-host's rules on ``host`` and keeps the longest matching rule with
-``max_by``; the join multiplies each URL by its host's rule count only.
+over the (small, bounded) lines of one file.  A URL is joined to one row with
+its host's rules in order of precedence, and the first that matches decides.
 """
 
 from __future__ import annotations
@@ -50,7 +49,7 @@ def parse_rules(robots: DataFrame) -> DataFrame:
 def rule_regex(path: Column) -> Column:
     """A rule path as an anchored regex: ``*`` matches anything, a final ``$`` ends the match."""
     anchored = path.endswith("$")
-    body = F.when(anchored, F.expr("substring(path, 1, length(path) - 1)")).otherwise(path)
+    body = F.when(anchored, F.regexp_replace(path, "[$]$", "")).otherwise(path)
     parts = F.split(body, r"\*", -1)
     quoted = F.transform(parts, lambda p: F.when(p == "", F.lit("")).otherwise(F.concat(F.lit(r"\Q"), p, F.lit(r"\E"))))
     rx = F.concat(F.lit("^"), F.array_join(quoted, ".*"))
@@ -64,37 +63,44 @@ def path_and_query(url: Column) -> Column:
     return F.concat(F.when(path == "", F.lit("/")).otherwise(path), F.regexp_extract(url, m, 2))
 
 
-def decide(urls: DataFrame, rules: DataFrame, robots: DataFrame, agent: str = "*") -> DataFrame:
-    """``allowed`` for every row of ``urls`` (which carries ``host`` and ``absolute_url``).
+def host_rules(robots: DataFrame, rules: DataFrame, agent: str = "*") -> DataFrame:
+    """One row per stored robots.txt: ``robots_host``, ``robots_status`` and the ``rules`` for
+    ``agent``, as an array in order of precedence.
 
-    The agent's own groups are used when the host has any, else the ``*``
-    groups; empty rule paths are ignored.  Longest matching path wins, allow
-    wins a tie, no match allows.  A host without a stored robots.txt or with a
-    4xx status is fully allowed; a 5xx status disallows everything.
+    The agent's own groups count when the host has any, else the ``*`` groups.  Longer
+    paths come first, allow before disallow; empty paths are left out.
     """
     agent = agent.lower()
-    r = rules.where(F.col("agent").isin(agent, "*"))
-    has_own = r.where(F.col("agent") == agent).select("host").distinct().withColumn("own", F.lit(True))
-    r = r.join(has_own, "host", "left")
-    r = r.where(F.when(F.col("own"), F.col("agent") == agent).otherwise(F.col("agent") == "*"))
-    r = r.where("path != ''").select("host", "rule", "path", rule_regex(F.col("path")).alias("rx"), F.length("path").alias("plen"))
-    u = urls.withColumn("_pq", path_and_query(F.col("absolute_url")))
-    m = u.join(r, "host", "left")
-    hit = F.col("rx").isNotNull() & F.expr("_pq rlike rx")
-    key = [c for c in urls.columns]
-    best = m.groupBy(*key).agg(
-        F.max_by(F.col("rule") == "allow", F.when(hit, F.struct(F.col("plen"), F.col("rule") == "allow"))).alias(
-            "rule_allows"
-        )
+    own = rules.where(F.col("agent").isin(agent, "*")).groupBy("host", (F.col("agent") == agent).alias("named")).agg(
+        F.sort_array(
+            F.collect_list(
+                F.struct(F.length("path").alias("length"), (F.col("rule") == "allow").alias("allow"), rule_regex(F.col("path")).alias("pattern"))
+            ),
+            asc=False,
+        ).alias("rules")
     )
+    chosen = own.groupBy("host").agg(F.max_by("rules", "named").alias("rules"))
+    listed = F.filter("rules", lambda r: r["length"] > 0).alias("rules")
     status = robots.select("host", F.col("http_status").alias("robots_status"))
-    out = best.join(status, "host", "left")
+    return status.join(chosen, "host", "left").select(F.col("host").alias("robots_host"), "robots_status", listed)
+
+
+def decide(urls: DataFrame, rules: DataFrame, robots: DataFrame, agent: str = "*") -> DataFrame:
+    """``allowed`` for every row of ``urls`` (which carries ``host`` and ``absolute_url``).
+
+    The longest matching path wins, allow wins a tie, no match allows.  A host without
+    a stored robots.txt or with a 4xx status is fully allowed; a 5xx status disallows
+    everything.  Each URL meets one row with all rules of its host.
+    """
+    path = path_and_query(F.col("absolute_url"))
+    judged = urls.join(host_rules(robots, rules, agent), F.col("host") == F.col("robots_host"), "left")
+    first = F.get(F.filter("rules", lambda r: F.rlike(path, r["pattern"])), 0)
     allowed = (
         F.when(F.col("robots_status").between(500, 599), F.lit(False))
-        .when(F.col("robots_status") == 200, F.coalesce(F.col("rule_allows"), F.lit(True)))
+        .when(F.col("robots_status") == 200, F.coalesce(first["allow"], F.lit(True)))
         .otherwise(F.lit(True))
     )
-    return out.select(*key, allowed.alias("allowed"))
+    return judged.select(*[urls[c] for c in urls.columns], allowed.alias("allowed"))
 
 
 def filter_robots(urls: DataFrame, robots: DataFrame, agent: str = "*") -> DataFrame:

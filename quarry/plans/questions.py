@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.history import merge_latest, title_versions
+from quarry.functions.values import fit_int32
+from quarry.operators.history import merge_day_versions, merge_latest, title_versions
 from quarry.plans.items import new_question_records, question_records
+from quarry.sinks.buckets import BucketedTable
 from quarry.sinks.warehouse import Warehouse, check_day
 from quarry.sources.specs import TableSpec
-from quarry.workspace import new_workspace, stored_versions
+from quarry.sources.tables import read_table
+from quarry.workspace import new_workspace
 
 # New questions are kept whole, so text and link have no width limit here.
 NEW_QUESTIONS = TableSpec("new_questions", (("id", "int", None), ("text", "string", None), ("link", "string", None)))
@@ -20,75 +25,79 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 
 class StateTable:
-    """A Parquet current-state table that is rewritten as a new version on each merge.
+    """The latest record of every question, in buckets of ids.
 
-    The last complete version under ``location`` is the state, so a later job
-    goes on where an earlier one stopped.  One job at a time may merge.
+    A merge reads and rewrites only the buckets that its records fall in, so a later
+    job goes on where an earlier one stopped.  One job at a time may merge.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.spark = spark
-        self.location = location.rstrip("/")
-
-    def current(self) -> DataFrame | None:
-        version, _ = stored_versions(self.spark, self.location)
-        return self.spark.read.parquet(f"{self.location}/v{version}") if version else None
+        self.table = BucketedTable(spark, location, "id")
 
-    def merge(self, records: DataFrame) -> DataFrame:
-        new = merge_latest(self.current(), records)
-        path = f"{self.location}/v{stored_versions(self.spark, self.location)[1] + 1}"
-        new.write.parquet(path)
-        return self.spark.read.parquet(path)
+    def merge(self, records: DataFrame) -> DataFrame | None:
+        touched = self.table.touched(records, "qid")
+        self.table.replace(merge_latest(self.table.read(touched), records), touched)
+        return self.table.read()
 
 
 def question_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge every day's records into a current-state table keyed by question id."""
     table = StateTable(spark, new_workspace(spark, "question-state"))
     state = table.merge(_records(spark, root))
+    if state is None:
+        return spark.createDataFrame([], "id int, text string, link string, first_ds date, last_ds date")
     return state.select("id", "text", "link", "first_ds", "last_ds")
 
 
 class TitleHistory:
-    """A persistent title-history table and the records behind it.
+    """A persistent title-history table and the records behind it, in buckets of ids.
 
-    Each merge writes a new version of both under ``location``: the records
-    (one per event) and the versions.  Only ids that the new records touch
-    are recomputed; every other id's versions are carried over unchanged.
-    Merging the same records again changes nothing, and merging days in any
-    order gives the same table.
+    Each merge reads and rewrites only the buckets that its records fall in: first the
+    records (one per event), then the versions that follow from them.  Merging the
+    same records again changes nothing, and merging days in any order gives the same
+    table.  If a merge fails, run it again before the next one.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.spark = spark
-        self.location = location.rstrip("/")
+        self.records = BucketedTable(spark, f"{location.rstrip('/')}/records", "qid")
+        self.versions = BucketedTable(spark, f"{location.rstrip('/')}/versions", "id")
 
-    def _read(self, what: str) -> DataFrame | None:
-        # The history is written last, so it tells which versions are complete.
-        version, _ = stored_versions(self.spark, self.location, "history")
-        return self.spark.read.parquet(f"{self.location}/v{version}/{what}") if version else None
+    def merge(self, new: DataFrame) -> DataFrame | None:
+        """Merge records (event_id, qid, day, emitted_at, text) and return the new history."""
+        new = new.select("event_id", "qid", "day", "emitted_at", "text")
+        touched = self.records.touched(new)
+        old = self.records.read(touched)
+        self.records.replace((new if old is None else old.unionByName(new)).dropDuplicates(["event_id"]), touched)
+        if touched:
+            self.versions.replace(title_versions(self.records.read(touched)), touched)
+        return self.versions.read()
 
-    def records(self) -> DataFrame | None:
-        return self._read("records")
 
-    def history(self) -> DataFrame | None:
-        return self._read("history")
+def merge_question_day(table: BucketedTable, records: DataFrame, day: dt.date) -> None:
+    """Merge one day's records into a stored title history (see :func:`merge_day_versions`).
 
-    def merge(self, new: DataFrame) -> DataFrame:
-        """Merge records (event_id, qid, day, emitted_at, text) and return the new history."""
-        new = new.select("event_id", "qid", "day", "emitted_at", "text")
-        old = self.records()
-        touched = new.select("qid").distinct()
-        merged = (new if old is None else old.unionByName(new)).dropDuplicates(["event_id"])
-        path = f"{self.location}/v{stored_versions(self.spark, self.location)[1] + 1}"
-        merged.write.parquet(f"{path}/records")
-        merged = self.spark.read.parquet(f"{path}/records")
-        versions = title_versions(merged.join(touched, "qid", "left_semi"))
-        prev = self.history()
-        if prev is not None:
-            kept = prev.join(touched.withColumnRenamed("qid", "id"), "id", "left_anti")
-            versions = kept.unionByName(versions)
-        versions.write.parquet(f"{path}/history")
-        return self.history()
+    Only buckets with ids of that day are read and written.
+    """
+    touched = table.touched(records, "qid")
+    history = table.read(touched)
+    if history is None:
+        versions = title_versions(records.withColumn("day", F.lit(day)).dropDuplicates(["event_id"]))
+    else:
+        versions = merge_day_versions(history, records, day)
+    table.replace(versions, touched)
+
+
+def question_history_merge(spark: SparkSession, root: str, day: str = "2024-01-01") -> DataFrame:
+    """The stored title history after merging one day's items into it."""
+    d = check_day(day)
+    table = BucketedTable(spark, new_workspace(spark, "title-history"), "id")
+    table.replace(read_table(spark, root, "title_history"))
+    items = read_table(spark, root, "item_events").where((F.col("ds") == F.lit(d.isoformat())) & F.col("text").isNotNull())
+    records = items.select(fit_int32("id").alias("qid"), "emitted_at", "event_id", "text").where("qid IS NOT NULL")
+    merge_question_day(table, records, d)
+    columns = ["id", "version", "text", "valid_from", "valid_to", "is_current"]
+    merged = table.read()
+    return merged.select(columns) if merged else read_table(spark, root, "title_history").select(columns)
 
 
 def question_history(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +108,10 @@ def question_history(spark: SparkSession, root: str) -> DataFrame:
     """
     rec = question_records(spark, root).where(F.col("text").isNotNull())
     table = TitleHistory(spark, new_workspace(spark, "question-history"))
-    return table.merge(rec.select("event_id", "qid", "day", "emitted_at", "text"))
+    history = table.merge(rec)
+    if history is None:
+        return spark.createDataFrame([], "id int, version int, text string, valid_from date, valid_to date, is_current boolean")
+    return history
 
 
 def new_questions(spark: SparkSession, root: str, day: str = "2024-01-01") -> DataFrame:

@@ -1,6 +1,7 @@
 """Pagination walks, URL keys, domain filter and robots rules."""
 
 import random
+from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
 
@@ -126,3 +127,23 @@ def test_filter_robots_keeps_allowed_rows(spark):
     robots = spark.createDataFrame([("a.com", 200, "User-agent: *\nDisallow: /private\n")], "host string, http_status int, body string")
     urls = spark.createDataFrame([(1, "http://a.com/private/x", "a.com"), (2, "http://a.com/open", "a.com")], "url_id bigint, absolute_url string, host string")
     assert [r.url_id for r in filter_robots(urls, robots).collect()] == [2]
+
+
+def test_resolution_equals_urljoin(spark, capsys):
+    rng = random.Random(5)
+    bases = ["http://a.example.com", "https://a.example.com/b/c/d?q=1", "http://a.example.com:80/b/", "http://u@a.example.com/b;x/c?y#z"]
+    segments = ["g", "..", ".", "h;p", "%20", "é", "..g", "g.", "..."]
+    refs = ["", "//other.example.com/x/../y", "?y=1", "?y#s", "#s", "g?y/../x", "mailto:a@b", "http://x.example.com/../a", " \tg\nh", ";x", "/"]
+    refs += [rng.choice(["", "/"]) + "/".join(rng.choices(segments, k=rng.randint(1, 6))) + rng.choice(["", "/", "?a=/../b", "#f"]) for _ in range(400)]
+    rows = [(b, r) for b in bases for r in refs]
+    got = spark.createDataFrame(rows, "b string, r string").select("b", "r", resolve_url("b", "r").alias("u"))
+    wrong = [(b, r, u, urljoin(b, r)) for b, r, u in got.collect() if u != urljoin(b, r)]
+    assert not wrong, wrong[:10]
+    got.explain()
+    assert "Python" not in capsys.readouterr().out
+
+
+def test_empty_parameters_are_kept(spark):
+    df = spark.createDataFrame([("http://a.example.com/p?b=1&&a=2",), ("http://a.example.com/p?",), ("http://a.example.com/p?&",)], "u string")
+    keys = [r[0] for r in df.select(canonical_url(F.col("u"))).collect()]
+    assert keys == ["http://a.example.com/p?&a=2&b=1", "http://a.example.com/p", "http://a.example.com/p?&"]

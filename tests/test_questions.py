@@ -4,6 +4,8 @@ import datetime as dt
 
 from quarry.operators.history import merge_latest, title_versions
 from quarry.operators.quality import dedupe, partition_counts
+from quarry.plans.questions import merge_question_day
+from quarry.sinks.buckets import BucketedTable
 
 T0 = dt.datetime(2024, 1, 1, 0, 0)
 SCHEMA = "event_id bigint, qid int, text string, link string, day date, emitted_at timestamp"
@@ -141,3 +143,49 @@ def test_state_goes_on_in_a_new_job(spark, tmp_path):
         (7, 2, "B", days[1], None, True),
         (8, 1, "x", days[0], None, True),
     ]
+
+
+def version_rows(history):
+    return sorted(tuple(r) for r in history.select("id", "version", "text", "valid_from", "valid_to", "is_current").collect())
+
+
+def test_day_merges_into_the_stored_history(spark, tmp_path):
+    d = [dt.date(2024, 1, i) for i in range(1, 8)]
+    history = [
+        (7, 1, "A", d[0], d[2], False),
+        (7, 2, "old merge", d[2], d[4], False),
+        (7, 3, "B", d[4], None, True),
+        (8, 1, "x", d[5], None, True),
+        (9, 1, "kept", d[2], None, True),
+    ]
+    schema = "id long, version int, text string, valid_from date, valid_to date, is_current boolean"
+    BucketedTable(spark, f"{tmp_path}/h", "id", 64).replace(spark.createDataFrame(history, schema))
+    before = BucketedTable(spark, f"{tmp_path}/h", "id").folders()
+    later = T0 + dt.timedelta(hours=1)
+    rows = [(3, 7, "B", later), (2, 7, "b", later), (1, 7, "A", T0), (1, 7, "A", T0), (4, 8, "x", T0), (5, 10, "new", T0)]
+    records = spark.createDataFrame(rows, "event_id long, qid int, text string, emitted_at timestamp")
+    for _ in range(2):  # the same day again, by a new object
+        table = BucketedTable(spark, f"{tmp_path}/h", "id")
+        merge_question_day(table, records, d[2])
+        assert version_rows(table.read()) == [
+            (7, 1, "A", d[0], d[2], False),
+            (7, 2, "b", d[2], d[2], False),
+            (7, 3, "B", d[2], None, True),
+            (8, 1, "x", d[2], None, True),
+            (9, 1, "kept", d[2], None, True),
+            (10, 1, "new", d[2], None, True),
+        ]
+    changed = set(table.touched(records, "qid"))
+    after = table.folders()
+    assert {b for b in before if before[b] != after[b]} <= changed and set(before) - changed
+
+
+def test_history_without_new_records_stays(spark, tmp_path):
+    table = BucketedTable(spark, f"{tmp_path}/h", "id")
+    records = spark.createDataFrame([(1, 7, "A", T0)], "event_id long, qid int, text string, emitted_at timestamp")
+    merge_question_day(table, records.limit(0), dt.date(2024, 1, 1))
+    assert table.read() is None
+    merge_question_day(table, records, dt.date(2024, 1, 1))
+    folders = table.folders()
+    merge_question_day(table, records.limit(0), dt.date(2024, 1, 2))
+    assert table.folders() == folders and table.read().count() == 1
