@@ -14,14 +14,16 @@ Rules:
 - direct text: text nodes whose parent is the anchor itself, with adjacent text
   events merged, entities decoded, not trimmed, empty ones left out.
 
-This module only depends on the standard library so that executors can import
-it without the rest of the package.
+This module only depends on the standard library and pyarrow, so that executors can
+run it without the rest of the package.
 """
 
 from __future__ import annotations
 
 from html.parser import HTMLParser
 
+import pyarrow as pa
+
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input keygen link meta param source track wbr".split()
 )
@@ -106,6 +108,40 @@ class _AnchorWalker(HTMLParser):
         self._close_anchor()
 
 
+class _BlockWalker(_AnchorWalker):
+    """Also notes which of the open blocks each anchor begins in.  A block is an
+    element ``tag`` of class ``name``, up to its own closing tag."""
+
+    def __init__(self, tag: str, name: str) -> None:
+        super().__init__()
+        self.blocks: list[list[tuple[dict, list[str]]]] = []
+        self._tag, self._name = tag, name
+        self._open: list[int | None] = []  # the block, if it is one, of each open element `tag`
+        self._within: list[int] = []
+
+    def handle_starttag(self, tag, attrs):
+        super().handle_starttag(tag, attrs)
+        if tag == "a":
+            self._within = [block for block in self._open if block is not None]
+        elif tag == self._tag:
+            is_block = self._attr_dict(attrs).get("class") == self._name
+            self._open.append(len(self.blocks) if is_block else None)
+            if is_block:
+                self.blocks.append([])
+
+    def handle_endtag(self, tag):
+        super().handle_endtag(tag)
+        if tag == self._tag and self._open:
+            self._open.pop()
+
+    def _close_anchor(self):
+        known = len(self.anchors)
+        super()._close_anchor()
+        for anchor in self.anchors[known:]:
+            for block in self._within:
+                self.blocks[block].append(anchor)
+
+
 def walk_anchors(html: str) -> tuple[list[tuple[dict, list[str]]], str | None]:
     """All anchors of a page in document order, plus the first base href.
 
@@ -128,3 +164,31 @@ def matches(attrs: dict, equal: dict | None, present: tuple) -> bool:
         if k not in attrs:
             return False
     return True
+
+
+def block_anchors(tag: str, name: str):
+    """Batch code that lists, for each page, its blocks with the anchors inside."""
+    anchor = pa.struct([("class", pa.string()), ("href", pa.string()), ("texts", pa.list_(pa.string()))])
+
+    def walk(pages: pa.Array) -> pa.Array:
+        found = []
+        for html in pages.to_pylist():
+            walker = _BlockWalker(tag, name)
+            walker.feed(html or "")
+            walker.close()
+            found.append([[{"class": a.get("class"), "href": a.get("href"), "texts": t} for a, t in block] for block in walker.blocks])
+        return pa.array(found, pa.list_(pa.list_(anchor)))
+
+    return walk
+
+
+def listing_contents(pages: pa.Array) -> pa.Array:
+    """For each page, the href of its first next link, the base href, and its question anchors."""
+    item = pa.struct([("href", pa.string()), ("texts", pa.list_(pa.string()))])
+    found = []
+    for html in pages.to_pylist():
+        anchors, base = walk_anchors(html or "")
+        following = next((a["href"] for a, _ in anchors if matches(a, {"rel": "next"}, ("href",))), None)
+        items = [{"href": a.get("href"), "texts": t} for a, t in anchors if a.get("class") == "s-link"]
+        found.append({"next_href": following, "base_href": base, "items": items})
+    return pa.array(found, pa.struct([("next_href", pa.string()), ("base_href", pa.string()), ("items", pa.list_(item))]))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.html_anchors import matches, walk_anchors
+from quarry.functions.html_anchors import block_anchors, listing_contents, matches, walk_anchors
 from quarry.functions.urls import resolve_url
 from quarry.functions.values import fit_int32
 
@@ -33,6 +33,11 @@ ANCHOR_FIELDS = [
 ]
 
 
+_ITEM = T.StructType().add("href", T.StringType()).add("texts", T.ArrayType(T.StringType()))
+_LISTING = T.StructType().add("next_href", T.StringType()).add("base_href", T.StringType()).add("items", T.ArrayType(_ITEM))
+_ANCHOR = T.StructType().add("class", T.StringType()).add("href", T.StringType()).add("texts", T.ArrayType(T.StringType()))
+
+
 def extract_anchors(
     pages: DataFrame,
     *,
@@ -223,9 +228,22 @@ def question_anchors(pages: DataFrame, keep: Sequence[str] = ("page_id",), html_
     return extract_anchors(pages, keep=keep, html_col=html_col, equal={"class": "s-link"})
 
 
-def _resolved_next(df: DataFrame) -> Column:
-    base = F.when(F.col("base_href").isNotNull(), resolve_url(F.col("url"), F.col("base_href"))).otherwise(F.col("url"))
-    return F.when(F.col("href").isNotNull(), resolve_url(base, F.col("href")))
+def page_blocks(html: Column, tag: str, name: str) -> Column:
+    """The elements ``tag`` of class ``name`` on a page, each as an array of the anchors
+    (``class``, ``href``, ``texts``) that begin before its own closing tag."""
+    return F.arrow_udf(block_anchors(tag, name), T.ArrayType(T.ArrayType(_ANCHOR)))(html)
+
+
+def listing_content(html: Column) -> Column:
+    """What a listing page tells, read in one pass: ``next_href``, ``base_href`` and
+    ``items`` (``href`` and ``texts`` of its question anchors, in order)."""
+    return F.arrow_udf(listing_contents, _LISTING)(html)
+
+
+def absolute_href(href: Column, base_href: Column, url: Column) -> Column:
+    """A link made absolute by the page's base href, if it has one, and its url."""
+    base = F.when(base_href.isNotNull(), resolve_url(url, base_href)).otherwise(url)
+    return F.when(href.isNotNull(), resolve_url(base, href))
 
 
 def next_links(pages: DataFrame, keep=("page_id", "url"), all_pages: bool = False) -> DataFrame:
@@ -237,5 +255,5 @@ def next_links(pages: DataFrame, keep=("page_id", "url"), all_pages: bool = Fals
     ``all_pages``.
     """
     a = first_anchor(pages, keep=keep, equal={"rel": "next"}, present=("href",))
-    out = a.select(*keep, _resolved_next(a).alias("next_url"))
+    out = a.select(*keep, absolute_href(F.col("href"), F.col("base_href"), F.col("url")).alias("next_url"))
     return out if all_pages else out.where(F.col("next_url").isNotNull())

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.plans.landing import question_records_from_landing
-from quarry.sources.hive_text import fields, partition_label, read_hive_text
+from quarry.sources.hive_text import fields, join_split_records, partition_label, read_hive_text
 from quarry.sources.tables import read_table
-from quarry.workspace import new_workspace
+from quarry.workspace import durable, new_workspace
 from quarry.functions.values import parse_date
 
 QUESTION_FIELDS = ["text", "link", "id"]
@@ -58,6 +58,20 @@ def legacy_warehouse_migration(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema("text string, link string, id int, ds date").parquet(out)
 
 
+def legacy_record_repair(spark: SparkSession, root: str) -> DataFrame:
+    """The legacy warehouse as a typed table by day, with split records put together again.
+
+    Lines at the end of a file that make no whole record go to a quarantine beside the table.
+    """
+    base = new_workspace(spark, "questions-repaired")
+    records = durable(join_split_records(read_table(spark, root, "warehouse_lines")))
+    records.where("NOT complete").write.parquet(f"{base}/unfinished")
+    rows = read_hive_text(records.where("complete"), QUESTION_FIELDS, {"id": "int"})
+    rows = rows.select("path", "line_no", "num_lines", *QUESTION_FIELDS, "ds")
+    rows.hint("rebalance", "ds").write.partitionBy("ds").parquet(f"{base}/questions")
+    return spark.read.schema(rows.schema).parquet(f"{base}/questions")
+
+
 def landing_warehouse_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Per date: questions records in the landing area vs rows of the legacy warehouse.
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -75,6 +76,11 @@ class StagedDays:
         counted = written.groupBy(self.outcome_column, PARTITION_COLUMN).agg(F.count(F.lit(1)))
         return {(outcome, day): n for outcome, day, n in counted.collect()}
 
+    def loaded(self) -> DataFrame:
+        """The rows that fit the table."""
+        rows = self.spark.read.parquet(self.folder)
+        return rows.where(F.col(self.outcome_column) == "loaded").drop(self.outcome_column)
+
     def rows(self, day: dt.date, outcome: str = "loaded") -> int:
         return self.counts.get((outcome, day), 0)
 
@@ -195,13 +201,14 @@ class Warehouse:
         return f"PARTITION ({quoted(PARTITION_COLUMN)} = DATE '{day}')"
 
     def stage_days(
-        self, rows: DataFrame, table: str, problem: Column | None = None, source: Column | None = None, folder: str | None = None
+        self, rows: DataFrame, table: str, problem: Column | None = None, source: Column | None = None, folder: str | None = None, keep: Sequence[str] = ()
     ) -> StagedDays:
         """Write ``rows`` (with ``ds``) to a new folder, ready to become partitions of ``table``.
 
         Columns are matched by name.  Rows with text wider than its column get the outcome
         ``over_width``, rows with a ``problem`` that one, all others ``loaded``.  ``source``
-        (say, file and line) is kept with the rows that can't be loaded.
+        (say, file and line) is kept with the rows that can't be loaded.  Columns of
+        ``keep`` are written too, for use before the days are loaded; no table shows them.
         """
         spec = self.spec(table)
         folder = folder or f"{self.location}/days/{table}-{uuid.uuid4().hex[:12]}"
@@ -212,7 +219,7 @@ class Warehouse:
         columns = [F.col(quoted(c)).cast(spec.spark_type(c)).alias(c) for c in spec.names]
         if source is not None:
             columns.append(F.when(result != "loaded", source).alias(free_name("source", [*spec.names, outcome])))
-        staged = rows.select(*columns, result.alias(outcome), PARTITION_COLUMN)
+        staged = rows.select(*columns, *keep, result.alias(outcome), PARTITION_COLUMN)
         staged.hint("rebalance", outcome, PARTITION_COLUMN).write.partitionBy(outcome, PARTITION_COLUMN).parquet(folder)
         return StagedDays(self.spark, folder, outcome)
 
@@ -287,17 +294,21 @@ class Warehouse:
             folder = complete[0]
         else:
             folder = self.stage_days(rows, table, problem, source, f"{log}/{uuid.uuid4().hex[:12]}").folder
-        for part in data_folders(self.spark, folder):
-            outcome, day = part.split("/")
-            if outcome.endswith("=loaded"):
-                target = self._location(table, check_day(day.split("=")[1]))
-            else:
-                target = f"{self.quarantine_location(table)}/{part}"
-            move_files(self.spark, f"{folder}/{part}", target)
+        parts = [part.split("/") for part in data_folders(self.spark, folder)]
+        locations = self._locations(table, [check_day(day.split("=")[1]) for outcome, day in parts if outcome.endswith("=loaded")])
+        for outcome, day in parts:
+            loaded = outcome.endswith("=loaded")
+            target = locations[day.split("=")[1]] if loaded else f"{self.quarantine_location(table)}/{outcome}/{day}"
+            move_files(self.spark, f"{folder}/{outcome}/{day}", target)
         self.spark.catalog.refreshTable(f"{self.database}.{table}")
 
-    def _location(self, table: str, day: dt.date) -> str:
-        """The folder of partition ``day``, which is created if missing."""
-        self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {self._partition(day)}")
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)} {self._partition(day)}")
-        return described.where("col_name = 'Location'").first()[1]
+    def _locations(self, table: str, days: list[dt.date]) -> dict[str, str]:
+        """The folders of some partitions, which are created if missing."""
+        described = lambda part: self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)} {part}").where("col_name = 'Location'").first()[1]
+        existing = {r[0].split("=")[1] for r in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()}
+        root = described("")
+        found = {str(d): described(self._partition(d)) if str(d) in existing else f"{root}/{PARTITION_COLUMN}={d}" for d in days}
+        new = " ".join(f"{self._partition(d)} LOCATION {_quote(found[str(d)])}" for d in days if str(d) not in existing)
+        if new:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {new}")
+        return found
