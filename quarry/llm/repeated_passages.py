@@ -7,7 +7,8 @@ repeats.  Fragments with equal text are settled by counting.  The different
 fragments of an anchor are put into one suffix array; there the previous and
 next smaller positions give each window's longest previous factor, that is,
 whether it has occurred before.  Where an anchor has too many windows for one
-array, they become rows and are counted by their hashes.
+array, its fragments are searched again with longer anchors: windows that reach
+far into other text then have an anchor of their own and drop out.
 """
 
 from __future__ import annotations
@@ -65,10 +66,14 @@ def encode_words(texts: pa.Array) -> pa.Array:
     return pa.array([WordCode(hasher, (t.as_py() or "").encode()).code.tobytes() for t in texts], pa.binary())
 
 
-def fragments_of(hasher: SpanHasher, data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """(anchor, hash of the text, first window, number of windows, 2 if the text has
+def anchor_lengths(length: int) -> list[int]:
+    """Half a window first; longer ones where too much text meets, at last whole windows."""
+    return sorted({max(1, length // 2), length - length // 8, length - length // 64, length})
+
+
+def fragments_of(hasher: SpanHasher, data: np.ndarray, length: int, part: int) -> tuple[np.ndarray, ...]:
+    """(anchor of ``part`` bytes, hash of the text, first window, number of windows, 2 if the text has
     the anchor's string more than once else 1) of each fragment."""
-    part = length // 2
     width = length - part + 1
     sums = hasher.sums(data)
     at = np.arange(len(data) - part + 1)
@@ -89,18 +94,20 @@ def fragments_of(hasher: SpanHasher, data: np.ndarray, length: int) -> tuple[np.
     return anchor[start].view(np.int64), hasher.between(sums, start, start + n + length - 1).view(np.int64), start, n, weight
 
 
-def list_fragments(length: int):
-    names = ["doc_id", "text_key", "anchor", "fragment", "start", "n", "weight"]
+FRAGMENTS = "key long, doc_id long, text_key long, anchor long, fragment long, at long, n long, weight long, start long"
 
+
+def list_fragments(length: int, part: int):
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
         for batch in batches:
             for row in range(len(batch)):
                 data = np.frombuffer(batch["data"][row].as_py() or b"", np.uint8)
                 if len(data) >= length:
-                    found = fragments_of(hasher, data, length)
-                    own = [pa.array([batch[c][row].as_py()] * len(found[0]), pa.int64()) for c in ("doc_id", "text_key")]
-                    yield pa.RecordBatch.from_arrays([*own, *map(pa.array, found)], names)
+                    found = fragments_of(hasher, data, length, part)
+                    own = [pa.array([batch[c][row].as_py()] * len(found[0]), pa.int64()) for c in ("key", "doc_id", "text_key")]
+                    start = found[2] + batch["start"][row].as_py()
+                    yield pa.RecordBatch.from_arrays([*own, *map(pa.array, found), pa.array(start)], [c.split()[0] for c in FRAGMENTS.split(", ")])
 
     return emit
 
@@ -144,12 +151,11 @@ def match_fragments(texts: list[bytes], length: int, keep_first: bool) -> list[l
     for i, p in enumerate(order):
         now = window(p)
         common[i], last = length * (now == last), now  # shorter matches don't count
-    if keep_first:
-        repeated = [n >= length for n in longest_previous(order, common)]
-    else:
-        repeated = [False] * len(order)
-        for i, p in enumerate(order):
-            repeated[p] = common[i] >= length or (i + 1 < len(order) and common[i + 1] >= length)
+    repeated = [n >= length for n in longest_previous(order, common)]
+    if not keep_first:  # the same, read from the end: has it occurred after?
+        last_position = len(order) - 1
+        following = longest_previous([last_position - p for p in order], common)
+        repeated = [again or n >= length for again, n in zip(repeated, reversed(following))]
     chosen: list[list[int]] = [[] for _ in texts]
     for (i, s), again in zip(owner, repeated):
         if again:
@@ -181,33 +187,6 @@ def match_groups(length: int, keep_first: bool):
     return emit
 
 
-def window_hashes(length: int):
-    def hashes(texts: pa.Array) -> pa.Array:
-        hasher, found = SpanHasher(), []
-        for text in texts:
-            data = np.frombuffer(text.as_py(), np.uint8)
-            at = np.arange(len(data) - length + 1)
-            found.append(hasher.between(hasher.sums(data), at, at + length).view(np.int64))
-        return pa.array(found, pa.list_(pa.int64()))
-
-    return hashes
-
-
-def count_windows(pieces: DataFrame, length: int, keep_first: bool) -> DataFrame:
-    """Repeated ranges of (``anchor``, ``fragment``, ``first``, ``bytes``), by one row for each window."""
-    hashed = F.posexplode(F.arrow_udf(window_hashes(length), "array<long>")("bytes")).alias("at", "window")
-    windows = durable(pieces.select("anchor", "fragment", "first", hashed))
-    place = F.struct("first", "at")
-    again = windows.groupBy("window").agg(F.count("*").alias("times"), F.min(place).alias("earliest")).where("times > 1")
-    hits = windows.join(again, "window").where(place != F.col("earliest") if keep_first else F.lit(True))
-
-    def join_runs(starts: pa.Array) -> pa.Array:
-        return pa.array([runs(sorted(s.as_py()), length) for s in starts], RANGES)
-
-    found = hits.groupBy("anchor", "fragment").agg(F.collect_list("at").alias("starts"))
-    return found.select("anchor", "fragment", F.arrow_udf(join_runs, RANGES_SQL)("starts").alias("ranges"))
-
-
 def cut(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     """Texts without the given byte ranges, which may overlap."""
     rows = []
@@ -234,65 +213,83 @@ def cut_words(texts: pa.Array, ranges: pa.Array) -> pa.Array:
     return cut(texts, pa.array(found, RANGES))
 
 
-def remove_repeats(documents: DataFrame, length: int = 400, keep_first: bool = True, words: bool = False, most_windows: int = 20_000) -> DataFrame:
-    """Add ``passages`` to ``documents`` (``doc_id``, ``text``): ``n_bytes``,
-    ``n_removed``, ``n_spans`` and ``kept``, the UTF-8 bytes that remain.
+def repeated_ranges(texts: DataFrame, length: int, keep_first: bool, most_windows: int, parts: list[int]) -> DataFrame:
+    """(``key``, ``ranges``) of the ``texts`` that hold repeated windows.
 
-    A byte goes if it lies in a string of ``length`` bytes that also starts
-    elsewhere, in any document; with ``keep_first`` only if it starts at an earlier
-    place (smaller id, then smaller offset).  Texts are judged as given, not as cut.
-    Null texts are empty.  Rows that repeat id and text are treated alike: both
-    copies are first, so ``keep_first`` keeps both.  Shorter texts stay whole.
-
-    With ``words``, ``length`` counts words instead, whatever white space parts
-    them; ``WORD_BYTES`` bytes of a string over ``LONG_WORD`` bytes count as one.
-
-    A task holds at most ``most_windows`` windows of one anchor in a suffix array;
-    the result doesn't depend on it.
+    ``texts`` has ``key``, ``data`` and the place of its first byte (``doc_id``, ``text_key``,
+    ``start``).  Anchors are ``parts[0]`` bytes long; the further ones are for anchors
+    with more than ``most_windows`` windows.
     """
-    length *= WORD_BYTES if words else 1
-    data = F.arrow_udf(encode_words, "binary")("text") if words else F.col("text").cast("binary")
-    key = F.xxhash64(documents["doc_id"], documents["text"])
-    fragments = documents.select("doc_id", key.alias("text_key"), data.alias("data")).mapInArrow(
-        list_fragments(length), "doc_id long, text_key long, anchor long, fragment long, start long, n long, weight long"
-    )
+    fragments = texts.mapInArrow(list_fragments(length, parts[0]), FRAGMENTS)
     again = fragments.groupBy("anchor").agg(F.sum("weight").alias("times")).where("times > 1").select("anchor")
     repeated = durable(fragments.join(again, "anchor"))
     place = F.struct("doc_id", "text_key", "start")
-    distinct = repeated.groupBy("anchor", "fragment").agg(F.count("*").alias("times"), F.min(place).alias("first"), F.first("n").alias("n"), F.max("weight").alias("weight"))
+    distinct = repeated.groupBy("anchor", "fragment").agg(
+        F.count("*").alias("times"),
+        F.min(F.struct("doc_id", "text_key", "start", "key", "at")).alias("first"),
+        F.first("n").alias("n"),
+        F.max("weight").alias("weight"),
+    )
     distinct = durable(distinct)
     several = distinct.groupBy("anchor").agg(F.sum("weight").alias("kinds"), F.sum("n").alias("windows")).where("kinds > 1")
-    several = durable(several.select("anchor", (F.col("windows") > most_windows).alias("crowded")))
+    # Windows with one anchor of full length are equal: their fragments differ in length only, and are few.
+    crowded = (F.col("windows") > most_windows) & F.lit(len(parts) > 1)
+    several = durable(several.select("anchor", crowded.alias("crowded")))
 
     def pieces(anchors: DataFrame) -> DataFrame:
-        wanted = distinct.join(anchors.select("anchor"), "anchor").groupBy(F.col("first.text_key").alias("text_key"))
+        wanted = distinct.join(anchors.select("anchor"), "anchor").groupBy(F.col("first.key").alias("key"))
         wanted = durable(wanted.agg(F.collect_list(F.struct("anchor", "fragment", "first", "n")).alias("own")))
-        sources = documents.select(key.alias("text_key"), "text").join(wanted, "text_key").dropDuplicates(["text_key"])
-        return sources.select(data.alias("data"), F.explode("own").alias("f")).select(
-            "f.anchor", "f.fragment", "f.first", F.expr(f"substring(data, cast(f.first.start + 1 as int), cast(f.n + {length - 1} as int))").alias("bytes")
+        sources = texts.select("key", "data").join(wanted, "key").dropDuplicates(["key"])
+        return sources.select("data", F.explode("own").alias("f")).select(
+            "f.anchor", "f.fragment", "f.first", F.expr(f"substring(data, cast(f.first.at + 1 as int), cast(f.n + {length - 1} as int))").alias("data")
         )
 
     matched = (
         pieces(several.where("not crowded"))
         .repartition("anchor")
         .sortWithinPartitions("anchor", "first")
-        .select("anchor", "fragment", "bytes")
+        .select("anchor", "fragment", F.col("data").alias("bytes"))
         .mapInArrow(match_groups(length, keep_first), f"anchor long, fragment long, ranges {RANGES_SQL}")
     )
-
     if not several.where("crowded").isEmpty():
-        matched = matched.union(count_windows(pieces(several.where("crowded")), length, keep_first))
+        own_key = F.xxhash64("anchor", "fragment").alias("key")
+        inner = durable(pieces(several.where("crowded")).select(own_key, "first.doc_id", "first.text_key", "first.start", "data", "anchor", "fragment"))
+        found = repeated_ranges(inner.drop("anchor", "fragment"), length, keep_first, most_windows, parts[1:])
+        matched = matched.union(inner.join(found, "key").select("anchor", "fragment", "ranges"))
 
     whole = F.array(F.struct(F.lit(0).cast("long").alias("start"), (F.col("n") + length - 1).alias("end")))
-    verdict = distinct.join(matched, ["anchor", "fragment"], "left").select("anchor", "fragment", "times", "first", "ranges")
-    later = (F.col("times") > 1) & (place != F.col("first") if keep_first else F.lit(True))
+    earliest = F.struct("first.doc_id", "first.text_key", "first.start").alias("earliest")
+    verdict = distinct.join(matched, ["anchor", "fragment"], "left").select("anchor", "fragment", "times", earliest, "ranges")
+    later = (F.col("times") > 1) & (place != F.col("earliest") if keep_first else F.lit(True))
     hits = repeated.join(durable(verdict), ["anchor", "fragment"]).withColumn("ranges", F.when(later, whole).otherwise(F.col("ranges")))
-    moved = F.transform("ranges", lambda r: F.struct((r["start"] + F.col("start")).alias("start"), (r["end"] + F.col("start")).alias("end")))
-    cuts = hits.where(F.size("ranges") > 0).groupBy("text_key").agg(F.flatten(F.collect_set(moved)).alias("cuts"))
-    cuts = durable(cuts)
-    result = F.arrow_udf(cut_words if words else cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")(documents["text"], cuts["cuts"])
+    moved = F.transform("ranges", lambda r: F.struct((r["start"] + F.col("at")).alias("start"), (r["end"] + F.col("at")).alias("end")))
+    return durable(hits.where(F.size("ranges") > 0).groupBy("key").agg(F.flatten(F.collect_set(moved)).alias("ranges")))
+
+
+def remove_repeats(documents: DataFrame, length: int = 400, keep_first: bool = True, words: bool = False, most_windows: int = 20_000) -> DataFrame:
+    """Add ``passages`` to ``documents`` (``doc_id``, ``text``): ``n_bytes``,
+    ``n_removed``, ``n_spans`` and ``kept``, the UTF-8 bytes that remain.
+
+    A byte goes if it lies in a string of ``length`` bytes that also starts
+    elsewhere, in any document; with ``keep_first`` only if it starts at an earlier
+    place (smaller id, then smaller offset).  Texts are judged as given, not as cut.
+    Null texts are empty.  Rows that repeat id and text are treated alike: both
+    copies are first, so ``keep_first`` keeps both.  Shorter texts stay whole.
+
+    With ``words``, ``length`` counts words instead, whatever white space parts
+    them; ``WORD_BYTES`` bytes of a string over ``LONG_WORD`` bytes count as one.
+
+    A task holds about ``most_windows`` windows of one anchor in a suffix array;
+    the result doesn't depend on it.
+    """
+    length *= WORD_BYTES if words else 1
+    data = F.arrow_udf(encode_words, "binary")("text") if words else F.col("text").cast("binary")
+    key = F.xxhash64(documents["doc_id"], documents["text"])
+    texts = documents.select(key.alias("key"), "doc_id", key.alias("text_key"), F.lit(0).cast("long").alias("start"), data.alias("data"))
+    cuts = repeated_ranges(texts, length, keep_first, most_windows, anchor_lengths(length))
+    result = F.arrow_udf(cut_words if words else cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept:binary>")(documents["text"], cuts["ranges"])
     own = [documents[c] for c in documents.columns if c != "passages"]
-    return documents.join(cuts, key == cuts["text_key"], "left").select(*own, result.alias("passages"))
+    return documents.join(cuts, key == cuts["key"], "left").select(*own, result.alias("passages"))
 
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:

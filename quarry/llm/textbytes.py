@@ -1,6 +1,6 @@
 """Words of whole texts as numpy arrays over the UTF-8 bytes of Arrow batches.
 
-A batch is worked through in pieces of a few megabytes, so memory depends on
+A batch is worked through in small pieces, so memory depends on
 the longest single text, not on the number of rows.  Separators are ASCII
 bytes, hence no multi-byte character is ever cut.
 """
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 128 << 10
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 #: True for space, tab, line breaks, vertical tab and form feed.
@@ -98,7 +98,7 @@ class SpanHasher:
 
     def prefixes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lengths: tuple[int, ...]) -> np.ndarray:
         """Hashes of whole spans, then one row for the first so many bytes of each;
-        works through a few megabytes at a time."""
+        works through ``PIECE_BYTES`` at a time."""
         out = np.empty((1 + len(lengths), len(starts)), np.uint64)
         i = 0
         while i < len(starts):
