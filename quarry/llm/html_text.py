@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import html
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.names import free_name, quoted
 from quarry.sources.tables import read_table
 from quarry.workspace import durable
 
@@ -44,6 +46,11 @@ ASIDE_NAMES = set(
 FRAMES = set("html body main article".split())
 #: An element with a larger share of a page's text is no aside, whatever its names.
 WRAPS = 0.9
+#: Elements nested deeper count as part of the one at this depth, as in browsers.
+DEEPEST = 500
+#: Text inside a host's articles is only taken as template if so many other pages have it.
+LEAST_COPIES = 5
+HEADING = re.compile(r"/h[1-6](?:[.][^/]*)?$")
 Leaf = tuple[str, int, tuple[str, ...], str]
 
 
@@ -77,7 +84,7 @@ def leaves(page: str) -> list[Leaf]:
         if not token["end"]:
             names = " ".join(x or y or z for x, y, z in NAMES.findall(token["attributes"])).lower().replace("/", "-").split()
             above, named = stack[-1][1:]
-            path = f"{above}/{'.'.join([tag, *names])}"
+            path = f"{above}/{'.'.join([tag, *names])}" if len(stack) <= DEEPEST else above
             if tag in ASIDE_TAGS or (tag == "header" and "/article" not in above):
                 named = None
             elif named is not None and tag not in FRAMES and not ASIDE_NAMES.isdisjoint(names):
@@ -113,60 +120,90 @@ def block_key(block: tuple[str, str]) -> str:
     return hashlib.md5("\n".join(block).encode(errors="replace")).hexdigest()
 
 
-def tree(page: str) -> dict:
-    """Nested elements as {label: node}, equal siblings merged; ``""`` holds a node's own text."""
-    return nest(without_asides(leaves(page)))
+Tree = dict[str, tuple[list[str], dict[str, int]]]
 
 
-def nest(pieces: list[Leaf]) -> dict:
-    root: dict = {"": []}
+def tree(pieces: list[Leaf]) -> Tree:
+    """Elements by their path: own text, and the paths of the children with their order.
+    Equal siblings are merged; parents come before their children."""
+    found: Tree = {"": ([], {})}
     for path, _, _, text in pieces:
         if text.strip():
-            node = root
-            for label in path.split("/")[1:]:
-                node = node.setdefault(label, {"": []})
-            node[""].append(text)
-    return root
-
-
-def align(a: dict, b: dict) -> tuple[int, list[tuple[str, dict, dict | None]]]:
-    """Simple tree matching: (size of the largest match that keeps the order of
-    children, a's children each with its partner in b or None)."""
-    left, right = [k for k in a if k], [k for k in b if k]
-    pairs = {k: align(a[k], b[k])[0] for k in left if k in b}
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    for i, x in enumerate(left):
-        for j, y in enumerate(right):
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + pairs[x] if x == y else 0)
-    matched, i, j = [], len(left), len(right)
-    while i:
-        if j and left[i - 1] == right[j - 1] and best[i][j] == best[i - 1][j - 1] + pairs[left[i - 1]]:
-            matched.append((left[i - 1], a[left[i - 1]], b[right[j - 1]]))
-            i, j = i - 1, j - 1
-        elif j and best[i][j] == best[i][j - 1]:
-            j -= 1
-        else:
-            matched.append((left[i - 1], a[left[i - 1]], None))
-            i -= 1
-    return best[-1][-1] + 1, matched
-
-
-def varying(a: dict, b: dict | None, path: str, sums: dict[str, int]) -> int:
-    """Add the characters of ``a`` that differ from ``b`` to the sums of all paths."""
-    own = sum(map(len, a[""])) if b is None or a[""] != b[""] else 0
-    for label, x, y in align(a, b or {"": []})[1]:
-        own += varying(x, y, f"{path}/{label}", sums)
-    sums[path] = sums.get(path, 0) + own
-    return own
+            new = []
+            at = path
+            while at not in found:
+                new.append(at)
+                at = at.rpartition("/")[0]
+            for below in reversed(new):
+                siblings = found[below.rpartition("/")[0]][1]
+                siblings[below] = len(siblings)
+                found[below] = ([], {})
+            found[path][0].append(text)
+    return found
+
+
+def heaviest_rising(items: list[tuple[int, int]]) -> tuple[int, list[int]]:
+    """(weight, positions in ``items``) of the heaviest choice of (place, weight) whose
+    places rise; all places differ."""
+    places: list[int] = []  # where the best choices end, with ever larger totals
+    totals: list[int] = []
+    ends: list[int] = []
+    before = []
+    for i, (place, weight) in enumerate(items):
+        at = bisect_left(places, place)
+        before.append(ends[at - 1] if at else -1)
+        total = weight + (totals[at - 1] if at else 0)
+        worse = at
+        while worse < len(places) and totals[worse] <= total:
+            worse += 1
+        places[at:worse], totals[at:worse], ends[at:worse] = [place], [total], [i]
+    chosen, i = [], ends[-1] if ends else -1
+    while i >= 0:
+        chosen.append(i)
+        i = before[i]
+    return (totals[-1] if totals else 0), chosen[::-1]
+
+
+def align(a: Tree, b: Tree) -> tuple[int, set[str]]:
+    """Simple tree matching: size and paths of the largest match that keeps the order of
+    siblings.  As siblings have different labels, nodes can only match at equal paths."""
+    sizes: dict[str, int] = {}
+    partners: dict[str, list[str]] = {}
+    for path in reversed(a):  # children before their parents
+        if path in b:
+            places = b[path][1]
+            shared = [child for child in a[path][1] if child in places]
+            weight, chosen = heaviest_rising([(places[child], sizes[child]) for child in shared])
+            sizes[path], partners[path] = weight + 1, [shared[i] for i in chosen]
+    matched, later = set(), [""]
+    while later:
+        path = later.pop()
+        matched.add(path)
+        later += partners[path]
+    return sizes[""], matched
+
+
+def varying(a: Tree, b: Tree) -> dict[str, int]:
+    """How many characters at and below each path of ``a`` differ from ``b``."""
+    _, matched = align(a, b)
+    sums: dict[str, int] = {}
+    for path in reversed(a):
+        text = a[path][0]
+        own = sums.get(path, 0) + (0 if path in matched and text == b[path][0] else sum(map(len, text)))
+        sums[path] = own
+        if path:
+            above = path.rpartition("/")[0]
+            sums[above] = sums.get(above, 0) + own
+    return sums
 
 
 def compare_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(host, kind, key, n) from pages beside the reference page of their host:
     ``varying`` characters by path, pages by ``constant`` block and by ``slot``, the
     path of an element named like an aside, and all ``pages`` that aren't the reference."""
-    known: dict[str, tuple[dict, set[tuple[str, str]]]] = {}
+    known: dict[str, tuple[Tree, set[tuple[str, str]]]] = {}
     for batch in batches:
-        sums: dict[str, dict[str, int]] = {}
+        sums: dict[str, Counter[str]] = {}
         counts: Counter[tuple[str, str, str]] = Counter()
         for host, page, reference in zip(*(batch[c].to_pylist() for c in ("host", "html", "reference"))):
             pieces = leaves(page)
@@ -177,9 +214,9 @@ def compare_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 if len(known) > 200:
                     known.clear()
                 own = leaves(reference)
-                known[host] = nest(without_asides(own)), set(blocks_of(own))
+                known[host] = tree(without_asides(own)), set(blocks_of(own))
             other, blocks = known[host]
-            varying(nest(without_asides(pieces)), other, "", sums.setdefault(host, {}))
+            sums.setdefault(host, Counter()).update(varying(tree(without_asides(pieces)), other))
             counts.update((host, "constant", block_key(b)) for b in blocks.intersection(blocks_of(pieces)))
             counts[host, "pages", ""] += 1
         rows = [(host, "varying", path, n) for host, own in sums.items() for path, n in own.items() if n]
@@ -199,7 +236,7 @@ def article_text(page: str | None, root: str | None, template: set[str] = frozen
         or pieces
     )
     blocks = blocks_of(chosen)
-    own = [b for b in blocks if block_key(b) not in template] if template else blocks
+    own = [b for b in blocks if HEADING.search(b[0]) or block_key(b) not in template] if template else blocks
     # a page that is template for the most part is a copy of the reference page
     if 2 * sum(len(t) for _, t in own) < sum(len(t) for _, t in blocks):
         own = blocks
@@ -224,8 +261,10 @@ def extract_articles(pages: DataFrame, most: float = 0.5, least_slots: float = 0
 
     Every page is aligned with one reference page of its host.  A host's articles
     lie in the article or main element, else the deepest container, that holds more
-    than ``most`` of its varying text.  All outside of it is template, and so are the
-    blocks inside that more than ``most`` of the pages share with the reference.
+    than ``most`` of its varying text.  All outside of it is template.  Inside, blocks that
+    more than ``most`` of the pages share with the reference are template too, but only
+    where that is at least ``LEAST_COPIES`` pages, and never headings: two articles may
+    well have a sentence in common.
     Menus, forms and the like are left out as well, and elements named as adverts,
     comments and such where two pages and ``least_slots`` of all have them at that place.
     Where a page lacks that container, or a host has no two different pages, the
@@ -254,7 +293,7 @@ def extract_articles(pages: DataFrame, most: float = 0.5, least_slots: float = 0
         .groupBy("host")
         .agg(F.max_by("path", F.struct(F.size(F.split("path", "/")), "path")).alias("wrapper_root"))
     )
-    constant = (F.col("kind") == "constant") & (F.col("n") > most * F.col("others"))
+    constant = (F.col("kind") == "constant") & (F.col("n") > most * F.col("others")) & (F.col("n") >= LEAST_COPIES)
     slot = (F.col("kind") == "slot") & (F.col("n") >= F.greatest(F.lit(2), least_slots * F.col("others")))
     shared = (
         found.where("kind in ('constant', 'slot')")
@@ -262,10 +301,11 @@ def extract_articles(pages: DataFrame, most: float = 0.5, least_slots: float = 0
         .groupBy("host")
         .agg(F.collect_list(F.when(constant, F.col("key"))).alias("template"), F.collect_list(F.when(slot, F.col("key"))).alias("slots"))
     )
-    wrappers = durable(shared.join(roots, "host", "left").withColumnRenamed("host", "wrapper_host"))
-    text = F.arrow_udf(extract_texts, "string")("html", "wrapper_root", "template", "slots")
-    own = [F.col(c) for c in pages.columns if c != "text"]
-    return pages.drop("text").join(wrappers, host == F.col("wrapper_host"), "left").select(*own, text.alias("text"))
+    wrapper = free_name("wrapper", pages.columns)
+    wrappers = durable(shared.join(roots, "host", "left").select(F.struct("host", "wrapper_root", "template", "slots").alias(wrapper)))
+    text = F.arrow_udf(extract_texts, "string")("html", *[f"{wrapper}.{c}" for c in ("wrapper_root", "template", "slots")])
+    own = [F.col(quoted(c)) for c in pages.columns if c != "text"]
+    return pages.drop("text").join(wrappers, host == F.col(f"{wrapper}.host"), "left").select(*own, text.alias("text"))
 
 
 def page_articles(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Find the licence of every file of a source tree.
 
-Each line of a file is compared with licence templates by the cosine of sparse
-TF-IDF vectors.  Files without a licence line of their own inherit from the
+Each line and each paragraph of a file is compared with licence templates by the
+cosine of sparse TF-IDF vectors; an SPDX identifier counts as one word.  Files without a licence line of their own inherit from the
 licence file in the nearest directory above them.  All of it runs as DataFrame
 functions.
 """
@@ -11,34 +11,59 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Sentences by which files declare common licences.
+_GNU = "you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either {} of the License, or (at your option) any later version."
+_CC = "This work is licensed under a Creative Commons {} 4.0 International License."
+#: Sentences by which files declare common licences.  Relatives are listed each with
+#: its own words, as the nearest template wins.
 TEMPLATES = {
+    "AGPL-3.0": ["Licensed under the GNU Affero General Public License, version 3", "This program is free software: " + _GNU.format("Affero General Public License", "version 3")],
+    "Apache-1.1": ["Licensed under the Apache Software License, Version 1.1", "Licensed under the Apache License, Version 1.1"],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
-        "SPDX-License-Identifier: Apache-2.0",
     ],
-    "BSD-3-Clause": [
+    "BSD-2-Clause": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
+        "Released under the BSD 2-Clause License",
+    ],
+    "BSD-3-Clause": [
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-        "SPDX-License-Identifier: BSD-3-Clause",
+        "Released under the BSD 3-Clause License",
     ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-        "SPDX-License-Identifier: CC-BY-NC-4.0",
+    "CC-BY-4.0": ["Licensed under CC BY 4.0", _CC.format("Attribution")],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", _CC.format("Attribution-NonCommercial")],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", _CC.format("Attribution-ShareAlike")],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2",
+        "This program is free software; " + _GNU.format("General Public License", "version 2"),
     ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
+        "This program is free software: " + _GNU.format("General Public License", "version 3"),
+    ],
+    "ISC": [
+        "Released under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "LGPL-2.1": [
+        "Licensed under the GNU Lesser General Public License, version 2.1",
+        "This library is free software; " + _GNU.format("Lesser General Public License", "version 2.1"),
+    ],
+    "LGPL-3.0": [
+        "Licensed under the GNU Lesser General Public License, version 3",
+        "This library is free software: " + _GNU.format("Lesser General Public License", "version 3"),
     ],
     "MIT": [
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
-        "SPDX-License-Identifier: MIT",
     ],
 }
+#: Licences that hold all clauses of another one and more: found together, the stricter one counts.
+STRICTER = ("BSD-3-Clause",)
+SPDX = r"spdx-license-identifier:\s*([a-z0-9.+-]+)"
+#: Paragraphs of several lines are compared where they speak of one of these.
+SUBJECT = "licen[cs]e|redistribut|permission"
 #: By name; source code that deals with licences, such as license.py, isn't one.
 LICENSE_FILE = (
     r"(?i)(^|/)(licen[cs]e|copying|unlicense)"
@@ -47,26 +72,38 @@ LICENSE_FILE = (
 
 
 def words_of(text: Column) -> Column:
-    """Distinct words in lower case."""
-    return F.array_distinct(F.filter(F.split(F.lower(text), r"[\s\p{Punct}]+"), lambda w: w != ""))
+    """Distinct words in lower case; an SPDX tag is one word."""
+    small = F.lower(text)
+    plain = F.split(F.when(small.contains("spdx-"), F.regexp_replace(small, SPDX, " ")).otherwise(small), r"[\s\p{Punct}]+")
+    tag = F.when(small.contains("spdx-"), F.transform(F.regexp_extract_all(small, F.lit(SPDX), F.lit(1)), lambda t: F.concat(F.lit("spdx:"), t)))
+    return F.array_distinct(F.filter(F.concat(plain, F.coalesce(tag, F.array().cast("array<string>"))), lambda w: w != ""))
+
+
+def spdx_tags(license: str) -> list[str]:
+    """The identifiers by which files name a licence."""
+    endings = ["", "-only", "-or-later", "+"] if "GPL" in license else [""]
+    return [f"SPDX-License-Identifier: {license}{ending}" for ending in endings]
 
 
 def detect_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES, least_score: float = 0.7) -> DataFrame:
     """Licence of each row of ``files`` (``path``, ``text``): all columns but the
     text, then ``license``, ``score`` (cosine) and ``declared_in`` (a path).
 
-    All lines of the whole text are compared; the best one at ``least_score`` or
-    above decides, ties going to the last name in code point order.  Without one
+    All lines of the whole text are compared, and its paragraphs of several lines that
+    speak of a licence; the best one at ``least_score`` or above decides, ties going
+    to the last name in code point order.  Without one
     the three columns come from the nearest directory at or above the file that
     has a licence file, or are null.  A licence file without such a line declares
     an unknown licence: ``license`` and ``score`` are null, ``declared_in`` is set.
     Null paths have no directory; rows with equal paths share their best line.
     """
     spark = files.sparkSession
-    sentences = spark.createDataFrame([(k, t) for k, own in templates.items() for t in own], "license string, sentence string")
+    sentences = spark.createDataFrame([(k, t) for k, own in templates.items() for t in [*own, *spdx_tags(k)]], "license string, sentence string")
     known = sentences.select("license", words_of(F.col("sentence")).alias("words")).collect()
     vocabulary = sorted({w for r in known for w in r.words})
-    lines = files.select("path", F.explode(F.split("text", "\n")).alias("line")).select("path", words_of(F.col("line")).alias("words"))
+    paragraphs = F.filter(F.split("text", r"\n[\s\p{Punct}]*\n"), lambda p: p.contains("\n") & F.lower(p).rlike(SUBJECT))
+    parts = F.when(F.lower("text").rlike(SUBJECT), F.concat(F.split("text", "\n"), paragraphs)).otherwise(F.split("text", "\n"))
+    lines = files.select("path", F.explode(parts).alias("line")).select("path", words_of(F.col("line")).alias("words"))
     lines = lines.select("path", F.size("words").alias("n"), F.array_intersect("words", F.lit(vocabulary)).alias("shared"))
 
     # One row per template word, counted over every line; other words are taken as the rarest.
@@ -87,7 +124,8 @@ def detect_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATE
         )
         for r in known
     ]
-    best = scored.select("path", F.array_max(F.array(*cosines)).alias("best")).where(F.col("best.score") >= least_score)
+    stricter = lambda c: F.struct(c["license"].isin(*STRICTER).alias("strict"), c["score"].alias("score"), c["license"].alias("license"))
+    best = scored.select("path", stricter(F.array_max(F.array(*cosines))).alias("best")).where(F.col("best.score") >= least_score)
     unknown = files.where(F.col("path").rlike(LICENSE_FILE)).select("path", F.lit(None).cast(best.schema["best"].dataType).alias("best"))
     own = best.union(unknown).groupBy("path").agg(F.max("best").alias("best")).withColumnRenamed("path", "own_path")
 

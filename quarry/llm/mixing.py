@@ -1,9 +1,9 @@
 """Mix sources to target weights by Sainte-Laguë apportionment.
 
-The mix is counted out in words.  They go to sources, and then to the shards of
-each source, by highest quotient; a shard lays its documents out in a seeded
-order and takes its words from the front, starting over when it has given
-everything.
+The mix is counted out in blocks of equally many words.  They go to sources, and
+then to the shards of each source, by highest quotient; what is less than a block
+follows in words.  A shard lays its documents out in a seeded order and takes its
+blocks from the front, starting over when it has given everything.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from quarry.sources.tables import read_table
 from quarry.workspace import durable
 
 
+MIX_COLUMNS = ("size", "source_size", "target", "taken")
+
+
 def count_words(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for text in texts:
         counts = [np.diff(word_spans(data, offsets, WHITE_SPACE)[2]) for data, offsets in pieces(text)]
@@ -73,6 +76,15 @@ def apportion(seats: int, claims: list[float], ceilings: list[int]) -> list[int]
     return given
 
 
+def apportion_blocks(words: int, claims: list[float], ceilings: list[int], block: int) -> list[int]:
+    """Apportion ``words`` in whole blocks, then the rest in words to those who lack most."""
+    given = [block * n for n in apportion(words // block, claims, [c // block for c in ceilings])]
+    scale = words / max(1, sum(claims))
+    lacking = [max(c * scale - g, 1e-9) if c > 0 else 0 for c, g in zip(claims, given)]
+    rest = apportion(words - sum(given), lacking, [c - g for c, g in zip(ceilings, given)])
+    return [g + r for g, r in zip(given, rest)]
+
+
 def mix_sources(
     documents: DataFrame,
     weights: tuple[float, ...] = (1, 2, 3),
@@ -80,6 +92,7 @@ def mix_sources(
     shard_words: int = 2_000_000,
     max_shards: int = 10_000,
     seed: int = 0,
+    whole_rows: bool = False,
 ) -> DataFrame:
     """How many words the mix takes of each document (``doc_id``, ``text``, ``source``).
 
@@ -90,12 +103,17 @@ def mix_sources(
     that repeat count one by one; no rows give no rows.  Equal input gives an
     equal mix whatever its partitioning.
 
+    A block has a thousandth of the words wanted of the smallest source.  With
+    ``whole_rows`` the result has all columns of ``documents``, but for those that
+    share a name with one of its own.
+
     The driver sees one row per source and at most ``max_shards`` rows more.
     """
     spark = documents.sparkSession
     counted = F.arrow_udf(count_words, "long")
+    row = [F.struct(*[c for c in documents.columns if c not in MIX_COLUMNS]).alias("row")] if whole_rows else []
     sized = durable(
-        documents.select("doc_id", "source", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), counted("text").alias("size"))
+        documents.select(*row, "doc_id", "source", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), counted("text").alias("size"))
     )
     found = [(r.source, r.n) for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()]
     found.sort(key=lambda s: (s[0] is None, s[0] or ""))
@@ -115,9 +133,10 @@ def mix_sources(
     for r in dealt.groupBy("source_no", "shard").agg(F.sum("size").alias("n")).orderBy("source_no", "shard").collect():
         shards.setdefault(r.source_no, []).append((r.shard, r.n))
     quotas = []
-    seats = apportion(total, targets, [max_repeats * n for n in sizes])
+    block = max(1, int(min((t for t in targets if t > 0), default=0)) // 1000)
+    seats = apportion_blocks(total, targets, [max_repeats * n for n in sizes], block)
     for i, own in shards.items():
-        given = apportion(seats[i], [n for _, n in own], [max_repeats * n for _, n in own])
+        given = apportion_blocks(seats[i], [n for _, n in own], [max_repeats * n for _, n in own], block)
         quotas += [(i, shard, n, g) for (shard, n), g in zip(own, given)]
     quota = spark.createDataFrame(quotas, "source_no int, shard long, shard_size long, quota long")
 
@@ -126,7 +145,8 @@ def mix_sources(
     rounds = F.expr("quota div greatest(shard_size, 1)")
     left_over = F.col("quota") % F.greatest("shard_size", F.lit(1))
     begun = F.greatest(F.lit(0), F.least("end", left_over) - (F.col("end") - F.col("size")))
-    return placed.select("doc_id", "size", "source_size", "target", (rounds * F.col("size") + begun).alias("taken"))
+    taken = (rounds * F.col("size") + begun).alias("taken")
+    return placed.select("row.*" if whole_rows else "doc_id", "size", "source_size", "target", taken)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

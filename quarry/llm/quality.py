@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.names import free_name
 from quarry.llm.textbytes import KINDS, WHITE_SPACE, SpanHasher, pieces, word_spans
 from quarry.sources.tables import read_table
 from quarry.workspace import durable
@@ -140,15 +141,16 @@ def resample(
     known = durable(known)
     ratios = learn_ratios(documents, known.where("quality = 1").select("doc_id"))
     uniform = (F.xxhash64(F.lit(seed), "doc_id", "text") / F.lit(2.0**64) + 0.5) * (1 - 2.0**-50) + 2.0**-51
+    key = free_name("gumbel_key", documents.columns)
     weighed = documents.withColumn("log_weight", F.arrow_udf(weigher(ratios), "double")("text")).withColumn(
-        "gumbel_key", F.col("log_weight") * sharpness - F.log(-F.log(uniform))
+        key, F.col("log_weight") * sharpness - F.log(-F.log(uniform))
     )
-    scores = durable(weighed.select("doc_id", "log_weight", "gumbel_key"))
+    scores = durable(weighed.select("doc_id", "log_weight", F.col(key).alias("gumbel_key")))
     if keep is None:
         cut = best_cut(scores.join(F.broadcast(known), "doc_id").select("log_weight", "quality").toPandas().to_numpy(float))
         keep = scores.where(F.col("log_weight") >= cut).count()
     least = kth_largest(scores, "gumbel_key", keep) if 0 < keep < scores.count() else -np.inf if keep else np.inf
-    return weighed.withColumn("selected", F.col("gumbel_key") >= F.lit(float(least))).drop("gumbel_key")
+    return weighed.withColumn("selected", F.col(key) >= F.lit(float(least))).drop(key)
 
 
 def best_cut(scored: np.ndarray) -> float:

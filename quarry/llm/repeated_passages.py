@@ -296,7 +296,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What remains of each document without any 400 bytes that occur twice."""
     found = remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"), keep_first=False)
     own = F.col("passages")
-    return found.select("doc_id", *[own[c].alias(c) for c in ("n_bytes", "n_removed", "n_spans")], F.sha2(own["kept"], 256).alias("kept_sha256"))
+    counts = [own[c].alias(c) for c in ("n_bytes", "n_removed", "n_spans")]
+    return found.select("doc_id", *counts, F.sha2(own["kept"], 256).alias("kept_sha256"), (own["n_removed"] > 0).alias("has_repeats"))
 
 
 def decode_kept(kept: pa.Array) -> pa.Array:

@@ -1,6 +1,9 @@
 """Main text of pages; all pages are made up for the test."""
 
-from quarry.llm.html_text import align, article_text, extract_articles, page_articles, tree
+import random
+from itertools import combinations
+
+from quarry.llm.html_text import align, article_text, extract_articles, heaviest_rising, leaves, page_articles, tree
 from quarry.sources.tables import read_table
 
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><div class=top>Welcome to our site</div>
@@ -19,10 +22,36 @@ def test_wrapper_finds_the_varying_part(spark):
 
 
 def test_tree_matching_keeps_order():
-    a, b = tree("<div>x</div><ul><li>1<li>2</ul><p>y"), tree("<p>y</p><div>x</div><ul><li>1</ul>")
-    size, matched = align(a, b)
-    assert size == 4
-    assert [(k, y is not None) for k, _, y in reversed(matched)] == [("div", True), ("ul", True), ("p", False)]
+    a, b = (tree(leaves(page)) for page in ("<div>x</div><ul><li>1<li>2</ul><p>y", "<p>y</p><div>x</div><ul><li>1</ul>"))
+    assert align(a, b) == (4, {"", "/div", "/ul", "/ul/li"})
+
+
+def test_heaviest_choice_equals_all_choices():
+    rng = random.Random(2)
+    for _ in range(200):
+        n = rng.randint(0, 8)
+        items = list(zip(rng.sample(range(20), n), rng.choices(range(1, 6), k=n)))
+        rising = [c for k in range(n + 1) for c in combinations(range(n), k) if all(items[i][0] < items[j][0] for i, j in zip(c, c[1:]))]
+        weight, chosen = heaviest_rising(items)
+        assert weight == sum(items[i][1] for i in chosen) == max(sum(items[i][1] for i in c) for c in rising)
+        assert tuple(chosen) in rising
+
+
+def test_articles_keep_what_they_share(spark):
+    page = "<body><nav>menu</nav><div id=story><h2>Summary</h2><p>The same sentence.<p>Own text of page %d</div><p>Imprint</body>"
+    for n in (2, 12):
+        rows = [(i, "http://a.example.com", page % i if n == 2 else page.replace("The same sentence", f"Sentence {i}") % i, "kept") for i in range(n)]
+        got = extract_articles(spark.createDataFrame(rows, "page_id int, url string, html string, wrapper_root string"))
+        texts = {r.page_id: (r.text, r.wrapper_root) for r in got.collect()}
+        assert texts == {i: (f"Summary\n{'The same sentence' if n == 2 else f'Sentence {i}'}.\nOwn text of page {i}", "kept") for i in range(n)}
+
+
+def test_deep_and_wide_pages(spark):
+    deep = "<body>" + "<font>" * 5_000 + "all the text</body>"
+    wide = "<body>" + "".join(f"<div id=d{i}>{i} %s</div>" for i in range(10_000)) + "</body>"
+    rows = [(i, "http://a.example.com", deep + str(i)) for i in range(3)] + [(10 + i, "http://b.example.com", wide.replace("%s", str(i))) for i in range(3)]
+    texts = {r.page_id: r.text for r in extract_articles(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert texts[1].startswith("all the text") and texts[12].count("\n") == 9_999
 
 
 def test_damaged_markup():

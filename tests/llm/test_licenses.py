@@ -56,3 +56,42 @@ def test_unknown_licence_of_a_nearer_folder(spark):
         "tool/license.py": ("MIT", "LICENSE"),
         "tool/run.py": ("MIT", "LICENSE"),
     }
+
+
+#: Headers as they stand in source files, wrapped and commented.
+GNU = """/* This {} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {} as published by
+ * the Free Software Foundation; either version {} of the License,
+ * or (at your option) any later version.
+ */
+int main() {{ return 0; }}"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice."""
+CLAUSE = """
+
+3. Neither the name of the copyright holder nor the names of its
+contributors may be used to endorse or promote products derived from
+this software without specific prior written permission."""
+RELATIVES = [
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-4.0", "// SPDX-License-Identifier: CC-BY-4.0"),
+    ("CC-BY-SA-4.0", "SPDX-License-Identifier: CC-BY-SA-4.0"),
+    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("LGPL-2.1", GNU.format("library", "Lesser General Public License", "2.1")),
+    ("LGPL-3.0", "SPDX-License-Identifier: LGPL-3.0-or-later"),
+    ("GPL-2.0", GNU.format("program", "General Public License", "2")),
+    ("GPL-3.0", GNU.format("program", "General Public License", "3")),
+    ("GPL-2.0", "SPDX-License-Identifier: GPL-2.0-only"),
+    ("BSD-2-Clause", BSD),
+    ("BSD-3-Clause", BSD + CLAUSE),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1"),
+    ("ISC", "# SPDX-License-Identifier: ISC"),
+    (None, "SPDX-License-Identifier: Beerware"),
+]
+
+
+def test_relatives_are_told_apart(spark):
+    files = spark.createDataFrame([(f"{i:02}/file", text) for i, (_, text) in enumerate(RELATIVES)], "path string, text string")
+    assert [r.license for r in detect_licenses(files).orderBy("path").collect()] == [license for license, _ in RELATIVES]

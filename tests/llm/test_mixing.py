@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from quarry.llm.mixing import apportion, mix_sources, target_sizes
+from quarry.llm.mixing import apportion, apportion_blocks, mix_sources, target_sizes
 
 SCHEMA = "doc_id long, source string, text string, size string"
 
@@ -23,6 +23,20 @@ def test_seats_go_to_the_highest_quotient():
     assert apportion(10**12, [6e11, 4e11, 3], [10**12, 10**11, 9]) == [9 * 10**11 - 4, 10**11, 4]
 
 
+def test_blocks_come_near_the_claims():
+    assert apportion_blocks(1003, [500.0, 300.0, 203.0], [1500, 900, 609], 10) == [500, 300, 203]
+    claims = [500_123.5, 299_999.5, 200_000.0]
+    given = apportion_blocks(1_000_123, claims, [3 * int(c) for c in claims], 100)
+    assert sum(given) == 1_000_123 and all(abs(g - c) <= 100 for g, c in zip(given, claims))
+
+
+def test_whole_rows(spark):
+    rows = [(1, "a", "x y", "3"), (1, "a", "x y", "4"), (2, None, None, None)]
+    got = mix_sources(spark.createDataFrame(rows, SCHEMA), whole_rows=True)
+    assert got.columns == ["doc_id", "source", "text", "size", "source_size", "target", "taken"]
+    assert sorted((r.doc_id, r.text, r["size"]) for r in got.collect()) == [(1, "x y", 2), (1, "x y", 2), (2, None, 0)]
+
+
 def test_small_source_beside_a_large_one(spark):
     rows = [(i, "large", "word " * 3000, "") for i in range(200)] + [(900, "small", "a b c", "")]
     got = mix_sources(spark.createDataFrame(rows, SCHEMA))

@@ -63,7 +63,7 @@ def test_longest_previous_factor():
 
 def test_stored_documents(spark, sf0001):
     rows = [(r.doc_id, r.text) for r in read_table(spark, sf0001, "documents").select("doc_id", "text").collect()]
-    wanted = [(*r[:4], hashlib.sha256(r[4]).hexdigest()) for r in plain(rows, 400, False)]
+    wanted = [(*r[:4], hashlib.sha256(r[4]).hexdigest(), r[2] > 0) for r in plain(rows, 400, False)]
     assert sorted(map(tuple, repeated_passages(spark, sf0001).collect())) == wanted
 
 
