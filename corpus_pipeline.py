@@ -49,8 +49,8 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """How many words the mix takes of each document."""
-    return mix_sources(docs)
+    """Each document with how many words the mix takes of it."""
+    return mix_sources(docs, whole_rows=True)
 
 
 STAGES = [
