@@ -111,10 +111,8 @@ def mix_sources(
     """
     spark = documents.sparkSession
     counted = F.arrow_udf(count_words, "long")
-    row = [F.struct(*[c for c in documents.columns if c not in MIX_COLUMNS]).alias("row")] if whole_rows else []
-    sized = durable(
-        documents.select(*row, "doc_id", "source", F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"), counted("text").alias("size"))
-    )
+    draw = F.xxhash64(F.lit(seed), "doc_id", "source", "text").alias("draw")
+    sized = durable(documents.select("doc_id", "source", draw, counted("text").alias("size")))
     found = [(r.source, r.n) for r in sized.groupBy("source").agg(F.sum("size").alias("n")).collect()]
     found.sort(key=lambda s: (s[0] is None, s[0] or ""))
     sizes = [n for _, n in found]
@@ -146,7 +144,14 @@ def mix_sources(
     left_over = F.col("quota") % F.greatest("shard_size", F.lit(1))
     begun = F.greatest(F.lit(0), F.least("end", left_over) - (F.col("end") - F.col("size")))
     taken = (rounds * F.col("size") + begun).alias("taken")
-    return placed.select("row.*" if whole_rows else "doc_id", "size", "source_size", "target", taken)
+    mixed = placed.select("draw", "doc_id", "size", "source_size", "target", taken)
+    if not whole_rows:
+        return mixed.drop("draw")
+    # Rows that repeat have one draw; each copy gets one of its results.
+    results = durable(mixed.groupBy("draw").agg(F.sort_array(F.collect_list(F.struct(*MIX_COLUMNS))).alias("results")))
+    own = F.struct(*[c for c in documents.columns if c not in MIX_COLUMNS]).alias("row")
+    copies = documents.select(own, draw).withColumn("copy", F.row_number().over(Window.partitionBy("draw").orderBy("draw")))
+    return copies.join(results, "draw").withColumn("result", F.get("results", F.col("copy") - 1)).select("row.*", "result.*")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.textbytes import WHITE_SPACE, SpanHasher, word_spans
+from quarry.llm.textbytes import PIECE_BYTES, WHITE_SPACE, SpanHasher, word_spans
 from quarry.sources.tables import read_table
 from quarry.workspace import durable
 
@@ -103,11 +103,14 @@ def list_fragments(length: int, part: int):
         for batch in batches:
             for row in range(len(batch)):
                 data = np.frombuffer(batch["data"][row].as_py() or b"", np.uint8)
-                if len(data) >= length:
-                    found = fragments_of(hasher, data, length, part)
+                # Long texts in pieces; a run of windows that is cut there makes two fragments.
+                for first in range(0, len(data) - length + 1, PIECE_BYTES):
+                    found = fragments_of(hasher, data[first : first + PIECE_BYTES + length - 1], length, part)
                     own = [pa.array([batch[c][row].as_py()] * len(found[0]), pa.int64()) for c in ("key", "doc_id", "text_key")]
-                    start = found[2] + batch["start"][row].as_py()
-                    yield pa.RecordBatch.from_arrays([*own, *map(pa.array, found), pa.array(start)], [c.split()[0] for c in FRAGMENTS.split(", ")])
+                    anchor, fragment, at, n, weight = found
+                    at = at + first
+                    rest = [anchor, fragment, at, n, weight, at + batch["start"][row].as_py()]
+                    yield pa.RecordBatch.from_arrays([*own, *map(pa.array, rest)], [c.split()[0] for c in FRAGMENTS.split(", ")])
 
     return emit
 

@@ -53,6 +53,15 @@ def test_passage_framed_differently_in_many_documents(spark, keep_first):
         assert sorted((r.doc_id, *r.passages[:3], bytes(r.passages.kept)) for r in got) == plain(rows, 20, keep_first)
 
 
+def test_long_texts_in_pieces(spark):
+    rng = random.Random(9)
+    word = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = word(900)
+    rows = [(1, word(131_000) + passage + word(140_000)), (2, word(500) + passage), (3, word(300_000) + passage[:400])]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 400, keep_first=False).orderBy("doc_id").collect()
+    assert [tuple(r.passages[:3]) for r in got] == [(271_900, 900, 1), (1400, 900, 1), (300_400, 400, 1)]
+
+
 def test_longest_previous_factor():
     text = "abaababaabaab"
     order = sorted(range(len(text)), key=lambda i: text[i:])
