@@ -1,7 +1,7 @@
 """Find the licence of every file of a source tree.
 
 Each line and each paragraph of a file is compared with licence templates by the
-cosine of sparse TF-IDF vectors; an SPDX identifier counts as one word.  Files without a licence line of their own inherit from the
+cosine of sparse TF-IDF vectors; an SPDX identifier is a vector of one word.  Files without a licence line of their own inherit from the
 licence file in the nearest directory above them.  All of it runs as DataFrame
 functions.
 """
@@ -61,9 +61,9 @@ TEMPLATES = {
 }
 #: Licences that hold all clauses of another one and more: found together, the stricter one counts.
 STRICTER = ("BSD-3-Clause",)
-SPDX = r"spdx-license-identifier:\s*([a-z0-9.+-]+)"
+SPDX = r"(?i)spdx-license-identifier:\s*([a-z0-9.+-]*[a-z0-9+])"
 #: Paragraphs of several lines are compared where they speak of one of these.
-SUBJECT = "licen[cs]e|redistribut|permission"
+SUBJECT = "(?i)licen[cs]e|redistribut|permission"
 #: By name; source code that deals with licences, such as license.py, isn't one.
 LICENSE_FILE = (
     r"(?i)(^|/)(licen[cs]e|copying|unlicense)"
@@ -72,17 +72,13 @@ LICENSE_FILE = (
 
 
 def words_of(text: Column) -> Column:
-    """Distinct words in lower case; an SPDX tag is one word."""
-    small = F.lower(text)
-    plain = F.split(F.when(small.contains("spdx-"), F.regexp_replace(small, SPDX, " ")).otherwise(small), r"[\s\p{Punct}]+")
-    tag = F.when(small.contains("spdx-"), F.transform(F.regexp_extract_all(small, F.lit(SPDX), F.lit(1)), lambda t: F.concat(F.lit("spdx:"), t)))
-    return F.array_distinct(F.filter(F.concat(plain, F.coalesce(tag, F.array().cast("array<string>"))), lambda w: w != ""))
+    """Distinct words in lower case."""
+    return F.array_distinct(F.filter(F.split(F.lower(text), r"[\s\p{Punct}]+"), lambda w: w != ""))
 
 
 def spdx_tags(license: str) -> list[str]:
-    """The identifiers by which files name a licence."""
-    endings = ["", "-only", "-or-later", "+"] if "GPL" in license else [""]
-    return [f"SPDX-License-Identifier: {license}{ending}" for ending in endings]
+    """The identifiers of a licence, in lower case."""
+    return [license.lower() + ending for ending in (["", "-only", "-or-later", "+"] if "GPL" in license else [""])]
 
 
 def detect_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATES, least_score: float = 0.7) -> DataFrame:
@@ -98,11 +94,11 @@ def detect_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATE
     Null paths have no directory; rows with equal paths share their best line.
     """
     spark = files.sparkSession
-    sentences = spark.createDataFrame([(k, t) for k, own in templates.items() for t in [*own, *spdx_tags(k)]], "license string, sentence string")
+    sentences = spark.createDataFrame([(k, t) for k, own in templates.items() for t in own], "license string, sentence string")
     known = sentences.select("license", words_of(F.col("sentence")).alias("words")).collect()
     vocabulary = sorted({w for r in known for w in r.words})
-    paragraphs = F.filter(F.split("text", r"\n[\s\p{Punct}]*\n"), lambda p: p.contains("\n") & F.lower(p).rlike(SUBJECT))
-    parts = F.when(F.lower("text").rlike(SUBJECT), F.concat(F.split("text", "\n"), paragraphs)).otherwise(F.split("text", "\n"))
+    paragraphs = F.filter(F.split("text", r"\n[\s\p{Punct}]*\n"), lambda p: p.contains("\n") & p.rlike(SUBJECT))
+    parts = F.when(F.col("text").rlike(SUBJECT), F.concat(F.split("text", "\n"), paragraphs)).otherwise(F.split("text", "\n"))
     lines = files.select("path", F.explode(parts).alias("line")).select("path", words_of(F.col("line")).alias("words"))
     lines = lines.select("path", F.size("words").alias("n"), F.array_intersect("words", F.lit(vocabulary)).alias("shared"))
 
@@ -126,6 +122,11 @@ def detect_licenses(files: DataFrame, templates: dict[str, list[str]] = TEMPLATE
     ]
     stricter = lambda c: F.struct(c["license"].isin(*STRICTER).alias("strict"), c["score"].alias("score"), c["license"].alias("license"))
     best = scored.select("path", stricter(F.array_max(F.array(*cosines))).alias("best")).where(F.col("best.score") >= least_score)
+    # An identifier is a vector of one word: equal or not.
+    names = F.create_map(*[F.lit(x) for k in templates for tag in spdx_tags(k) for x in (tag, k)])
+    tags = files.where(F.col("text").rlike(SPDX)).select("path", F.explode(F.regexp_extract_all("text", F.lit(SPDX), F.lit(1))).alias("tag"))
+    tagged = tags.select("path", F.struct(F.lit(1.0).alias("score"), names[F.lower("tag")].alias("license")).alias("best")).where("best.license IS NOT NULL")
+    best = best.union(tagged.select("path", stricter(F.col("best")).alias("best")))
     unknown = files.where(F.col("path").rlike(LICENSE_FILE)).select("path", F.lit(None).cast(best.schema["best"].dataType).alias("best"))
     own = best.union(unknown).groupBy("path").agg(F.max("best").alias("best")).withColumnRenamed("path", "own_path")
 
