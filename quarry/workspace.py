@@ -101,13 +101,19 @@ def stored_versions(spark: SparkSession, location: str, table: str = "") -> tupl
     return last(done, 3 if table else 2), last("v[0-9]*", 1)
 
 
-def durable(df: DataFrame) -> DataFrame:
+def durable(df: DataFrame, free: bool = False) -> DataFrame:
     """Materialise ``df`` as a Parquet table in a fresh folder under the
     checkpoint directory and read it back.
 
     One job computes and writes it; the result has a short lineage and
     survives executor loss, because it is read from the shared folder.
+
+    Executors keep the shuffle files of a finished job until the driver's JVM
+    collects its garbage.  With ``free`` it does so now: for large shuffles that
+    would otherwise fill the disks one after the other.
     """
     path = new_workspace(df.sparkSession, "stage")
     df.write.parquet(path)
+    if free:
+        df.sparkSession._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
