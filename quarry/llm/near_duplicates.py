@@ -176,7 +176,7 @@ def fingerprints(members: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 #: Long columns of a parity sketch.
-SKETCH = [f"k{i}" for i in range(12)]
+SKETCH = [f"k{i}" for i in range(8)]
 
 
 def parities(members: np.ndarray, row: np.ndarray, rows: int) -> np.ndarray:
@@ -284,7 +284,7 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80, comm
     group = Window.partitionBy("signature")
     shared = signatures.select("*", F.min("set_id").over(group).alias("low"), F.max("set_id").over(group).alias("high"), F.count("*").over(group).alias("n"))
     shared = shared.where("low < high").drop("low", "high").distinct()
-    shared = durable(shared.withColumn("part", F.expr("note div 16")).withColumn("common", F.col("n") > common_from))
+    shared = durable(shared.withColumn("part", F.expr("note div 16")).withColumn("common", F.col("n") > common_from), free=True)
     # A set whose common signatures are few enough to spare does without them.
     spare = (
         shared.where("common")
@@ -293,14 +293,14 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80, comm
         .where("units <= room")
         .select("set_id", "part", F.lit(True).alias("common"))
     )
-    shared = durable(shared.join(spare, ["set_id", "part", "common"], "left_anti").select("signature", "set_id", "part", F.col("n").alias("holders")))
+    shared = durable(shared.join(spare, ["set_id", "part", "common"], "left_anti").select("signature", "set_id", "part", F.col("n").alias("holders")), free=True)
     nodes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n"))
     marks = sets.select("set_id", F.col("n_shingles").alias("n"), F.inline("sketches")).groupBy("set_id", "part")
     marks = marks.agg(*[F.first(c).alias(c) for c in ("n", "slices", *SKETCH)])
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs (``a``, ``b``) of sets that are similar enough, tested on their members."""
-        pairs = durable(pairs)
+        pairs = durable(pairs, free=True)
         wanted = durable(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(nodes.select("set_id", "text_key", "n"), "set_id"))
         few = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
         held = documents.select(key.alias("text_key"), "text").join(few, "text_key")
@@ -312,27 +312,27 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80, comm
 
     # The more partners a set meets over all its signatures, the less it was edited.
     met = shared.groupBy("set_id").agg(F.sum("holders").alias("met"))
-    shared = durable(shared.drop("holders").join(met, "set_id").join(marks, ["set_id", "part"]).drop("part"))
+    shared = durable(shared.drop("holders").join(met, "set_id").join(marks, ["set_id", "part"]).drop("part"), free=True)
 
     # Link each set with a leader, the least edited of those it shares a signature
     # with, and what that leaves apart with a second one.  That joins nearly all of a
     # large group without forming its pairs.
     leader = F.max(F.struct("met", "set_id", "root", "n", *SKETCH)).alias("top")
-    member, rest = shared.withColumn("root", F.col("set_id")), shared.withColumn("root", F.col("set_id"))
-    links = None
-    for _ in range(2):
+    rest, links = shared.withColumn("root", F.col("set_id")), None
+    for last in (False, True):
         votes = rest.join(rest.groupBy("signature").agg(leader), "signature").where("root != top.root").where(may_match("{}", "top.{}", percent))
         votes = votes.groupBy(F.col("set_id").alias("a"), F.col("top.set_id").alias("b")).count()
         found = verified(votes.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
         links = found if links is None else links.union(found)
         roots = connected_components(links)
-        member = durable(
-            shared.join(roots, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id")).drop("node")
-        )
-        rest = member.join(member.groupBy("signature").agg(leader), "signature").where("root != top.root").drop("top")
+        member = shared.join(roots, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id")).drop("node")
+        apart = member.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+        member = durable(member.join(apart.select("signature"), "signature"), free=True)
+        if not last:
+            first = member.groupBy("signature").agg(F.max(F.struct("met", "set_id", "root")).alias("top"))
+            rest = durable(member.join(first, "signature").where("root != top.root").drop("top"), free=True)
 
     # Then test what shares a signature and is still apart.
-    member = member.join(rest.select("signature").distinct(), "signature")
     left, right = (member.select("signature", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "root", "n", "slices", *SKETCH)]) for x in "ab")
     apart = left.join(right, "signature").where("root_a < root_b").where(may_match("{}_a", "{}_b", percent))
     roots = connected_components(links.union(verified(apart.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct())))

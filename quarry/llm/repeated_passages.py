@@ -225,7 +225,7 @@ def repeated_ranges(texts: DataFrame, length: int, keep_first: bool, most_window
     """
     fragments = texts.mapInArrow(list_fragments(length, parts[0]), FRAGMENTS)
     again = fragments.groupBy("anchor").agg(F.sum("weight").alias("times")).where("times > 1").select("anchor")
-    repeated = durable(fragments.join(again, "anchor"))
+    repeated = durable(fragments.join(again, "anchor"), free=True)
     place = F.struct("doc_id", "text_key", "start")
     distinct = repeated.groupBy("anchor", "fragment").agg(
         F.count("*").alias("times"),
@@ -233,7 +233,7 @@ def repeated_ranges(texts: DataFrame, length: int, keep_first: bool, most_window
         F.first("n").alias("n"),
         F.max("weight").alias("weight"),
     )
-    distinct = durable(distinct)
+    distinct = durable(distinct, free=True)
     several = distinct.groupBy("anchor").agg(F.sum("weight").alias("kinds"), F.sum("n").alias("windows")).where("kinds > 1")
     # Windows with one anchor of full length are equal: their fragments differ in length only, and are few.
     crowded = (F.col("windows") > most_windows) & F.lit(len(parts) > 1)
@@ -264,9 +264,9 @@ def repeated_ranges(texts: DataFrame, length: int, keep_first: bool, most_window
     earliest = F.struct("first.doc_id", "first.text_key", "first.start").alias("earliest")
     verdict = distinct.join(matched, ["anchor", "fragment"], "left").select("anchor", "fragment", "times", earliest, "ranges")
     later = (F.col("times") > 1) & (place != F.col("earliest") if keep_first else F.lit(True))
-    hits = repeated.join(durable(verdict), ["anchor", "fragment"]).withColumn("ranges", F.when(later, whole).otherwise(F.col("ranges")))
+    hits = repeated.join(durable(verdict, free=True), ["anchor", "fragment"]).withColumn("ranges", F.when(later, whole).otherwise(F.col("ranges")))
     moved = F.transform("ranges", lambda r: F.struct((r["start"] + F.col("at")).alias("start"), (r["end"] + F.col("at")).alias("end")))
-    return durable(hits.where(F.size("ranges") > 0).groupBy("key").agg(F.flatten(F.collect_set(moved)).alias("ranges")))
+    return durable(hits.where(F.size("ranges") > 0).groupBy("key").agg(F.flatten(F.collect_set(moved)).alias("ranges")), free=True)
 
 
 def remove_repeats(documents: DataFrame, length: int = 400, keep_first: bool = True, words: bool = False, most_windows: int = 20_000) -> DataFrame:
