@@ -85,15 +85,16 @@ def link_rows(near: list[np.ndarray], long_links: int, seed: int) -> np.ndarray:
     return links
 
 
-def greedy_search(ids: np.ndarray, points: np.ndarray, links: np.ndarray, queries: np.ndarray, beam: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def greedy_search(ids: np.ndarray, points: np.ndarray, links: np.ndarray, queries: np.ndarray, beam: int, seed: int, width: int = 8) -> tuple[np.ndarray, np.ndarray]:
     """(rows of ``points``, scores) of the ``beam`` best found for each query, -1 where fewer.
 
     ``links`` has the neighbours' rows, padded with -1.  In each step every query
-    opens the best vector in its beam that it hasn't opened yet.  If all vectors
-    fit into the beam, all are compared.
+    opens the ``width`` best vectors in its beam that it hasn't opened yet.  If all
+    vectors fit into the beam, all are compared.
     """
-    n, every = len(ids), np.arange(len(queries))
+    n, every = len(ids), np.arange(len(queries))[:, None]
     beam = min(beam, n)
+    width = min(width, beam)
     start = np.random.default_rng(seed).permutation(n)[: n if n <= beam else max(1, beam // 4)]
     seen = np.zeros((len(queries), n), bool)
     seen[:, start] = True
@@ -104,13 +105,14 @@ def greedy_search(ids: np.ndarray, points: np.ndarray, links: np.ndarray, querie
         score[:, j] = inner(queries, points[s])
     opened = best < 0
     while not opened.all():
-        waiting = np.where(opened, -np.inf, score)
-        at = waiting.argmax(axis=1)
-        done = opened.all(axis=1)
+        waiting = np.where(opened, np.inf, -score)
+        at = np.argpartition(waiting, width - 1, axis=1)[:, :width]
+        near = np.where(opened[every, at][:, :, None], -1, links[best[every, at]]).reshape(len(queries), -1)
         opened[every, at] = True
-        near = np.where(done[:, None], -1, links[best[every, at]])
-        fresh = (near >= 0) & ~seen[every[:, None], near]
-        q, j = np.nonzero(fresh)
+        near[seen[every, near]] = -1
+        near.sort(axis=1)
+        near[:, 1:][near[:, 1:] == near[:, :-1]] = -1
+        q, j = np.nonzero(near >= 0)
         seen[q, near[q, j]] = True
         gained = np.full(near.shape, -np.inf)
         gained[q, j] = inner(points[near[q, j]], queries[q])
@@ -118,11 +120,11 @@ def greedy_search(ids: np.ndarray, points: np.ndarray, links: np.ndarray, querie
         keep = np.argpartition(-every_score, beam - 1, axis=1)[:, :beam]
         score = np.take_along_axis(every_score, keep, 1)
         best = np.where(np.isneginf(score), -1, np.take_along_axis(np.hstack([best, near]), keep, 1))
-        opened = np.take_along_axis(np.hstack([opened, ~fresh]), keep, 1) | (best < 0)
+        opened = np.take_along_axis(np.hstack([opened, near < 0]), keep, 1) | (best < 0)
     return best, score
 
 
-def search_shard(k: int, beam: int, long_links: int, seed: int, block: int = 500):
+def search_shard(k: int, beam: int, long_links: int, seed: int, block: int = 50):
     def search(key: tuple, shard: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
         if len(shard) and len(queries):

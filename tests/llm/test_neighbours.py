@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 
+from quarry.llm import neighbours
 from quarry.llm.neighbours import embedding_neighbours, nearest_neighbours
 from quarry.sources.tables import read_table
 
@@ -55,3 +56,17 @@ def test_few_vectors_are_all_found(spark):
     rows = [(i, [float(i // 9), 1.0 + i % 2]) for i in range(18)]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert nearest_neighbours(frame, frame).count() == 18 * 17
+
+
+def test_search_opens_several_vectors_in_a_step(monkeypatch):
+    # made-up vectors, linked to their 12 nearest
+    points = np.random.default_rng(3).normal(size=(3000, 16))
+    scores = points @ points.T
+    links = neighbours.link_rows(list(np.argsort(-scores, axis=1)[:, :12]), 8, 0)
+    calls = []
+    compare = neighbours.inner
+    monkeypatch.setattr(neighbours, "inner", lambda a, b: calls.append(1) or compare(a, b))
+    best, found = neighbours.greedy_search(np.arange(3000), points, links, points[:40], 200, 0)
+    hits = sum(len(set(b[np.argsort(-f)[:20]]) & set(np.argsort(-s)[:20])) for b, f, s in zip(best, found, scores))
+    assert hits / (20 * 40) >= 0.95
+    assert len(calls) < 200
