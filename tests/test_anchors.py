@@ -1,6 +1,10 @@
 """Anchor extraction, field loading and id parsing on small hand-made pages."""
 
-from quarry.functions.html_anchors import walk_anchors
+import tracemalloc
+
+import pyarrow as pa
+
+from quarry.functions.html_anchors import matching_anchors, walk_anchors
 from quarry.operators.anchors import extract_anchors, extract_id, question_anchors, question_items
 from quarry.plans.pages import link_anchors, next_links
 
@@ -95,3 +99,23 @@ def test_add_id_error_modes(spark):
     assert [r.id for r in add_id(df, "link", on_error="drop").collect()] == [1, None]
     with pytest.raises(ValueError):
         add_id(df, "link", on_error="error")
+
+
+def _peak(read, count):
+    """Bytes of Python objects held at most while ``read`` works through ``count`` made-up pages."""
+    html = "".join(f'<a class="s-link" href="/questions/{i}/a">title {i}</a>' for i in range(20))
+    batch = pa.record_batch({"page_id": pa.array(range(count)), "html": pa.array([html] * count)})
+    tracemalloc.start()
+    try:
+        rows = read(batch)
+        return rows, tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_memory_of_anchor_rows_does_not_grow_with_the_batch():
+    run = matching_anchors("html", ["page_id"], {"class": "s-link"}, (), False)
+    read = lambda batch: sum(part.num_rows for part in run(iter([batch])))
+    (few, small), (many, large) = _peak(read, 50), _peak(read, 1000)
+    assert (few, many) == (1000, 20000)
+    assert large < 2 * small
