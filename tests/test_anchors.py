@@ -4,7 +4,7 @@ import tracemalloc
 
 import pyarrow as pa
 
-from quarry.functions.html_anchors import matching_anchors, walk_anchors
+from quarry.functions.html_anchors import listing_contents, matching_anchors, walk_anchors
 from quarry.operators.anchors import extract_anchors, extract_id, question_anchors, question_items
 from quarry.plans.pages import link_anchors, next_links
 
@@ -119,3 +119,11 @@ def test_memory_of_anchor_rows_does_not_grow_with_the_batch():
     (few, small), (many, large) = _peak(read, 50), _peak(read, 1000)
     assert (few, many) == (1000, 20000)
     assert large < 2 * small
+
+
+def test_memory_of_listing_contents_does_not_grow_with_the_batch():
+    read = lambda batch: listing_contents(True)(batch.column("html"))
+    (few, small), (many, large) = _peak(read, 50), _peak(read, 1000)
+    assert (len(few), len(many)) == (50, 1000) and len(many[999]["items"]) == 20
+    assert large < 2 * small
+    assert listing_contents(False)(pa.array(["<a class=s-link href=/q>t</a>"])).to_pylist() == [{"next_href": None, "base_href": None, "items": None}]
