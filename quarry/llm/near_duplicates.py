@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from quarry.llm.components import connected_components
 from quarry.llm.textbytes import LOWER, WHITE_SPACE, SpanHasher, mix, pieces, word_spans
 from quarry.sources.tables import read_table
-from quarry.workspace import durable
+from quarry.workspace import durable, passing_tables
 
 
 @dataclass
@@ -281,61 +281,70 @@ def link_documents(documents: DataFrame, words: int = 5, percent: int = 80, comm
     schemes = {r.band: cheapest_scheme(r.largest, percent, r.n, bands.slices(r.band)) for r in sizes.collect()}
     signatures = documents.select("text").mapInArrow(list_signatures(words, Index(bands, schemes)), "signature long, set_id long, note int")
 
-    group = Window.partitionBy("signature")
-    shared = signatures.select("*", F.min("set_id").over(group).alias("low"), F.max("set_id").over(group).alias("high"), F.count("*").over(group).alias("n"))
-    shared = shared.where("low < high").drop("low", "high").distinct()
-    shared = durable(shared.withColumn("part", F.expr("note div 16")).withColumn("common", F.col("n") > common_from), free=True)
-    # A set whose common signatures are few enough to spare does without them.
-    spare = (
-        shared.where("common")
-        .groupBy("set_id", "part")
-        .agg(F.sum(F.expr("note % 4")).alias("units"), F.max(F.expr("note div 4 % 4")).alias("room"))
-        .where("units <= room")
-        .select("set_id", "part", F.lit(True).alias("common"))
-    )
-    shared = durable(shared.join(spare, ["set_id", "part", "common"], "left_anti").select("signature", "set_id", "part", F.col("n").alias("holders")), free=True)
-    nodes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n"))
-    marks = sets.select("set_id", F.col("n_shingles").alias("n"), F.inline("sketches")).groupBy("set_id", "part")
-    marks = marks.agg(*[F.first(c).alias(c) for c in ("n", "slices", *SKETCH)])
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs (``a``, ``b``) of sets that are similar enough, tested on their members."""
-        pairs = durable(pairs, free=True)
-        wanted = durable(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(nodes.select("set_id", "text_key", "n"), "set_id"))
-        few = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
-        held = documents.select(key.alias("text_key"), "text").join(few, "text_key")
-        held = durable(held.select("set_id", "n", list_members(words)("text").alias("members")).dropDuplicates(["set_id"]))
-        left, right = (held.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("members").alias(f"members_{x}")) for x in "ab")
-        both = F.size(F.array_intersect("members_a", "members_b"))
-        tested = pairs.join(right, "b").join(left, "a").where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both))
-        return durable(tested.select("a", "b"))
-
-    # The more partners a set meets over all its signatures, the less it was edited.
-    met = shared.groupBy("set_id").agg(F.sum("holders").alias("met"))
-    shared = durable(shared.drop("holders").join(met, "set_id").join(marks, ["set_id", "part"]).drop("part"), free=True)
-
-    # Link each set with a leader, the least edited of those it shares a signature
-    # with, and what that leaves apart with a second one.  That joins nearly all of a
-    # large group without forming its pairs.
-    leader = F.max(F.struct("met", "set_id", "root", "n", *SKETCH)).alias("top")
-    rest, links = shared.withColumn("root", F.col("set_id")), None
-    for last in (False, True):
-        votes = rest.join(rest.groupBy("signature").agg(leader), "signature").where("root != top.root").where(may_match("{}", "top.{}", percent))
-        votes = votes.groupBy(F.col("set_id").alias("a"), F.col("top.set_id").alias("b")).count()
-        found = verified(votes.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
-        links = found if links is None else links.union(found)
-        roots = connected_components(links)
-        member = shared.join(roots, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id")).drop("node")
-        apart = member.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-        member = durable(member.join(apart.select("signature"), "signature"), free=True)
-        if not last:
-            first = member.groupBy("signature").agg(F.max(F.struct("met", "set_id", "root")).alias("top"))
-            rest = durable(member.join(first, "signature").where("root != top.root").drop("top"), free=True)
-
-    # Then test what shares a signature and is still apart.
-    left, right = (member.select("signature", *[F.col(c).alias(f"{c}_{x}") for c in ("set_id", "root", "n", "slices", *SKETCH)]) for x in "ab")
-    apart = left.join(right, "signature").where("root_a < root_b").where(may_match("{}_a", "{}_b", percent))
-    roots = connected_components(links.union(verified(apart.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct())))
+    with passing_tables(documents.sparkSession) as passing:
+        group = Window.partitionBy("signature")
+        shared = signatures.select("*", F.min("set_id").over(group).alias("low"), F.max("set_id").over(group).alias("high"), F.count("*").over(group).alias("n"))
+        shared = shared.where("low < high").drop("low", "high").distinct()
+        shared = passing(shared.withColumn("part", F.expr("note div 16")).withColumn("common", F.col("n") > common_from), free=True)
+        # A set whose common signatures are few enough to spare does without them.
+        spare = (
+            shared.where("common")
+            .groupBy("set_id", "part")
+            .agg(F.sum(F.expr("note % 4")).alias("units"), F.max(F.expr("note div 4 % 4")).alias("room"))
+            .where("units <= room")
+            .select("set_id", "part", F.lit(True).alias("common"))
+        )
+        shared = passing(shared.join(spare, ["set_id", "part", "common"], "left_anti").select("signature", "set_id", "part", F.col("n").alias("holders")), free=True)
+        nodes = sets.where("n_shingles > 0").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n"))
+        marks = sets.select("set_id", F.col("n_shingles").alias("n"), F.inline("sketches")).groupBy("set_id", "part")
+        marks = passing(marks.agg(*[F.first(c).alias(c) for c in ("n", "slices", *SKETCH)]), free=True)
+
+        def marked(rows: DataFrame, x: str) -> DataFrame:
+            """``rows`` with size and sketch of set ``x`` in their part; the names end in ``x``."""
+            own = [F.col(c).alias(f"{c}_{x}") for c in ("n", "slices", *SKETCH)]
+            return rows.join(marks.select(F.col("set_id").alias(x), "part", *own), [x, "part"])
+
+        def verified(pairs: DataFrame) -> DataFrame:
+            """The pairs (``a``, ``b``) of sets that are similar enough, tested on their members."""
+            with passing_tables(documents.sparkSession) as passing:
+                pairs = passing(pairs, free=True)
+                wanted = passing(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(nodes.select("set_id", "text_key", "n"), "set_id"))
+                few = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
+                held = documents.select(key.alias("text_key"), "text").join(few, "text_key")
+                held = passing(held.select("set_id", "n", list_members(words)("text").alias("members")).dropDuplicates(["set_id"]))
+                left, right = (held.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("members").alias(f"members_{x}")) for x in "ab")
+                both = F.size(F.array_intersect("members_a", "members_b"))
+                tested = pairs.join(right, "b").join(left, "a").where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both))
+                return durable(tested.select("a", "b"))
+
+        # The more partners a set meets over all its signatures, the less it was edited.
+        met = shared.groupBy("set_id").agg(F.sum("holders").alias("met"))
+        shared = passing(shared.drop("holders").join(met, "set_id"), free=True)
+
+        # Link each set with a leader, the least edited of those it shares a signature
+        # with, and what that leaves apart with a second one.  That joins nearly all of a
+        # large group without forming its pairs.
+        leader = F.max(F.struct("met", "set_id", "root")).alias("top")
+        rest, links = shared.withColumn("root", F.col("set_id")), None
+        for last in (False, True):
+            votes = rest.join(rest.groupBy("signature").agg(leader), "signature").where("root != top.root")
+            votes = votes.groupBy(F.col("set_id").alias("a"), F.col("top.set_id").alias("b"), "part").count()
+            votes = marked(marked(votes, "a"), "b").where(may_match("{}_a", "{}_b", percent))
+            votes = votes.groupBy("a", "b").agg(F.sum("count").alias("count"))
+            found = verified(votes.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b")))
+            links = found if links is None else links.union(found)
+            roots = connected_components(links)
+            member = shared.join(roots, F.col("set_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "set_id")).drop("node")
+            apart = member.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+            member = passing(member.join(apart.select("signature"), "signature"), free=True)
+            if not last:
+                first = member.groupBy("signature").agg(F.max(F.struct("met", "set_id", "root")).alias("top"))
+                rest = passing(member.join(first, "signature").where("root != top.root").drop("top"), free=True)
+
+        # Then test what shares a signature and is still apart.
+        left, right = (marked(member.select("signature", "part", F.col("set_id").alias(x), F.col("root").alias(f"root_{x}")), x).drop("part") for x in "ab")
+        apart = left.join(right, "signature").where("root_a < root_b").where(may_match("{}_a", "{}_b", percent))
+        roots = connected_components(links.union(verified(apart.select("a", "b").distinct())))
 
     placed = sets.join(roots, F.col("set_id") == F.col("node"), "left").withColumn(
         "group", F.when(F.col("n_shingles") > 0, F.coalesce("root", "set_id"))
