@@ -28,6 +28,8 @@ LONGEST = 3
 MOST_COMMON = 2000
 #: About so many words' suffixes meet in one group.
 GROUP_WORDS = 200_000
+#: About so many bytes of suffixes wait in a task until they are dealt out.
+WAITING_BYTES = 32 << 20
 
 
 class Words:
@@ -82,8 +84,36 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([lang] * len(own), pa.string()), pa.array(own, pa.string()), pa.array(counts, pa.int64())], ["lang", "phrase", "n"])
 
 
-def route_suffixes(common: dict[str, list[str]], groups: int):
-    """Task code that deals out the distinct suffixes of each piece of text.
+def dealt_out(lang: str, counted: int, waiting: list[tuple]) -> pa.RecordBatch:
+    """One row for each route of the ``waiting`` suffixes: (route, bytes, number of words, count) of some at a time."""
+    routes, suffixes, lengths, times = zip(*waiting)
+    route = np.concatenate(routes)
+    order = np.argsort(route, kind="stable")
+    text = pa.concat_arrays(suffixes).take(pa.array(order))
+    ends = np.frombuffer(text.buffers()[1], np.int64)
+    edges = np.flatnonzero(np.diff(route[order], prepend=-1, append=-1))
+
+    def joined(data, bounds: np.ndarray) -> pa.Array:
+        return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)])
+
+    rows = len(edges) - 1
+    return pa.RecordBatch.from_pydict(
+        {
+            "lang": pa.array([lang] * rows, pa.string()),
+            "counted": pa.array([counted] * rows, pa.int32()),
+            "route": pa.array(route[order][edges[:-1]], pa.int64()),
+            "suffixes": joined(text.buffers()[2], ends[edges]),
+            "lengths": joined(np.concatenate(lengths)[order], edges),
+            "times": joined(np.concatenate(times)[order], 4 * edges),
+        }
+    )
+
+
+def route_suffixes(common: dict[str, list[str]], groups: dict[str, int]):
+    """Task code that deals out the distinct suffixes of each piece of text to the groups of its language.
+
+    Suffixes of many pieces wait for each other, so a row holds all that a task has
+    for a group, not what one piece has.
 
     A suffix goes by its first word; if that is common, by two words.  If both are
     common, the pair is sent once with its count, and suffixes that go on are sent
@@ -98,6 +128,8 @@ def route_suffixes(common: dict[str, list[str]], groups: int):
             text = np.frombuffer("".join(own).encode(), np.uint8)
             ends = np.cumsum([len(w.encode()) for w in own])
             listed[lang] = hasher.spans(text, np.concatenate([[0], ends[:-1]]), ends)
+        waiting: dict[tuple[str, int], list[tuple]] = {}
+        size = 0
         for lang, data, offsets in by_language(batches):
             words = Words(hasher, data, offsets)
             table = words.suffixes()
@@ -126,21 +158,16 @@ def route_suffixes(common: dict[str, list[str]], groups: int):
             for counted, own, n, lead in parts:
                 if not len(own):
                     continue
-                route = ((lead ^ lead >> np.uint64(32)) % np.uint64(groups)).astype(np.int64)
-                order = np.argsort(route, kind="stable")
-                text, ends = words.lines(own[order])
-                edges = np.flatnonzero(np.diff(route[order], prepend=-1, append=-1))
-                rows = [(e, f, 0 if e == 0 else int(ends[e - 1]), int(ends[f - 1])) for e, f in zip(edges[:-1], edges[1:])]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "lang": [lang] * len(rows),
-                        "counted": pa.array([counted] * len(rows), pa.int32()),
-                        "route": pa.array(route[order][edges[:-1]], pa.int64()),
-                        "suffixes": pa.array([text[a:b].tobytes() for _, _, a, b in rows], pa.binary()),
-                        "lengths": pa.array([(own[order[e:f]] > 0).sum(axis=1).astype(np.uint8).tobytes() for e, f, _, _ in rows], pa.binary()),
-                        "times": pa.array([n[order[e:f]].astype(np.int32).tobytes() for e, f, _, _ in rows], pa.binary()),
-                    }
-                )
+                route = ((lead ^ lead >> np.uint64(32)) % np.uint64(groups[lang])).astype(np.int64)
+                text, ends = words.lines(own)
+                bounds = np.concatenate([[0], ends]).astype(np.int64)
+                suffixes = pa.Array.from_buffers(pa.large_binary(), len(own), [None, pa.py_buffer(bounds), pa.py_buffer(text)])
+                waiting.setdefault((lang, counted), []).append((route, suffixes, (own > 0).sum(axis=1).astype(np.uint8), n.astype(np.int32)))
+                size += len(text)
+            if size > WAITING_BYTES:
+                yield from (dealt_out(*key, waiting.pop(key)) for key in list(waiting))
+                size = 0
+        yield from (dealt_out(*key, own) for key, own in waiting.items())
 
     return emit
 
@@ -216,12 +243,13 @@ def frequent_phrases(documents: DataFrame, least: int = 10) -> DataFrame:
     texts = documents.select("lang", "text")
     words = durable(texts.mapInArrow(count_words, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    total = totals.agg(F.sum("n")).first()[0] or 0
+    sizes = {r.lang: r.n for r in totals.collect()}
+    total = sum(sizes.values())
     common: dict[str, list[str]] = {}
     for r in words.where(F.col("n") > total / MOST_COMMON).collect():
         common.setdefault(r.lang, []).append(r.phrase)
     routed = texts.mapInArrow(
-        route_suffixes(common, total // GROUP_WORDS + 1),
+        route_suffixes(common, {lang: n // GROUP_WORDS + 1 for lang, n in sizes.items()}),
         "lang string, counted int, route long, suffixes binary, lengths binary, times binary",
     )
     phrases = routed.groupBy("lang", "counted", "route").applyInArrow(count_phrases(least), "lang string, phrase string, n long")

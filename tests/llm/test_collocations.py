@@ -2,8 +2,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from quarry.llm import collocations
-from quarry.llm.collocations import corpus_collocations, rank_collocations
+from quarry.llm.collocations import corpus_collocations, rank_collocations, route_suffixes
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -48,6 +50,15 @@ def test_equals_plain_count(spark, monkeypatch):
     assert found(rank_collocations(spark.createDataFrame(rows, SCHEMA), least=3, most=15, share=80)) == count_all(rows, 3, 15, 80)
 
 
+def test_one_row_for_each_group():
+    texts = [" ".join(f"w{(i * j) % 97}" for j in range(200)) for i in range(1, 40)]
+    batches = [pa.RecordBatch.from_pydict({"lang": ["en"], "text": [t]}) for t in texts]
+    rows = [r for b in route_suffixes({"en": ["w0", "w1"]}, {"en": 20})(iter(batches)) for r in b.to_pylist()]
+    groups = [(r["lang"], r["counted"], r["route"]) for r in rows]
+    assert len(groups) == len(set(groups)) <= 40
+    assert all(4 * len(r["lengths"]) == len(r["times"]) and sum(r["lengths"]) == r["suffixes"].count(b" ") for r in rows)
+
+
 def test_empty_table(spark):
     assert rank_collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
