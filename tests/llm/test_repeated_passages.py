@@ -8,6 +8,7 @@ import pytest
 
 from quarry.llm.repeated_passages import longest_previous, remove_repeats, repeated_passages
 from quarry.sources.tables import read_table
+from quarry.workspace import checkpoint_root, data_folders
 
 
 def plain(rows, length, keep_first):
@@ -78,3 +79,14 @@ def test_stored_documents(spark, sf0001):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_fragments_do_not_stay_on_disk(spark):
+    root = f"{checkpoint_root(spark)}/quarry"
+    before = set(data_folders(spark, root))
+    shared = "".join(random.Random(7).choices("abcdef", k=60))
+    rows = [(i, f"{i} {shared} {i}") for i in range(4)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 20, keep_first=False)
+    assert all(r.passages.n_removed >= 60 for r in found.collect())
+    left = set(data_folders(spark, root)) - before
+    assert left and not any("fragment" in spark.read.parquet(f"{root}/{f}").columns for f in left)
