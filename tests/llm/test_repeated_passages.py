@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm.repeated_passages import longest_previous, remove_repeats, repeated_passages
 from quarry.sources.tables import read_table
@@ -90,3 +91,25 @@ def test_fragments_do_not_stay_on_disk(spark):
     assert all(r.passages.n_removed >= 60 for r in found.collect())
     left = set(data_folders(spark, root)) - before
     assert left and not any("fragment" in spark.read.parquet(f"{root}/{f}").columns for f in left)
+
+
+def test_crowded_anchors_need_no_further_pass_over_the_texts(spark):
+    rng = random.Random(11)
+    word = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    common, rare = word(60), word(60)
+    rows = [(i, word(25) + (common if i < 200 else rare) + word(25)) for i in range(203)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def texts_read(most_windows):
+        read = spark.sparkContext.accumulator(0)
+
+        def count(text):
+            read.add(1)
+            return text
+
+        counted = frame.select("doc_id", F.udf(count, "string")("text").alias("text"))
+        got = remove_repeats(counted, 20, keep_first=False, most_windows=most_windows).collect()
+        assert sorted((r.doc_id, *r.passages[:3], bytes(r.passages.kept)) for r in got) == plain(rows, 20, False)
+        return read.value
+
+    assert texts_read(500) == texts_read(10**6)
