Secret scan searches only texts that may hold a secret

Symptom: op12_secret_scans ran four patterns in Python over every text, though few texts hold a secret.
Evidence: in a profile of 20,000 documents the scan took 4.8 s of CPU, and 397 of them held a secret; one search by Arrow for all patterns together took 0.13 s.
Fix: Arrow's search picks the texts that match any pattern, and only those are gone through pattern by pattern. The secrets found are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 310 -> 288 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 1553 -> 958 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 135 -> 190 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -17,6 +17,7 @@ from math import log10
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ CONTEXT = re.compile(
     rb"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|api[_ -]?key|access[_ -]?key|private[_ -]?key|credentials?|auth|bearer)"""
     rb"""["']?\x20*(?:=>|:=|[:=]|\x20is\x20)\x20*(?:bearer\x20|basic\x20)?["']?([^\x00-\x20"'<>`]+)"""
 )
+#: Any of the four, for a quick search that rules out most texts.
+ANY = "|".join([f"(?i:{p.pattern.decode()})" for p in (ASSIGN, CONTEXT)] + [p.pattern.decode() for p in (ACCESS, HEX)])
 KEY_ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 KEYS = {key: (row, column) for row, keys in enumerate(KEY_ROWS) for column, key in enumerate(keys)}
 #: Characters that stand for letters.
@@ -127,25 +130,28 @@ def scanner(ranks: dict[str, int], least: float) -> Callable[[pa.Array], pa.Arra
     """Task code that lists the secrets of each text."""
     ranks = dict(ranks)
 
+    def secrets(data: bytes, cost: Callable[[str], float]) -> list[dict]:
+        small = data.lower()
+        found = [(0, *m.span()) for m in ASSIGN.finditer(small) if m.end(2) - m.start(2) >= 6]
+        found += [(1, *m.span()) for m in ACCESS.finditer(data)] + [(2, *m.span()) for m in HEX.finditer(data)]
+        spans = [(start, kind, end, None) for kind, start, end in found]
+        for m in CONTEXT.finditer(small):
+            start, end = m.span(1)
+            value = data[start:end].rstrip(b".,;:!?)")
+            guesses = cost(value.decode())
+            if guesses >= least:
+                spans.append((start, 3, start + len(value), guesses))
+        if not spans:
+            return []
+        begun = np.concatenate([[0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)])
+        return [{"kind": KINDS[k], "start": int(begun[s]), "end": int(begun[e]), "guesses": g} for s, k, e, g in sorted(spans, key=lambda s: s[:3])]
+
     def scan(texts: pa.Array) -> pa.Array:
         cost = lru_cache(10_000)(lambda value: guess_cost(value, ranks))
-        rows = []
-        for text in texts.cast(pa.large_binary()):
-            data = text.as_py() or b""
-            small = data.lower()
-            found = [(0, *m.span()) for m in ASSIGN.finditer(small) if m.end(2) - m.start(2) >= 6]
-            found += [(1, *m.span()) for m in ACCESS.finditer(data)] + [(2, *m.span()) for m in HEX.finditer(data)]
-            spans = [(start, kind, end, None) for kind, start, end in found]
-            for m in CONTEXT.finditer(small):
-                start, end = m.span(1)
-                value = data[start:end].rstrip(b".,;:!?)")
-                guesses = cost(value.decode())
-                if guesses >= least:
-                    spans.append((start, 3, start + len(value), guesses))
-            if spans:
-                begun = np.concatenate([[0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)])
-                spans = [{"kind": KINDS[k], "start": int(begun[s]), "end": int(begun[e]), "guesses": g} for s, k, e, g in sorted(spans, key=lambda s: s[:3])]
-            rows.append(spans)
+        texts = texts.cast(pa.large_binary())
+        rows = [[]] * len(texts)
+        for i in pc.indices_nonzero(pc.match_substring_regex(texts, ANY)).to_pylist():
+            rows[i] = secrets(texts[i].as_py(), cost)
         return pa.array(rows, RESULT)
 
     return scan
