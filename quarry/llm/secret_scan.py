Secret scan splits and counts common words with Arrow

Symptom: most of the CPU time of op12_secret_scans went into counting the words of all texts, before any secret was looked for.
Evidence: the tasks that count took 61 s, those that look for secrets 15 s; in a profile of 20,000 documents a pattern found 8.1 million words one by one and a Counter added them up, 7.2 s of CPU.
Fix: Arrow splits small pieces of text into words and counts up to about 300,000 of them at a time. The ranks of the words are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 310 -> 288 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 1553 -> 958 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 135 -> 190 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -10,7 +10,6 @@ keyboard walks and characters guessed one by one, in the way that costs least.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from math import log10
@@ -21,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.textbytes import LOWER, pieces
 from quarry.sources.tables import read_table
 
 #: Kinds in the order of equal starts.  The first pattern reads text with small letters, the others read it as it is.
@@ -40,6 +40,8 @@ KEYS = {key: (row, column) for row, keys in enumerate(KEY_ROWS) for column, key
 #: Characters that stand for letters.
 LOOKALIKES = str.maketrans("013457@$!", "oleastasi")
 DATE = re.compile(r"(?:19|20)\d\d(?:([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)?\d\d")
+#: Small letters for letters, a space for every other byte.
+LETTERS = np.where((LOWER >= ord("a")) & (LOWER <= ord("z")), LOWER, np.uint8(ord(" ")))
 LONGEST_WORD, LONGEST_DATE, LONGEST_BLOCK = 20, 10, 12
 RESULT = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("guesses", pa.float64())]))
 
@@ -107,16 +109,24 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
     return best[-1]
 
 
+def letter_words(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The words of 3 to 20 letters a to z in a piece of texts, in small letters."""
+    letters = np.insert(LETTERS[data], offsets[1:-1], ord(" ")).tobytes()
+    words = pc.ascii_split_whitespace(pa.array([letters], pa.string())).flatten()
+    length = pc.binary_length(words)
+    return words.filter(pc.and_(pc.greater_equal(length, 3), pc.less_equal(length, 20)))
+
+
 def common_words(documents: DataFrame, most: int = 20_000) -> dict[str, int]:
     """The ``most`` frequent words of 3 to 20 letters a to z in all texts, with their ranks."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
-        rows = lambda: pa.RecordBatch.from_pydict({"word": [w.decode() for w in found], "n": pa.array(found.values(), pa.int64())})
+        found: list[pa.Array] = []
+        rows = lambda: pa.RecordBatch.from_arrays(pa.chunked_array(found, pa.string()).value_counts().flatten(), ["word", "n"])
         for batch in batches:
-            for text in batch["text"].drop_null().cast(pa.large_binary()):
-                found.update(re.findall(rb"(?<![a-z])[a-z]{3,20}(?![a-z])", text.as_py().lower()))
-                if len(found) > 100_000:
+            for data, offsets in pieces(batch["text"]):
+                found.append(letter_words(data, offsets))
+                if sum(map(len, found)) > 300_000:
                     yield rows()
                     found.clear()
         yield rows()
