Secret scan compares spellings only of words it knows

Symptom: judging how hard a value is to guess took about a millisecond of Python for each value in op12_secret_scans.
Evidence: a profile of the scan showed 2.6 million compared characters for 737 values; nearly all belonged to parts of a value that are no common word.
Fix: a part of a value is looked up first, as written and with lookalike characters replaced, and compared character by character only if it is a word. The guesses are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 310 -> 288 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 50 -> 50 MB; at 6 GB of input CPU 1553 -> 958 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 135 -> 190 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -71,14 +71,11 @@ def patterns(value: str, ranks: dict[str, int]) -> Iterator[tuple[int, int, floa
     walk, turns, direction = 0, 0, None
     for end in range(1, len(value) + 1):
         for start in range(max(0, end - LONGEST_WORD), end - 2):
-            rank = ranks.get(small[start:end])
-            changed = 0
-            if rank is None:
-                rank = ranks.get(plain[start:end])
-                changed = sum(a != b for a, b in zip(small[start:end], plain[start:end]))
-            if rank is not None:
+            word = small[start:end] if small[start:end] in ranks else plain[start:end]
+            if word in ranks:
+                changed = sum(a != b for a, b in zip(small[start:end], word))
                 capitals = sum(a != b for a, b in zip(value[start:end], small[start:end]))
-                yield start, end, log10(rank + 1) + (changed + min(capitals, end - start - capitals + 1)) * log10(2)
+                yield start, end, log10(ranks[word] + 1) + (changed + min(capitals, end - start - capitals + 1)) * log10(2)
         for length in (4, 6, 8, 10):
             if length <= end and DATE.fullmatch(value, end - length, end):
                 yield end - length, end, log10(200 if length == 4 else 200 * 366)
